@@ -82,7 +82,7 @@ def text_date(c) -> Column:
     t = F.trim(_col(c))
     out = None
     for shape, pattern in DATE_LAYOUTS:
-        parsed = F.try_to_date(t, F.lit(pattern))
+        parsed = F.try_to_date(t, pattern)
         out = F.when(t.rlike(shape), parsed) if out is None else out.when(t.rlike(shape), parsed)
     return out
 
@@ -90,4 +90,4 @@ def text_date(c) -> Column:
 def strict_yyyymmdd(c) -> Column:
     """Exactly eight digits forming a real date, else NULL (no trimming)."""
     t = _col(c)
-    return F.when(t.rlike(r"\A[0-9]{8}\z"), F.try_to_date(t, F.lit("yyyyMMdd")))
+    return F.when(t.rlike(r"\A[0-9]{8}\z"), F.try_to_date(t, "yyyyMMdd"))

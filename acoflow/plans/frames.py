@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acoflow.operators import members
 from acoflow.operators import projection as proj
 from acoflow.operators import reports
 from acoflow.sources.config import typed_agreements, typed_bands
@@ -120,3 +121,56 @@ class Frames:
     @cached_property
     def serving(self) -> DataFrame:
         return proj.serving_projection(self.current_savings)
+
+    # members
+    @cached_property
+    def member_months(self) -> DataFrame:
+        return self.raw("member_months")
+
+    @cached_property
+    def persons(self) -> DataFrame:
+        return members.known_persons(self.member_months)
+
+    @cached_property
+    def claims_xref(self) -> DataFrame:
+        return self.raw("claims_xref")
+
+    @cached_property
+    def exclusion_xref(self) -> DataFrame:
+        return self.raw("exclusion_xref")
+
+    @cached_property
+    def decoded(self) -> DataFrame:
+        return members.decode_assignments(self.raw("assignments"))
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        return members.resolve_identifiers(self.decoded, self.persons, self.claims_xref, self.exclusion_xref)
+
+    @cached_property
+    def pins(self) -> DataFrame:
+        return members.pin_deliveries(self.decoded)
+
+    @cached_property
+    def assigned(self) -> DataFrame:
+        return members.assigned_months(self.decoded, self.pins, self.resolved)
+
+    @cached_property
+    def spine(self) -> DataFrame:
+        return members.spine(self.member_months)
+
+    @cached_property
+    def spans(self) -> DataFrame:
+        return members.covering_spans(self.spine, self.raw("eligibility"))
+
+    @cached_property
+    def eligibility_cohorts(self) -> DataFrame:
+        return members.eligibility_cohorts(self.spans)
+
+    @cached_property
+    def member_risk(self) -> DataFrame:
+        return members.member_month_risk(self.spine, self.assigned, self.eligibility_cohorts)
+
+    @cached_property
+    def cohort_means(self) -> DataFrame:
+        return members.cohort_risk_means(self.member_risk)
