@@ -29,3 +29,15 @@ def guarded_least(a: Column, b: Column) -> Column:
     Spark's least() skips NULLs, which would turn an unknown ratio into the cap.
     """
     return F.when(a.isNull() | b.isNull(), F.lit(None).cast("double")).otherwise(F.least(a, b))
+
+
+def sum_skipping_nulls(terms: list[Column]) -> Column:
+    """Terms added left to right with NULL terms left out; NULL only when every term is NULL.
+
+    The fixed order keeps the double result identical across runs; adding
+    the 0 that stands in for a missing term is exact.
+    """
+    all_null = terms[0].isNull()
+    for t in terms[1:]:
+        all_null = all_null & t.isNull()
+    return F.when(~all_null, fixed_sum([F.coalesce(t, F.lit(0.0)) for t in terms]))

@@ -80,7 +80,7 @@ def prospective_trend(cells: DataFrame) -> DataFrame:
                     "is_latest_submission"))
 
 
-def benchmark_risk_scores(cells: DataFrame) -> DataFrame:
+def benchmark_risk_scores(cells: DataFrame, with_file_date: bool = False) -> DataFrame:
     """Per benchmark workbook, cohort and base year: ACO score, ratio to BY3, national mean.
 
     Rows are the union of keys found in Table 1 sections C/D and in Table 4,
@@ -108,7 +108,8 @@ def benchmark_risk_scores(cells: DataFrame) -> DataFrame:
     return grid.join(files, "file_path").select(
         "aco_id", four_digit_year("performance_year_text").alias("performance_year"), "submission_id",
         "file_path", "enrollment_type", "by_label", "aco_risk_score", "risk_ratio_to_by3",
-        "national_mean_risk_score", "submission_rank", "is_latest_submission")
+        "national_mean_risk_score", "submission_rank", "is_latest_submission",
+        *(["file_date"] if with_file_date else []))
 
 
 def _expenditure_metric(section: Column, row: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acoflow.operators import members
 from acoflow.operators import projection as proj
-from acoflow.operators import reports
+from acoflow.operators import reports, risk, settlement
 from acoflow.sources.config import typed_agreements, typed_bands
 from acoflow.sources.raw import read_raw
 
@@ -174,3 +174,109 @@ class Frames:
     @cached_property
     def cohort_means(self) -> DataFrame:
         return members.cohort_risk_means(self.member_risk)
+
+    # settlement
+    @cached_property
+    def settlement_cells(self) -> DataFrame:
+        return self.raw("settlement_cells")
+
+    @cached_property
+    def settlement_ranks(self) -> DataFrame:
+        return settlement.rank_settlements(self.settlement_cells)
+
+    @cached_property
+    def mapped(self) -> DataFrame:
+        return settlement.map_settlement_cells(self.settlement_cells, self.settlement_ranks)
+
+    @cached_property
+    def settlement_result(self) -> DataFrame:
+        return settlement.settlement_result(self.mapped)
+
+    @cached_property
+    def risk_table(self) -> DataFrame:
+        return settlement.settlement_risk_table(self.mapped)
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return settlement.settlement_history(self.mapped)
+
+    @cached_property
+    def renormalization(self) -> DataFrame:
+        return settlement.settlement_renormalization(self.mapped)
+
+    @cached_property
+    def population_months(self) -> DataFrame:
+        return settlement.settled_population_months(self.raw("settlement_population"))
+
+    @cached_property
+    def settled_resolved(self) -> DataFrame:
+        return members.resolve_identifiers(self.population_months, self.persons, self.claims_xref,
+                                           self.exclusion_xref)
+
+    @cached_property
+    def settled_months(self) -> DataFrame:
+        return settlement.settlement_months(self.population_months, self.settled_resolved)
+
+    @cached_property
+    def settled_ratios(self) -> DataFrame:
+        return settlement.settlement_cohort_ratios(self.settled_months, self.risk_table, self.history)
+
+    @cached_property
+    def settled_cap(self) -> DataFrame:
+        return settlement.settlement_risk_cap(self.settled_ratios)
+
+    @cached_property
+    def savings_settled(self) -> DataFrame:
+        return settlement.savings_vs_settlement(self.savings, self.settlement_result)
+
+    @cached_property
+    def benchmark_settled(self) -> DataFrame:
+        return settlement.benchmark_vs_settlement(self.blended, self.settlement_result)
+
+    # risk adjustment and reporting facts
+    @cached_property
+    def risk_scores_dated(self) -> DataFrame:
+        return reports.benchmark_risk_scores(self.cells, with_file_date=True)
+
+    @cached_property
+    def base_scores(self) -> DataFrame:
+        return risk.base_year_scores(self.risk_scores_dated)
+
+    @cached_property
+    def ratios(self) -> DataFrame:
+        return risk.risk_ratios(self.current_benchmark, self.inputs, self.cohort_means, self.base_scores,
+                                self.base_years)
+
+    @cached_property
+    def quarters(self) -> DataFrame:
+        return risk.quarter_risk(self.ratios)
+
+    @cached_property
+    def aggregate_ratio(self) -> DataFrame:
+        return risk.aggregate_risk_ratio(self.ratios, self.quarters)
+
+    @cached_property
+    def risk_settled(self) -> DataFrame:
+        return risk.risk_vs_settlement(self.current_benchmark, self.settled_ratios, self.settled_cap, self.risk_table)
+
+    @cached_property
+    def aco_quarter(self) -> DataFrame:
+        return risk.aco_quarter_fact(self.current_savings, self.serving, self.quarters, self.ratios,
+                                     self.settled_cap, self.risk_table)
+
+    @cached_property
+    def rates(self) -> DataFrame:
+        return risk.member_rate_table(self.serving, self.current_benchmark, self.ratios, self.quarters)
+
+    @cached_property
+    def member_fact(self) -> DataFrame:
+        return risk.member_month_benchmark(self.raw("member_spend"), self.member_risk, self.serving, self.rates)
+
+    @cached_property
+    def settled_lookup(self) -> DataFrame:
+        return risk.settled_member_lookup(self.settled_months, self.settled_ratios, self.settled_cap,
+                                          self.settlement_result)
+
+    @cached_property
+    def member_settlement(self) -> DataFrame:
+        return risk.member_month_settlement(self.member_fact, self.settled_lookup)
