@@ -7,7 +7,7 @@ the manifest, so an interrupted run never exposes a partial table: the
 previous version stays current until the new one is complete. Nothing is
 deleted; old versions are left for retention tooling.
 
-The root is a shared folder. By default it is `acoflow.publish.dir` from the
+The root is a shared folder. By default it is `spark.acoflow.publish.dir` from the
 session, else `<spark.sql.warehouse.dir>/acoflow`.
 """
 
@@ -23,7 +23,7 @@ MANIFEST_SCHEMA = "table_name string, run_id string, path string"
 
 
 def publish_root(spark: SparkSession) -> str:
-    root = spark.conf.get("acoflow.publish.dir", None)
+    root = spark.conf.get("spark.acoflow.publish.dir", None)
     if root:
         return root.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/acoflow"
