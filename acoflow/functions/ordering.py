@@ -40,13 +40,20 @@ def rank_files(cells: DataFrame, window_keys: Sequence[str], file_cols: Sequence
 def attach_file_rank(cells: DataFrame, window_keys: Sequence[str]) -> DataFrame:
     """Adds submission_rank and is_latest_submission to every cell.
 
-    NULL window keys form their own window, so the join back is null-safe.
+    A file's rank uses its own date and submission id (the greatest within
+    the file). Both windows run over one hash partitioning by the window
+    keys: it also satisfies the per-file window (window keys plus path), so
+    ranking costs a single shuffle and no join back. NULL window keys form
+    their own window.
     """
-    ranks = rank_files(cells, window_keys).select(*window_keys, "file_path", "submission_rank",
-                                                   "is_latest_submission")
-    cond = [cells[k].eqNullSafe(ranks[k]) for k in window_keys] + [cells["file_path"] == ranks["file_path"]]
-    return (cells.join(ranks, cond, "left")
-            .select(cells["*"], ranks["submission_rank"], ranks["is_latest_submission"]))
+    per_file = Window.partitionBy(*window_keys, "file_path")
+    ranked = Window.partitionBy(*window_keys).orderBy(*delivery_order("_file_date", "_file_submission", "file_path"))
+    return (cells.repartition(*window_keys)
+            .withColumn("_file_date", F.max("file_date").over(per_file))
+            .withColumn("_file_submission", F.max("submission_id").over(per_file))
+            .withColumn("submission_rank", F.dense_rank().over(ranked))
+            .withColumn("is_latest_submission", F.col("submission_rank") == 1)
+            .drop("_file_date", "_file_submission"))
 
 
 def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column], payload: Sequence[str],

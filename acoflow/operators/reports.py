@@ -136,24 +136,24 @@ def _section_cohort() -> Column:
 
 
 def annual_expenditures(cells: DataFrame) -> DataFrame:
-    """Annual expenditure cells classified, with base-year labels and per-year ranks."""
+    """Annual expenditure cells classified, with base-year labels and per-year ranks.
+
+    The base-year label is 'BY' || (4 - r), r the dense rank of the benchmark
+    year (descending) within the organisation, year and submission.
+    """
     annual = _sheet(cells, "aexpu_table_1").filter(~F.coalesce(F.col("submission_id"), F.lit("")).startswith("STLMT."))
     annual = annual.withColumn("benchmark_year_num", four_digit_year("benchmark_year"))
     ranked = attach_file_rank(annual, ["aco_id", "performance_year", "benchmark_year"])
-    years = (annual.select("aco_id", "performance_year", "submission_id", "benchmark_year_num").distinct()
-             .filter(F.col("benchmark_year_num").isNotNull()))
-    wy = Window.partitionBy("aco_id", "performance_year", "submission_id").orderBy(F.col("benchmark_year_num").desc())
-    years = years.withColumn("benchmark_year_label", F.concat(F.lit("BY"), (4 - F.dense_rank().over(wy)).cast("string")))
-    keys = ["aco_id", "performance_year", "submission_id", "benchmark_year_num"]
-    out = ranked.join(years, [ranked[k].eqNullSafe(years[k]) for k in keys], "left")
-    return out.select(
-        ranked["aco_id"], four_digit_year(ranked["performance_year"]).alias("performance_year"),
-        ranked["benchmark_year_num"].alias("benchmark_year"), years["benchmark_year_label"],
-        ranked["submission_id"], ranked["file_path"],
-        _expenditure_metric(ranked["section_label"], ranked["row_label"]).alias("metric"),
-        _section_cohort().alias("enrollment_type"), _column_variant(ranked["column_label"]).alias("column_variant"),
-        ranked["column_label"], _value(ranked["value_text"]).alias("value_numeric"), "submission_rank",
-        "is_latest_submission")
+    wy = Window.partitionBy("aco_id", "performance_year", "submission_id").orderBy(
+        F.col("benchmark_year_num").desc_nulls_last())
+    label = F.when(F.col("benchmark_year_num").isNotNull(),
+                   F.concat(F.lit("BY"), (4 - F.dense_rank().over(wy)).cast("string")))
+    return ranked.select(
+        "aco_id", four_digit_year("performance_year").alias("performance_year"),
+        F.col("benchmark_year_num").alias("benchmark_year"), label.alias("benchmark_year_label"),
+        "submission_id", "file_path", _expenditure_metric(F.col("section_label"), F.col("row_label")).alias("metric"),
+        _section_cohort().alias("enrollment_type"), _column_variant(F.col("column_label")).alias("column_variant"),
+        "column_label", _value().alias("value_numeric"), "submission_rank", "is_latest_submission")
 
 
 def quarterly_expenditures(cells: DataFrame) -> DataFrame:
@@ -181,10 +181,13 @@ def regional_expenditures(cells: DataFrame) -> DataFrame:
         .otherwise("unmapped").alias("period_type"),
         F.when(col.isin("Q1", "Q2", "Q3", "Q4"), F.substring(col, 2, 1).cast("int")).alias("quarter_num"),
         _value().alias("value_numeric"))
-    latest = (typed.filter((F.col("metric") == "regional_expenditure") & (F.col("period_type") == "quarter")
-                           & F.col("value_numeric").isNotNull())
-              .groupBy("file_path").agg(F.max("quarter_num").alias("_latest_q")))
-    return typed.join(latest, "file_path", "left").select(
+    # A file belongs to one (organisation, year, period), so this per-file window
+    # shares the ranking's partitioning.
+    per_file = Window.partitionBy("aco_id", "performance_year", "period", "file_path")
+    reported = ((F.col("metric") == "regional_expenditure") & (F.col("period_type") == "quarter")
+                & F.col("value_numeric").isNotNull())
+    typed = typed.withColumn("_latest_q", F.max(F.when(reported, F.col("quarter_num"))).over(per_file))
+    return typed.select(
         "aco_id", four_digit_year("performance_year").alias("performance_year"), "period", "submission_id",
         "file_path", "metric", cohort_of_label("row_label", "section_label").alias("enrollment_type"),
         "period_type", "quarter_num", "value_numeric",

@@ -74,36 +74,57 @@ MAPPED_COLUMNS = ["table_code", "aco_id", "performance_year", "file_path", "row_
                   "is_preferred_submission"]
 
 
-def _cell(table, section, kind, column, cohort=None) -> Column:
-    cond = ((F.col("table_code") == table) & F.col("section_key").eqNullSafe(F.lit(section))
-            & (F.col("row_kind") == kind) & (F.col("column_key") == column) & ~F.col("is_placeholder"))
-    if cohort is not None:
-        cond = cond & (F.col("enrollment_type") == cohort)
-    return cond
+def settlement_columns() -> list[tuple[str, str, str, str, str, str, str]]:
+    """(output column, table, section, row kind, column key, cohort, kind) of every settlement-result field.
 
-
-def settlement_columns() -> list[tuple[str, Column, str]]:
-    """(output column, cell condition, kind) for every settlement-result field."""
+    A per-cohort field reads the four cohort rows; the others read the
+    'total' row (CODE and TOTAL rows carry cohort 'total').
+    """
     out = []
     for table, section, kind, column, field, vkind, per_cohort in SETTLEMENT_FIELDS:
         if per_cohort:
-            out += [(f"{field}_{c}", _cell(table, section, kind, column, c), vkind) for c in COHORTS]
+            out += [(f"{field}_{c}", table, section, kind, column, c, vkind) for c in COHORTS]
         else:
-            out.append((field, _cell(table, section, kind, column), vkind))
+            out.append((field, table, section, kind, column, "total", vkind))
     return out
 
 
+def field_map(spark) -> DataFrame:
+    """The settlement field map as a small table (fixed size: one row per output column)."""
+    return spark.createDataFrame(
+        [(t, sec, k, col, c, name, vk) for name, t, sec, k, col, c, vk in settlement_columns()],
+        "table_code string, section_key string, row_kind string, column_key string, enrollment_type string,"
+        " field string, kind string")
+
+
 def settlement_result(mapped: DataFrame) -> DataFrame:
-    """The preferred delivery's Table 2 and Table 3 figures, one row per organisation-year."""
+    """The preferred delivery's Table 2 and Table 3 figures, one row per organisation-year.
+
+    Cells are named by a broadcast join with the field map (its size is
+    fixed); each workbook's values are gathered into one map (bounded by the
+    cells of a workbook) and read out by the field list, so the schema is
+    fixed. Placeholders give NULL.
+    """
+    names = [c[0] for c in settlement_columns()]
+    text_fields = {c[0] for c in settlement_columns() if c[6] == "text"}
     counts = mapped.groupBy(*YEAR_KEYS).agg(F.countDistinct("file_path").alias("settlement_delivery_count"))
-    aggs = [F.max(F.when(cond, F.col("value_text" if kind == "text" else "value_numeric"))).alias(name)
-            for name, cond, kind in settlement_columns()]
-    pref = (mapped.filter(F.col("is_preferred_submission"))
-            .groupBy(*YEAR_KEYS, "submission_id", "is_embargoed", "file_date", "file_path").agg(*aggs))
-    return (pref.join(counts, YEAR_KEYS)
-            .select("aco_id", four_digit_year("performance_year").alias("performance_year"), "submission_id",
-                    "is_embargoed", "file_date", "file_path", "settlement_delivery_count",
-                    *[name for name, _, _ in settlement_columns()]))
+    keys = ["table_code", "section_key", "row_kind", "column_key", "enrollment_type"]
+    fm = field_map(mapped.sparkSession)
+    cells = mapped.filter(F.col("is_preferred_submission") & ~F.col("is_placeholder"))
+    named = cells.join(F.broadcast(fm), [cells[k].eqNullSafe(fm[k]) for k in keys]).select(
+        cells["aco_id"], cells["performance_year"], cells["submission_id"], cells["is_embargoed"], cells["file_date"],
+        cells["file_path"], fm["field"], cells["value_numeric"], cells["value_text"])
+    fkeys = YEAR_KEYS + ["submission_id", "is_embargoed", "file_date", "file_path"]
+    # One (field -> value) map per workbook: bounded by the cells of one workbook.
+    values = (named.groupBy(*fkeys, "field").agg(F.max("value_numeric").alias("n"), F.max("value_text").alias("t"))
+              .groupBy(*fkeys).agg(F.map_from_entries(F.collect_list(F.struct("field", "n"))).alias("_n"),
+                                   F.map_from_entries(F.collect_list(F.struct("field", "t"))).alias("_t")))
+    files = mapped.filter(F.col("is_preferred_submission")).select(*fkeys).distinct()
+    out = files.join(values, [files[k].eqNullSafe(values[k]) for k in fkeys], "left").join(counts, YEAR_KEYS)
+    return out.select(
+        files["aco_id"], four_digit_year(files["performance_year"]).alias("performance_year"), files["submission_id"],
+        files["is_embargoed"], files["file_date"], files["file_path"], "settlement_delivery_count",
+        *[(F.col("_t")[n] if n in text_fields else F.col("_n")[n]).alias(n) for n in names])
 
 
 def _per_cohort_grid(mapped: DataFrame, table: str, rows: list[str], aggs: list[Column]) -> DataFrame:

@@ -25,6 +25,18 @@ class Frames:
         self.location = location
         self._overrides = dict(overrides or {})
 
+    def materialize(self, *attrs: str) -> "Frames":
+        """Computes the named layers once and cuts their lineage.
+
+        Uses Spark's reliable checkpoint (written under the session's
+        `spark.checkpoint.dir`), so a lost executor re-reads the layer
+        instead of recomputing its whole chain. For jobs that reuse a
+        layer many times, such as running every data check.
+        """
+        for attr in attrs:
+            self.__dict__[attr] = getattr(self, attr).checkpoint(eager=True)
+        return self
+
     def raw(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]

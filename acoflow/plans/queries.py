@@ -450,6 +450,12 @@ def all_checks(fr: Frames) -> dict[str, DataFrame]:
     }
 
 
+# Layers most checks read; computed once before the checks run.
+SHARED_LAYERS = ["quarterly", "regional", "annual", "historical", "blended", "savings", "member_risk", "member_fact",
+                 "mapped", "settlement_result", "risk_table", "history"]
+
+
 def validate_build(spark, location):
-    """Every data check with its violation count, severity and status (one Spark job)."""
-    return chk.check_report(all_checks(_fr(spark, location)))
+    """Every data check with its violation count, severity and status (one Spark job over shared layers)."""
+    fr = _fr(spark, location).materialize(*SHARED_LAYERS)
+    return chk.check_report(all_checks(fr))
