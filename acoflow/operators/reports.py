@@ -181,9 +181,7 @@ def regional_expenditures(cells: DataFrame) -> DataFrame:
         .otherwise("unmapped").alias("period_type"),
         F.when(col.isin("Q1", "Q2", "Q3", "Q4"), F.substring(col, 2, 1).cast("int")).alias("quarter_num"),
         _value().alias("value_numeric"))
-    # A file belongs to one (organisation, year, period), so this per-file window
-    # shares the ranking's partitioning.
-    per_file = Window.partitionBy("aco_id", "performance_year", "period", "file_path")
+    per_file = Window.partitionBy("file_path")
     reported = ((F.col("metric") == "regional_expenditure") & (F.col("period_type") == "quarter")
                 & F.col("value_numeric").isNotNull())
     typed = typed.withColumn("_latest_q", F.max(F.when(reported, F.col("quarter_num"))).over(per_file))
