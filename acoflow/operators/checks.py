@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from acoflow.functions.cohorts import COHORTS, cohort_of_label, flag_cohort
 from acoflow.functions.maths import fixed_sum
 from acoflow.operators.settlement import SAVINGS_OUTCOMES
-from acoflow.operators.settlement_fields import RISK_FIELDS, SETTLEMENT_FIELDS, TEXT_SECTIONS
+from acoflow.operators.settlement_fields import (HISTORY_BENCHMARK_FIELDS, HISTORY_FIELDS, RENORMALIZATION_BLOCKS,
+                                                 RISK_FIELDS, SETTLEMENT_FIELDS, TEXT_SECTIONS)
 
 ERROR, WARN = "error", "warn"
 
@@ -358,7 +359,7 @@ WARN_CHECKS = ["check_agreement_configured", "check_proportions_sum", "check_one
 
 
 def severity(name: str) -> str:
-    return WARN if name in WARN_CHECKS else ERROR
+    return WARN if name in WARN_CHECKS or name in EXTENDED_WARN_CHECKS else ERROR
 
 
 def check_report(results: dict[str, DataFrame]) -> DataFrame:
@@ -388,3 +389,173 @@ def enforce(report: DataFrame) -> DataFrame:
     if failed:
         raise DataCheckError(f"data checks failed: {', '.join(failed)}")
     return report
+
+
+# Further reconciliations of the built tables.
+def check_staged_sheet_identity(cells: DataFrame) -> DataFrame:
+    """Non-empty sheets holding no row of their delivery family.
+
+    Benchmark workbooks carry no benchmark year and repeat the submission id
+    as period; annual workbooks carry a benchmark year; quarterly workbooks
+    carry a period of their own. A sheet with rows but none of its family's
+    shape was read from the wrong place.
+    """
+    annual = F.col("benchmark_year").isNotNull()
+    benchmark = F.col("benchmark_year").isNull() & F.col("period").eqNullSafe(F.col("submission_id"))
+    quarterly = F.col("benchmark_year").isNull() & ~F.col("period").eqNullSafe(F.col("submission_id"))
+    family = (F.when(F.col("sheet").startswith("bnmrk_"), benchmark).when(F.col("sheet").startswith("aexpu_"), annual)
+              .when(F.col("sheet").startswith("qexpu_"), quarterly))
+    return (cells.groupBy("sheet").agg(F.count(F.lit(1)).alias("row_count"),
+                                       F.count(F.when(family, 1)).alias("family_row_count"))
+            .filter((F.col("row_count") > 0) & (F.col("family_row_count") == 0)))
+
+
+def check_regional_quarters_agree(regional: DataFrame) -> DataFrame:
+    """Regional files whose sections disagree on the last quarter with a number."""
+    last = (regional.filter((F.col("period_type") == "quarter") & F.col("value_numeric").isNotNull())
+            .groupBy("file_path", "metric").agg(F.max("quarter_num").alias("last_quarter")))
+    spread = last.groupBy("file_path").agg(F.countDistinct("last_quarter").alias("_n"))
+    return last.join(spread.filter("_n > 1"), "file_path", "left_semi")
+
+
+def check_regional_quarter_reported(regional: DataFrame) -> DataFrame:
+    """Regional sections with no number in any quarter column."""
+    return (regional.filter(F.col("period_type") == "quarter").groupBy("file_path", "metric")
+            .agg(F.count("value_numeric").alias("reported_cells")).filter("reported_cells = 0"))
+
+
+def check_risk_scores_complete(risk_scores: DataFrame) -> DataFrame:
+    """Latest benchmark workbooks missing a cell, or holding a NULL, in the 4 cohort x 3 base-year grid.
+
+    The expected grid is a literal array exploded per latest workbook (not a join).
+    """
+    latest = risk_scores.filter(F.col("is_latest_submission"))
+    grid = F.array(*[F.struct(F.lit(c).alias("enrollment_type"), F.lit(b).alias("by_label"))
+                     for c in COHORTS for b in ("BY1", "BY2", "BY3")])
+    expected = latest.select("aco_id", "performance_year", "file_path").distinct().select(
+        "aco_id", "performance_year", "file_path", F.inline(grid))
+    keys = ["file_path", "enrollment_type", "by_label"]
+    missing = (expected.join(latest.select(*keys), keys, "left_anti")
+               .select("aco_id", "performance_year", *keys, F.lit("missing").alias("problem")))
+    nulls = (latest.filter(F.col("aco_risk_score").isNull() | F.col("risk_ratio_to_by3").isNull()
+                           | F.col("national_mean_risk_score").isNull())
+             .select("aco_id", "performance_year", *keys, F.lit("null_value").alias("problem")))
+    return missing.unionByName(nulls)
+
+
+def check_annual_shares_delivery(historical: DataFrame, annual: DataFrame) -> DataFrame:
+    """Benchmark deliveries with no BY3 annual expenditure workbook of the same submission."""
+    deliveries = historical.select("aco_id", "performance_year", "submission_id").distinct()
+    by3 = annual.filter(F.col("benchmark_year_label") == "BY3").select("aco_id", "performance_year", "submission_id")
+    return deliveries.join(by3, ["aco_id", "performance_year", "submission_id"], "left_anti")
+
+
+def check_deliveries_pair(quarterly: DataFrame, historical: DataFrame) -> DataFrame:
+    """Quarters with no benchmark delivery in their year, and benchmark deliveries with no quarter."""
+    quarters = quarterly.filter(F.col("is_latest_submission")).select("aco_id", "performance_year", "period").distinct()
+    deliveries = historical.select("aco_id", "performance_year", "submission_id").distinct()
+    keys = ["aco_id", "performance_year"]
+    lonely_q = quarters.join(deliveries, keys, "left_anti").select(
+        *keys, F.lit("quarter_without_benchmark").alias("problem"), F.col("period").alias("item"))
+    lonely_d = deliveries.join(quarters, keys, "left_anti").select(
+        *keys, F.lit("benchmark_without_quarter").alias("problem"), F.col("submission_id").alias("item"))
+    return lonely_q.unionByName(lonely_d)
+
+
+def check_pairings_complete(pairings: DataFrame, blended: DataFrame, savings: DataFrame) -> DataFrame:
+    """Pairings without four cohort benchmark rows and exactly one savings row."""
+    keys = ["aco_id", "performance_year", "period", "benchmark_submission_id"]
+    expected = pairings.select(*keys).distinct()
+    cohort_rows = blended.groupBy(*keys).agg(F.countDistinct("enrollment_type").alias("cohort_rows"))
+    savings_rows = savings.groupBy(*keys).agg(F.count(F.lit(1)).alias("savings_rows"))
+    j = expected.join(cohort_rows, keys, "left").join(savings_rows, keys, "left")
+    c, s = F.coalesce("cohort_rows", F.lit(0)), F.coalesce("savings_rows", F.lit(0))
+    return j.select(*keys, c.alias("cohort_rows"), s.alias("savings_rows")).filter((F.col("cohort_rows") != 4) | (F.col("savings_rows") != 1))
+
+
+def check_calculable_flag(blended: DataFrame, savings: DataFrame) -> DataFrame:
+    """Rows whose calculable flag contradicts the NULLs in the chain."""
+    keys = ["aco_id", "performance_year", "period", "benchmark_submission_id"]
+    b = (blended.filter(F.col("is_calculable") != F.col("m").isNotNull())
+         .select(*keys, "enrollment_type", F.lit("cohort_benchmark").alias("fact")))
+    s = (savings.filter((F.col("is_calculable") != F.col("p").isNotNull())
+                        | (~F.col("is_calculable") & (F.col("r").isNotNull() | F.col("savings_status").isNotNull())))
+         .select(*keys, F.lit(None).cast("string").alias("enrollment_type"), F.lit("savings").alias("fact")))
+    return b.unionByName(s)
+
+
+def check_settlement_mapped(mapped: DataFrame) -> DataFrame:
+    """Values of the preferred delivery that no settlement field reads (Table 1: detail rows only)."""
+    entries = [(t, s, k, col, c) for t, s, k, col, c in _field_entries()]
+    for code, _ in HISTORY_FIELDS:
+        entries += [("1", code, "DETAIL", by, c) for by in ("BY1", "BY2", "BY3") for c in COHORTS]
+    for code, _ in HISTORY_BENCHMARK_FIELDS:
+        entries += [("1", code, "DETAIL", "BENCHMARK", c) for c in COHORTS]
+    for block, _ in RENORMALIZATION_BLOCKS:
+        entries += [("A2", block, "DETAIL", y, c) for y in ("BY1", "BY2", "BY3", "PY") for c in COHORTS]
+    read = mapped.sparkSession.createDataFrame(
+        entries, "table_code string, section_key string, row_kind string, column_key string, enrollment_type string")
+    cells = mapped.filter(F.col("is_preferred_submission") & ~F.col("is_placeholder")
+                          & ((F.col("table_code") != "1") | (F.col("row_kind") == "DETAIL")))
+    keys = ["table_code", "section_key", "row_kind", "column_key", "enrollment_type"]
+    # The map of read cells has a fixed size, so it is broadcast.
+    return (cells.join(F.broadcast(read), [cells[k].eqNullSafe(read[k]) for k in keys], "left_anti")
+            .select("table_code", "file_path", "row_num", "section_key", "row_kind", "column_key", "enrollment_type",
+                    "value_text"))
+
+
+def check_facts_share_projection(quarters_fact: DataFrame, member_fact: DataFrame) -> DataFrame:
+    """Years where the organisation-quarter fact and the member fact disagree on being served."""
+    served = (quarters_fact.filter(F.col("is_serving_projection"))
+              .groupBy(F.col("performance_year").alias("year")).agg(F.count(F.lit(1)).alias("serving_rows")))
+    member = (member_fact.filter(F.col("has_benchmark")).select(F.col("year_nbr").alias("year")).distinct()
+              .withColumn("member_served", F.lit(True)))
+    j = served.join(member, "year", "full")
+    return j.filter(F.col("serving_rows").isNull() | F.col("member_served").isNull() | (F.col("serving_rows") != 1))
+
+
+def check_capped_rate_reconciles(fact: DataFrame) -> DataFrame:
+    """Groups whose summed capped rates differ from cohort rate x cap factor x summed ratios (relative 1e-9)."""
+    g = (fact.filter(F.col("has_benchmark") & F.col("capped_rate").isNotNull())
+         .groupBy("year_nbr", "enrollment_type")
+         .agg(F.sum("capped_rate").alias("rate_sum"), F.max("cohort_rate").alias("_rate"),
+              F.max("cap_factor").alias("_factor"), F.min("cap_factor").alias("_factor_min"),
+              F.sum(F.col("risk_score") / F.col("by3_risk_score")).alias("_ratio_sum")))
+    g = g.withColumn("expected_sum", F.col("_rate") * F.col("_factor") * F.col("_ratio_sum"))
+    bad = (F.col("_factor") != F.col("_factor_min")) | _rel_differs(F.col("rate_sum"), F.col("expected_sum"), 1e-9, floor_one=False)
+    return g.filter(bad).select("year_nbr", "enrollment_type", "rate_sum", "expected_sum")
+
+
+def check_member_settlement_agrees(member_settlement: DataFrame, settled_cap: DataFrame,
+                                   settled_ratios: DataFrame) -> DataFrame:
+    """Member settled final ratios, or mean scores where coverage is complete, that differ from the organisation's."""
+    keys = ["aco_id", "performance_year", "enrollment_type"]
+    m = (member_settlement.filter(F.col("settled_aco_id").isNotNull())
+         .withColumn("performance_year", F.substring("year_month", 1, 4).try_cast("int"))
+         .groupBy(F.col("settled_aco_id").alias("aco_id"), "performance_year",
+                  F.col("settled_enrollment_type").alias("enrollment_type"))
+         .agg(F.min("settled_final_risk_ratio").alias("_fmin"), F.max("settled_final_risk_ratio").alias("_fmax"),
+              F.count(F.lit(1)).alias("_months"), F.avg("settled_risk_score").alias("member_mean_score")))
+    org = (settled_cap.select(*keys, "final_risk_ratio")
+           .join(settled_ratios.select(*keys, "eligible_months", "mean_risk_score"), keys, "left"))
+    j = m.join(org, keys, "left")
+    ratio_bad = (~F.col("_fmin").eqNullSafe(F.col("final_risk_ratio")) | ~F.col("_fmax").eqNullSafe(F.col("final_risk_ratio")))
+    complete = F.col("_months") == F.col("eligible_months")
+    mean_bad = complete & _rel_differs(F.col("member_mean_score"), F.col("mean_risk_score"), 1e-9, floor_one=False)
+    return j.filter(ratio_bad | F.coalesce(mean_bad, F.lit(False))).select(
+        *keys, F.col("_fmax").alias("member_final_risk_ratio"), "final_risk_ratio", "member_mean_score", "mean_risk_score")
+
+
+def check_risk_table_reproduced(comparison: DataFrame) -> DataFrame:
+    """Recomputed settled ratios that differ from printed Table A1 by more than 1e-4 relative."""
+    a, b = F.col("settled_risk_ratio"), F.col("printed_uncapped_risk_ratio")
+    fa, fb = F.col("settled_final_risk_ratio"), F.col("printed_final_risk_ratio")
+    bad = ((a.isNotNull() & b.isNotNull() & _rel_differs(a, b, 1e-4, floor_one=False))
+           | (fa.isNotNull() & fb.isNotNull() & _rel_differs(fa, fb, 1e-4, floor_one=False)))
+    return comparison.filter(bad)
+
+
+# Checks beyond the core set, with their severities.
+EXTENDED_WARN_CHECKS = ["check_regional_quarters_agree", "check_regional_quarter_reported",
+                        "check_annual_shares_delivery", "check_deliveries_pair", "check_risk_table_reproduced",
+                        "check_member_month_sk_unique"]

@@ -238,7 +238,7 @@ def member_month_benchmark(spend: DataFrame, member_risk: DataFrame, serving: Da
         "flat_rate", "cohort_rate", "risk_adjusted_rate", "capped_rate", "medical_paid",
         (med - F.col("flat_rate")).alias("flat_variance"), (med - F.col("cohort_rate")).alias("cohort_variance"),
         (med - F.col("risk_adjusted_rate")).alias("risk_adjusted_variance"),
-        (med - F.col("capped_rate")).alias("capped_variance"), "by3_risk_score")
+        (med - F.col("capped_rate")).alias("capped_variance"), "by3_risk_score", "cap_factor")
 
 
 MEMBER_BENCHMARK_COLUMNS = ["member_month_id", "person_id", "data_source", "year_month", "year_nbr", "has_benchmark",

@@ -19,7 +19,7 @@ from acoflow.operators import reports as rep
 from acoflow.operators import risk as rsk
 from acoflow.operators import staging as stg
 from acoflow.plans.frames import Frames
-from acoflow.plans.queries import all_checks
+from acoflow.plans.queries import all_checks, extended_checks
 from acoflow.sources import config as cfg
 from acoflow.sources.publish import new_run_id, publish, publish_root, read_published
 
@@ -142,5 +142,5 @@ def full_refresh_build(spark: SparkSession, location: str, fail_on_error: bool =
     member_attribution_build(fr, pub)
     settlement_facts_build(fr, pub)
     reporting_facts_build(fr, pub)
-    report = pub.table("data_check_report", chk.check_report(all_checks(fr)))
+    report = pub.table("data_check_report", chk.check_report({**all_checks(fr), **extended_checks(fr)}))
     return chk.enforce(report) if fail_on_error else report

@@ -31,8 +31,11 @@ class Frames:
         Uses Spark's reliable checkpoint (written under the session's
         `spark.checkpoint.dir`), so a lost executor re-reads the layer
         instead of recomputing its whole chain. For jobs that reuse a
-        layer many times, such as running every data check.
+        layer many times, such as running every data check. Without a
+        checkpoint folder configured the layers stay lazy plans.
         """
+        if not self.spark.sparkContext.getCheckpointDir():
+            return self
         for attr in attrs:
             self.__dict__[attr] = getattr(self, attr).checkpoint(eager=True)
         return self

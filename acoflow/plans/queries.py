@@ -415,6 +415,85 @@ def check_settlement_carried(spark, location):
     return chk.check_settlement_carried(fr.savings_settled, fr.benchmark_settled, fr.settlement_result)
 
 
+def check_staged_sheet_identity(spark, location):
+    return chk.check_staged_sheet_identity(_fr(spark, location).cells)
+
+
+def check_regional_quarters_agree(spark, location):
+    return chk.check_regional_quarters_agree(_fr(spark, location).regional)
+
+
+def check_regional_quarter_reported(spark, location):
+    return chk.check_regional_quarter_reported(_fr(spark, location).regional)
+
+
+def check_risk_scores_complete(spark, location):
+    return chk.check_risk_scores_complete(rep.benchmark_risk_scores(_fr(spark, location).cells))
+
+
+def check_annual_shares_delivery(spark, location):
+    fr = _fr(spark, location)
+    return chk.check_annual_shares_delivery(fr.historical, fr.annual)
+
+
+def check_deliveries_pair(spark, location):
+    fr = _fr(spark, location)
+    return chk.check_deliveries_pair(fr.quarterly, fr.historical)
+
+
+def check_pairings_complete(spark, location):
+    fr = _fr(spark, location)
+    return chk.check_pairings_complete(fr.pairings, fr.blended, fr.savings)
+
+
+def check_calculable_flag(spark, location):
+    fr = _fr(spark, location)
+    return chk.check_calculable_flag(fr.blended, fr.savings)
+
+
+def check_settlement_mapped(spark, location):
+    return chk.check_settlement_mapped(_fr(spark, location).mapped)
+
+
+def check_facts_share_projection(spark, location):
+    fr = _fr(spark, location)
+    return chk.check_facts_share_projection(fr.aco_quarter, fr.member_fact)
+
+
+def check_capped_rate_reconciles(spark, location):
+    return chk.check_capped_rate_reconciles(_fr(spark, location).member_fact)
+
+
+def check_member_settlement_agrees(spark, location):
+    fr = _fr(spark, location)
+    return chk.check_member_settlement_agrees(fr.member_settlement, fr.settled_cap, fr.settled_ratios)
+
+
+def check_risk_table_reproduced(spark, location):
+    return chk.check_risk_table_reproduced(_fr(spark, location).risk_settled)
+
+
+def extended_checks(fr: Frames) -> dict[str, DataFrame]:
+    """Reconciliations beyond the core checks, run by the full refresh."""
+    return {
+        "check_member_month_sk_unique": chk.check_member_month_id_unique(fr.raw("member_spend"), "member_month_sk"),
+        "check_staged_sheet_identity": chk.check_staged_sheet_identity(fr.cells),
+        "check_regional_quarters_agree": chk.check_regional_quarters_agree(fr.regional),
+        "check_regional_quarter_reported": chk.check_regional_quarter_reported(fr.regional),
+        "check_risk_scores_complete": chk.check_risk_scores_complete(rep.benchmark_risk_scores(fr.cells)),
+        "check_annual_shares_delivery": chk.check_annual_shares_delivery(fr.historical, fr.annual),
+        "check_deliveries_pair": chk.check_deliveries_pair(fr.quarterly, fr.historical),
+        "check_pairings_complete": chk.check_pairings_complete(fr.pairings, fr.blended, fr.savings),
+        "check_calculable_flag": chk.check_calculable_flag(fr.blended, fr.savings),
+        "check_settlement_mapped": chk.check_settlement_mapped(fr.mapped),
+        "check_facts_share_projection": chk.check_facts_share_projection(fr.aco_quarter, fr.member_fact),
+        "check_capped_rate_reconciles": chk.check_capped_rate_reconciles(fr.member_fact),
+        "check_member_settlement_agrees": chk.check_member_settlement_agrees(fr.member_settlement, fr.settled_cap,
+                                                                             fr.settled_ratios),
+        "check_risk_table_reproduced": chk.check_risk_table_reproduced(fr.risk_settled),
+    }
+
+
 def all_checks(fr: Frames) -> dict[str, DataFrame]:
     """Every data check over one set of frames (raw or published)."""
     ranked = rep.rank_deliveries(fr.cells)

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime partition coalescing
-# and skew splitting for the member joins), UTC dates and no UI server.
+# to an advisory size, and skew splitting for the member joins), UTC dates and
+# no UI server. Shuffle partition counts are left to the deployment: set
+# spark.sql.shuffle.partitions high enough for the largest member join and
+# let adaptive execution coalesce the small report-side stages.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
