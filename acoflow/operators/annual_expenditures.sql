@@ -41,7 +41,7 @@ select l.aco_id,
        l.column_label,
        case when regexp_full_match(trim(translate(l.value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13), '     ')),
                                    '[+-]?([0-9]{1,14}([.][0-9]*)?|[.][0-9]+)')
-            then cast(cast(trim(translate(l.value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13), '     ')) as decimal(38, 24)) as double)
+            then cast(trim(translate(l.value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13), '     ')) as double)
        end as value_numeric,
        cast(r.rk as integer) as submission_rank, r.rk = 1 as is_latest_submission
 from labelled l

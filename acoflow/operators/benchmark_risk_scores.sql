@@ -10,7 +10,7 @@ with cells as (
            end as enrollment_type,
            case when regexp_full_match(trim(translate(value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13), '     ')),
                                        '[+-]?([0-9]{1,14}([.][0-9]*)?|[.][0-9]+)')
-                then cast(cast(trim(translate(value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13), '     ')) as decimal(38, 24)) as double)
+                then cast(trim(translate(value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13), '     ')) as double)
            end as value
     from report_cells
     where ((sheet = 'bnmrk_table_1' and section_code in ('C', 'D')) or sheet = 'bnmrk_table_4')

@@ -29,7 +29,7 @@ select typed.aco_id,
        case when regexp_full_match(typed.performance_year, '[0-9]{4}') then cast(typed.performance_year as integer) end as performance_year,
        typed.submission_id, typed.file_path, typed.section_code, typed.row_label, typed.enrollment_type,
        typed.column_label as by_label,
-       case when regexp_full_match(v, '[+-]?([0-9]{1,14}([.][0-9]*)?|[.][0-9]+)') then cast(cast(v as decimal(38, 24)) as double) end as value_numeric,
+       case when regexp_full_match(v, '[+-]?([0-9]{1,14}([.][0-9]*)?|[.][0-9]+)') then cast(v as double) end as value_numeric,
        cast(ranked.submission_rank as integer) as submission_rank,
        ranked.submission_rank = 1 as is_latest_submission
 from typed

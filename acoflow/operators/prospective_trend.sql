@@ -28,7 +28,7 @@ select t6.aco_id,
        cast(substring(upper(trim(column_label)), 3, 1) as integer) as py_number,
        case when regexp_full_match(trim(translate(value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13), '     ')),
                                    '[+-]?([0-9]{1,14}([.][0-9]*)?|[.][0-9]+)')
-            then cast(cast(trim(translate(value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13), '     ')) as decimal(38, 24)) as double)
+            then cast(trim(translate(value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13), '     ')) as double)
        end as value_numeric,
        cast(ranked.submission_rank as integer) as submission_rank,
        ranked.submission_rank = 1 as is_latest_submission

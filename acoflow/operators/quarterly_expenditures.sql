@@ -33,7 +33,7 @@ select q.aco_id,
        q.column_label,
        case when regexp_full_match(trim(translate(q.value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13), '     ')),
                                    '[+-]?([0-9]{1,14}([.][0-9]*)?|[.][0-9]+)')
-            then cast(cast(trim(translate(q.value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13), '     ')) as decimal(38, 24)) as double)
+            then cast(trim(translate(q.value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13), '     ')) as double)
        end as value_numeric,
        cast(ranked.rk as integer) as submission_rank, ranked.rk = 1 as is_latest_submission
 from q

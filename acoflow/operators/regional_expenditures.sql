@@ -9,7 +9,7 @@ with r as (
            case when upper(trim(column_label)) in ('Q1', 'Q2', 'Q3', 'Q4') then cast(right(upper(trim(column_label)), 1) as integer) end as quarter_num,
            case when regexp_full_match(trim(translate(value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13), '     ')),
                                        '[+-]?([0-9]{1,14}([.][0-9]*)?|[.][0-9]+)')
-                then cast(cast(trim(translate(value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13), '     ')) as decimal(38, 24)) as double)
+                then cast(trim(translate(value_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13), '     ')) as double)
            end as value
     from report_cells where sheet = 'qexpu_table_2'
 ),

@@ -9,5 +9,5 @@ select file_path, sheet, row_num, column_label, value_text,
                  or regexp_full_match(v, '[+-]?[0-9]{1,3}(,[0-9]{3})+([.][0-9]*)?')
             then try_cast(replace(v, ',', '') as decimal(38, 24)) end as value_grouped,
        case when regexp_full_match(v, '[0-9]{4}') then cast(v as integer) end as value_year,
-       case when regexp_full_match(v, '[+-]?([0-9]{1,14}([.][0-9]*)?|[.][0-9]+)') then cast(try_cast(v as decimal(38, 24)) as double) end as value_double
+       case when regexp_full_match(v, '[+-]?([0-9]{1,14}([.][0-9]*)?|[.][0-9]+)') then cast(v as double) end as value_double
 from t
