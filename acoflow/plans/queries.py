@@ -26,6 +26,18 @@ def _fr(spark: SparkSession, location: str) -> Frames:
     return Frames(spark, location)
 
 
+# Small report-side and settlement tables (bounded by organisations, years and
+# cohorts) that the member-level facts read several times; they are computed
+# once and checkpointed, so the large plan is one shuffle join plus broadcasts.
+SMALL_FACT_INPUTS = ["current_benchmark", "current_savings", "serving", "ratios", "quarters", "rates"]
+SMALL_SETTLEMENT_INPUTS = ["settlement_result", "risk_table", "settled_ratios", "settled_cap"]
+
+
+def _facts(spark: SparkSession, location: str, settled: bool = False) -> Frames:
+    fr = Frames(spark, location).materialize(*SMALL_FACT_INPUTS)
+    return fr.materialize(*SMALL_SETTLEMENT_INPUTS) if settled else fr
+
+
 # Sources and staging
 def ingest_raw_sources(spark: SparkSession, location: str) -> DataFrame:
     return src.ingest_raw_sources(spark, location)
@@ -290,15 +302,15 @@ def risk_vs_settlement(spark, location):
 
 
 def aco_quarter_fact(spark, location):
-    return _fr(spark, location).aco_quarter
+    return _facts(spark, location, settled=True).aco_quarter
 
 
 def member_month_benchmark(spark, location):
-    return _fr(spark, location).member_fact.select(*rsk.MEMBER_BENCHMARK_COLUMNS)
+    return _facts(spark, location).member_fact.select(*rsk.MEMBER_BENCHMARK_COLUMNS)
 
 
 def member_month_settlement(spark, location):
-    return _fr(spark, location).member_settlement
+    return _facts(spark, location, settled=True).member_settlement
 
 
 # Data checks
@@ -385,12 +397,12 @@ def check_member_month_sk_unique(spark, location):
 
 
 def check_member_fact_one_to_one(spark, location):
-    fr = _fr(spark, location)
+    fr = _facts(spark, location)
     return chk.check_member_fact_one_to_one(fr.raw("member_spend"), fr.member_fact)
 
 
 def check_risk_rate_reconciles(spark, location):
-    return chk.check_risk_rate_reconciles(_fr(spark, location).member_fact)
+    return chk.check_risk_rate_reconciles(_facts(spark, location).member_fact)
 
 
 def check_settlement_numeric(spark, location):
@@ -456,16 +468,16 @@ def check_settlement_mapped(spark, location):
 
 
 def check_facts_share_projection(spark, location):
-    fr = _fr(spark, location)
+    fr = _facts(spark, location, settled=True)
     return chk.check_facts_share_projection(fr.aco_quarter, fr.member_fact)
 
 
 def check_capped_rate_reconciles(spark, location):
-    return chk.check_capped_rate_reconciles(_fr(spark, location).member_fact)
+    return chk.check_capped_rate_reconciles(_facts(spark, location).member_fact)
 
 
 def check_member_settlement_agrees(spark, location):
-    fr = _fr(spark, location)
+    fr = _facts(spark, location, settled=True)
     return chk.check_member_settlement_agrees(fr.member_settlement, fr.settled_cap, fr.settled_ratios)
 
 
