@@ -16,6 +16,7 @@ from acoflow.operators import members
 from acoflow.operators import projection as proj
 from acoflow.operators import reports, risk, settlement
 from acoflow.sources.config import typed_agreements, typed_bands
+from acoflow.sources.publish import new_run_id
 from acoflow.sources.raw import read_raw
 
 
@@ -24,20 +25,27 @@ class Frames:
         self.spark = spark
         self.location = location
         self._overrides = dict(overrides or {})
+        self._materialized_root: str | None = None
 
     def materialize(self, *attrs: str) -> "Frames":
         """Computes the named layers once and cuts their lineage.
 
-        Uses Spark's reliable checkpoint (written under the session's
-        `spark.checkpoint.dir`), so a lost executor re-reads the layer
-        instead of recomputing its whole chain. For jobs that reuse a
-        layer many times, such as running every data check. Without a
-        checkpoint folder configured the layers stay lazy plans.
+        Each layer is written as Parquet under the session's checkpoint
+        folder (`spark.checkpoint.dir`, a shared folder on a cluster) and read
+        back, so later uses read the stored rows (with column pruning) and a
+        lost executor re-reads rather than recomputes the whole chain. For
+        jobs that reuse layers many times, such as the member-level facts and
+        the check report. Without a checkpoint folder the layers stay lazy.
         """
-        if not self.spark.sparkContext.getCheckpointDir():
+        folder = self.spark.sparkContext.getCheckpointDir()
+        if not folder:
             return self
+        if self._materialized_root is None:
+            self._materialized_root = f"{folder.rstrip('/')}/acoflow-layers/{new_run_id()}"
         for attr in attrs:
-            self.__dict__[attr] = getattr(self, attr).checkpoint(eager=True)
+            path = f"{self._materialized_root}/{attr}"
+            getattr(self, attr).write.mode("errorifexists").parquet(path)
+            self.__dict__[attr] = self.spark.read.parquet(path)
         return self
 
     def raw(self, name: str) -> DataFrame:

@@ -26,10 +26,12 @@ def _fr(spark: SparkSession, location: str) -> Frames:
     return Frames(spark, location)
 
 
-# Small report-side and settlement tables (bounded by organisations, years and
-# cohorts) that the member-level facts read several times; they are computed
-# once and checkpointed, so the large plan is one shuffle join plus broadcasts.
-SMALL_FACT_INPUTS = ["current_benchmark", "current_savings", "serving", "ratios", "quarters", "rates"]
+# Layers the member-level facts read several times: the member-month risk
+# table (joined to spend and averaged into cohort means) and the small
+# report-side and settlement tables (bounded by organisations, years and
+# cohorts). They are computed once and stored under the checkpoint folder, so
+# the final plan is one shuffle join plus broadcasts.
+SMALL_FACT_INPUTS = ["member_risk", "current_benchmark", "current_savings", "serving", "ratios", "quarters", "rates"]
 SMALL_SETTLEMENT_INPUTS = ["settlement_result", "risk_table", "settled_ratios", "settled_cap"]
 
 
