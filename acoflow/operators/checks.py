@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from acoflow.functions.cohorts import COHORTS, cohort_of_label, flag_cohort
 from acoflow.functions.maths import fixed_sum
+from acoflow.operators.projection import quarter_number
 from acoflow.operators.settlement import SAVINGS_OUTCOMES
 from acoflow.operators.settlement_fields import (HISTORY_BENCHMARK_FIELDS, HISTORY_FIELDS, RENORMALIZATION_BLOCKS,
                                                  RISK_FIELDS, SETTLEMENT_FIELDS, TEXT_SECTIONS)
@@ -558,4 +559,32 @@ def check_risk_table_reproduced(comparison: DataFrame) -> DataFrame:
 # Checks beyond the core set, with their severities.
 EXTENDED_WARN_CHECKS = ["check_regional_quarters_agree", "check_regional_quarter_reported",
                         "check_annual_shares_delivery", "check_deliveries_pair", "check_risk_table_reproduced",
-                        "check_member_month_sk_unique"]
+                        "check_member_month_sk_unique", "check_flat_rate_reconciles"]
+
+
+def check_flat_rate_reconciles(fact: DataFrame, serving: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Served years whose assigned flat-rate total does not reconcile to the report's person years.
+
+    Observed: the flat rate summed over assigned member-months of the year up
+    to the end of the serving projection's quarter. Expected: the flat rate x
+    the quarterly report's total person years (annualised) x the months
+    covered. A ratio that is missing or outside 0.9-1.5 is reported (warn):
+    later assignment lists reaching back into the year may lift it above one.
+    """
+    sv = serving.select(F.col("performance_year").alias("year_nbr"), "aco_id", "period", "benchmark_submission_id",
+                        quarter_number(F.col("period")).alias("quarter_num"))
+    # One serving projection per year: bounded by the number of years.
+    months = (fact.filter(F.col("has_benchmark") & F.coalesce(F.col("is_assigned"), F.lit(False)))
+              .join(F.broadcast(sv), "year_nbr")
+              .filter(F.substring("year_month", 5, 2).try_cast("int") <= F.col("quarter_num") * 3))
+    observed = months.groupBy("year_nbr", "aco_id", "period", "benchmark_submission_id", "quarter_num").agg(
+        F.count(F.lit(1)).alias("assigned_member_months"), F.sum("flat_rate").alias("flat_total"),
+        F.max("flat_rate").alias("_flat_rate"))
+    person_years = (inputs.groupBy("aco_id", F.col("performance_year").alias("year_nbr"), "period",
+                                   "benchmark_submission_id").agg(F.max("n_total").alias("total_person_years")))
+    j = observed.join(person_years, ["aco_id", "year_nbr", "period", "benchmark_submission_id"], "left")
+    expected = F.col("_flat_rate") * F.col("total_person_years") * (F.col("quarter_num") * 3).cast("double")
+    ratio = F.try_divide(F.col("flat_total"), expected)
+    out = j.select("year_nbr", "aco_id", "period", "benchmark_submission_id", "assigned_member_months",
+                   "total_person_years", "flat_total", expected.alias("expected_flat_total"), ratio.alias("ratio"))
+    return out.filter(F.col("ratio").isNull() | (F.col("ratio") < 0.9) | (F.col("ratio") > 1.5))

@@ -487,6 +487,11 @@ def check_risk_table_reproduced(spark, location):
     return chk.check_risk_table_reproduced(_fr(spark, location).risk_settled)
 
 
+def check_flat_rate_reconciles(spark, location):
+    fr = _facts(spark, location)
+    return chk.check_flat_rate_reconciles(fr.member_fact, fr.serving, fr.inputs)
+
+
 def extended_checks(fr: Frames) -> dict[str, DataFrame]:
     """Reconciliations beyond the core checks, run by the full refresh."""
     return {
@@ -505,6 +510,7 @@ def extended_checks(fr: Frames) -> dict[str, DataFrame]:
         "check_member_settlement_agrees": chk.check_member_settlement_agrees(fr.member_settlement, fr.settled_cap,
                                                                              fr.settled_ratios),
         "check_risk_table_reproduced": chk.check_risk_table_reproduced(fr.risk_settled),
+        "check_flat_rate_reconciles": chk.check_flat_rate_reconciles(fr.member_fact, fr.serving, fr.inputs),
     }
 
 

@@ -67,3 +67,21 @@ def test_report_marks_errors_and_warnings(spark):
     rep = {r["check_name"]: r["status"] for r in chk.check_report(
         {"check_one_aco_per_year": one, "check_spine_covered": one, "check_assigned_typed": empty}).collect()}
     assert rep == {"check_one_aco_per_year": "warn", "check_spine_covered": "fail", "check_assigned_typed": "pass"}
+
+
+def test_flat_rate_reconciles(spark):
+    fact = spark.createDataFrame([(2025, f"2025{m:02d}", True, True, 100.0) for m in range(1, 13)],
+                                 "year_nbr int, year_month string, has_benchmark boolean, is_assigned boolean,"
+                                 " flat_rate double")
+    serving = spark.createDataFrame([(2025, "A1", "2025Q4", "S1", 100.0)],
+                                    "performance_year int, aco_id string, period string, benchmark_submission_id string,"
+                                    " p_pmpm double")
+
+    def inputs(person_years):
+        return spark.createDataFrame([("A1", 2025, "2025Q4", "S1", c, person_years)
+                                      for c in ["esrd", "disabled", "aged_dual", "aged_non_dual"]],
+                                     "aco_id string, performance_year int, period string, benchmark_submission_id string,"
+                                     " enrollment_type string, n_total double")
+    assert chk.check_flat_rate_reconciles(fact, serving, inputs(1.0)).count() == 0
+    flagged = chk.check_flat_rate_reconciles(fact, serving, inputs(2.0)).collect()
+    assert len(flagged) == 1 and flagged[0]["ratio"] == 0.5
