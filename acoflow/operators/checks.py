@@ -588,3 +588,31 @@ def check_flat_rate_reconciles(fact: DataFrame, serving: DataFrame, inputs: Data
     out = j.select("year_nbr", "aco_id", "period", "benchmark_submission_id", "assigned_member_months",
                    "total_person_years", "flat_total", expected.alias("expected_flat_total"), ratio.alias("ratio"))
     return out.filter(F.col("ratio").isNull() | (F.col("ratio") < 0.9) | (F.col("ratio") > 1.5))
+
+
+def check_conformed_sheet_identity(tables: dict[str, DataFrame]) -> DataFrame:
+    """Non-empty conformed report tables holding no row of their own sheet's shape.
+
+    Each conformed table has a marker only its sheet produces: base-year or
+    benchmark columns for Table 1, base-year columns for Table 2, PY columns
+    for Table 6, a benchmark year for annual workbooks, a quarter for
+    quarterly ones, quarter columns for regional ones and a score for the
+    risk grid.
+    """
+    markers = {
+        "historical_benchmark": F.col("by_label").isin("BY1", "BY2", "BY3", "Benchmark"),
+        "trend_factors": F.col("by_label").isin("BY1", "BY2", "BY3"),
+        "prospective_trend": F.col("py_label").isNotNull(),
+        "annual_expenditures": F.col("benchmark_year").isNotNull(),
+        "quarterly_expenditures": F.col("quarter_num").isNotNull(),
+        "regional_expenditures": F.col("period_type") == "quarter",
+        "benchmark_risk_scores": F.col("aco_risk_score").isNotNull() | F.col("national_mean_risk_score").isNotNull(),
+    }
+    parts = [tables[name].agg(F.count(F.lit(1)).alias("row_count"),
+                              F.count(F.when(marker, 1)).alias("marker_row_count"))
+             .select(F.lit(name).alias("table_name"), "row_count", "marker_row_count")
+             for name, marker in markers.items() if name in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.filter((F.col("row_count") > 0) & (F.col("marker_row_count") == 0))

@@ -492,6 +492,16 @@ def check_flat_rate_reconciles(spark, location):
     return chk.check_flat_rate_reconciles(fr.member_fact, fr.serving, fr.inputs)
 
 
+def _conformed_tables(fr: Frames) -> dict[str, DataFrame]:
+    return {"historical_benchmark": fr.historical, "trend_factors": rep.trend_factors(fr.cells),
+            "prospective_trend": fr.trend, "annual_expenditures": fr.annual, "quarterly_expenditures": fr.quarterly,
+            "regional_expenditures": fr.regional, "benchmark_risk_scores": rep.benchmark_risk_scores(fr.cells)}
+
+
+def check_conformed_sheet_identity(spark, location):
+    return chk.check_conformed_sheet_identity(_conformed_tables(_fr(spark, location)))
+
+
 def extended_checks(fr: Frames) -> dict[str, DataFrame]:
     """Reconciliations beyond the core checks, run by the full refresh."""
     return {
@@ -511,6 +521,7 @@ def extended_checks(fr: Frames) -> dict[str, DataFrame]:
                                                                              fr.settled_ratios),
         "check_risk_table_reproduced": chk.check_risk_table_reproduced(fr.risk_settled),
         "check_flat_rate_reconciles": chk.check_flat_rate_reconciles(fr.member_fact, fr.serving, fr.inputs),
+        "check_conformed_sheet_identity": chk.check_conformed_sheet_identity(_conformed_tables(fr)),
     }
 
 

@@ -85,3 +85,11 @@ def test_flat_rate_reconciles(spark):
     assert chk.check_flat_rate_reconciles(fact, serving, inputs(1.0)).count() == 0
     flagged = chk.check_flat_rate_reconciles(fact, serving, inputs(2.0)).collect()
     assert len(flagged) == 1 and flagged[0]["ratio"] == 0.5
+
+
+def test_conformed_sheet_identity(spark):
+    good = spark.createDataFrame([("BY1",), ("Benchmark",)], "by_label string")
+    bad = spark.createDataFrame([("Q1",)], "by_label string")
+    assert chk.check_conformed_sheet_identity({"historical_benchmark": good}).count() == 0
+    assert [r["table_name"] for r in chk.check_conformed_sheet_identity({"historical_benchmark": bad}).collect()] == [
+        "historical_benchmark"]
