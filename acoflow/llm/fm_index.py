@@ -42,7 +42,8 @@ class WaveletTree:
 
 
 class FMIndex:
-    """Finds runs of up to `longest` symbols in a text of numbers from 0 to size - 1."""
+    """Finds runs of up to `longest` symbols in a text of numbers from 0 to size - 1. The text must end
+    with a symbol that no run contains."""
 
     def __init__(self, text: np.ndarray, size: int, longest: int):
         order, step = text.astype(np.int64), 1
@@ -56,10 +57,13 @@ class FMIndex:
 
     def search(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """For the run of `length` symbols at each start in `text`, the range of `positions` where it occurs,
-        found by adding symbols from the run's end to its start."""
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.positions))
-        for i in reversed(range(length)):
-            symbols = text[starts + i]
-            low = self.starts[symbols] + self.tree.rank(symbols, low)
-            high = self.starts[symbols] + self.tree.rank(symbols, high)
+        found by adding symbols from the run's end to its start. A search ends early when one place is left:
+        the run occurs there only, and its range has size one but need not hold the run's start."""
+        last = text[starts + length - 1]
+        low, high, live = self.starts[last], self.starts[last + 1], np.arange(len(starts))
+        for i in reversed(range(length - 1)):
+            live = live[high[live] - low[live] > 1]
+            symbols = text[starts[live] + i]
+            low[live] = self.starts[symbols] + self.tree.rank(symbols, low[live])
+            high[live] = self.starts[symbols] + self.tree.rank(symbols, high[live])
         return low, high

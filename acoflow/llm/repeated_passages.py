@@ -85,7 +85,7 @@ def new_windows(shard: pd.DataFrame) -> pd.DataFrame:
     age[np.lexsort((starts, docs))] = np.arange(len(words))
     age[-1] = len(words)
     oldest = np.minimum.reduceat(age[np.append(index.positions, -1)], np.column_stack((low, high)).ravel())[::2]
-    new = windows[oldest == age[windows]]
+    new = windows[(high - low == 1) | (oldest == age[windows])]
     return pd.DataFrame({"doc_id": docs[new], "start": starts[new]})
 
 
