@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acoflow.llm.storage import read_table
+from acoflow.llm.storage import read_table, text_udf
 from acoflow.llm.texts import run_hashes, word_hashes
 
 SHINGLE = 5
@@ -98,7 +98,7 @@ def item_blocks(items: DataFrame):
 def contained_items(text: Column, index: ItemIndex) -> Column:
     sent = SparkSession.getActiveSession().sparkContext.broadcast(index)
 
-    @F.pandas_udf("array<struct<item_id: long, n_shared: long, containment: double>>")
+    @text_udf("array<struct<item_id: long, n_shared: long, containment: double>>")
     def searched(texts: pd.Series) -> pd.Series:
         return pd.Series([sent.value.search(x) for x in texts], dtype=object)
     return searched(text.cast("binary"))

@@ -24,11 +24,11 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acoflow.llm.storage import read_table
+from acoflow.llm.storage import read_table, text_udf
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_WORDS = 400_000  # words whose ids a worker remembers; beyond that it starts anew
+CACHED_WORDS = 150_000  # words whose ids a worker remembers; beyond that it starts anew
 
 
 class Vocabulary:
@@ -128,7 +128,7 @@ def steps(texts: pd.Series):
 
 def token_ids(text: Column | str, folder: str | None = None) -> Column:
     """The ids of each text, as little-endian 32-bit numbers."""
-    @F.pandas_udf("binary")
+    @text_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
         known = vocabulary(folder)
         return pd.Series([ids for part in steps(texts) for ids in known.encode(part)], dtype=object)
@@ -137,7 +137,7 @@ def token_ids(text: Column | str, folder: str | None = None) -> Column:
 
 def decoded_text(ids: Column | str, folder: str | None = None) -> Column:
     """The bytes that ids from `token_ids` stand for; null for null."""
-    @F.pandas_udf("binary")
+    @text_udf("binary")
     def decoded(rows: pd.Series) -> pd.Series:
         return rows.map(vocabulary(folder).decode, na_action="ignore")
     return decoded(ids)
@@ -145,7 +145,7 @@ def decoded_text(ids: Column | str, folder: str | None = None) -> Column:
 
 def encode_documents(spark: SparkSession, location: str) -> DataFrame:
     """One row per document: its number of tokens, a digest of the ids, and one of the text decoded from them."""
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    @text_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(texts: pd.Series) -> pd.DataFrame:
         known = vocabulary()
         rows = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(known.decode(ids)).hexdigest())

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acoflow.llm.storage import read_table
+from acoflow.llm.storage import read_table, text_udf
 
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset "
                    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section "
@@ -120,5 +120,5 @@ def extracted(pages: pd.Series) -> pd.Series:
 def extract_pages(spark: SparkSession, location: str) -> DataFrame:
     """One row per page: its main text and the text's length in code points."""
     pages = read_table(spark, location, "pages")
-    return pages.select("page_id", "url", F.pandas_udf(extracted, "string")("html").alias("text")).withColumn(
+    return pages.select("page_id", "url", text_udf("string")(extracted)("html").alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from acoflow.llm.storage import read_table
+from acoflow.llm.storage import read_table, text_udf
 
 PER_LANGUAGE = 500
 SIZE = 1 << 11  # features
@@ -126,7 +126,7 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
     if not sides:
         return Model(languages, {})
 
-    @F.pandas_udf("array<float>")
+    @text_udf("array<float>")
     def vector(texts: pd.Series) -> pd.Series:
         return texts.map(features)
 
@@ -143,7 +143,7 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
 
 def language(text: Column | str, model: Model) -> Column:
     """A struct of lang_pred and score."""
-    @F.pandas_udf("lang_pred string, score double")
+    @text_udf("lang_pred string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(x) for x in texts], columns=["lang_pred", "score"])
     return predicted(text)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acoflow.llm.storage import read_table, stored
+from acoflow.llm.storage import read_table, stored, text_udf
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -63,7 +63,7 @@ def measured(docs: DataFrame, *keep: str) -> DataFrame:
     rate = {"symbol_rate": c.n_symbols / c.n_words, "dup_line_rate": c.n_dup_lines / c.n_lines,
             "repeat_rate": c.n_repeat_words / c.n_words}
     some = F.when(c.n_words > 0, True)
-    count = F.pandas_udf(counts, ", ".join(f"{x} long" for x in COUNTS))
+    count = text_udf(", ".join(f"{x} long" for x in COUNTS))(counts)
     packed = docs.select(F.struct(*keep).alias("row"), F.struct("lang", "source").alias("of"),
                          count(F.col("text").cast("binary")).alias("counts"))
     return packed.select("row", "of", F.struct(

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acoflow.llm.fm_index import FMIndex
-from acoflow.llm.storage import read_table, stored
+from acoflow.llm.storage import read_table, stored, text_udf
 from acoflow.llm.texts import run_hashes, word_hashes
 
 WINDOW = 20
@@ -108,7 +108,7 @@ def repeats(docs: DataFrame) -> DataFrame:
         split = map(bytes.split, texts)
         return pd.Series([[b" ".join(words[a:a + n + WINDOW - 1]) for a, n in zip(s, c)]
                           for words, s, c in zip(split, starts, counts)], dtype=object)
-    cut_out = F.pandas_udf(cut, "array<binary>")
+    cut_out = text_udf("array<binary>")(cut)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(wanted, "doc_id")
     cuts = texts.select("doc_id", "wanted", cut_out("text", "wanted.start", "wanted.n").alias("words"))
     rows = cuts.select("doc_id", F.explode(F.arrays_zip("wanted", "words")).alias("x")).select(
@@ -149,7 +149,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pd.Series([b" ".join(kept).decode() if n > len(kept) else text and text.decode()
                           for text, (n, kept) in zip(texts, left)], dtype=object)
     marked = with_marks(docs)
-    shorter = F.pandas_udf(rest, "string")(F.col("text").cast("binary"), "marks.start", "marks.n")
+    shorter = text_udf("string")(rest)(F.col("text").cast("binary"), "marks.start", "marks.n")
     return marked.select(*(shorter.alias(c) if c == "text" else docs[c] for c in docs.columns))
 
 
@@ -159,6 +159,6 @@ def deduplicate_documents(spark: SparkSession, location: str) -> DataFrame:
         rows = [(n, n - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest())
                 for n, kept in map(kept_words, texts, starts, counts)]
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256"])
-    digest = F.pandas_udf(digests, "n_words long, n_removed long, kept_sha256 string")
+    digest = text_udf("n_words long, n_removed long, kept_sha256 string")(digests)
     docs = with_marks(read_table(spark, location, "documents").select("doc_id", F.col("text").cast("binary")))
     return docs.select("doc_id", digest("text", "marks.start", "marks.n").alias("kept")).select("doc_id", "kept.*")

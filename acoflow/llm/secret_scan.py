@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acoflow.llm.storage import read_table
+from acoflow.llm.storage import read_table, text_udf
 
 KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -115,10 +115,10 @@ def without_secrets(texts: pd.Series) -> pd.Series:
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """`docs` with the secrets in `text` replaced; null texts stay null."""
-    return docs.withColumn("text", F.pandas_udf(without_secrets, "string")("text"))
+    return docs.withColumn("text", text_udf("string")(without_secrets)("text"))
 
 
 def scan_documents(spark: SparkSession, location: str) -> DataFrame:
     """One row per document: findings by kind, a digest of the shaped ones, and all spans."""
     docs = read_table(spark, location, "documents")
-    return docs.select("doc_id", F.pandas_udf(scan, FOUND)("text").alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", text_udf(FOUND)(scan)("text").alias("found")).select("doc_id", "found.*")

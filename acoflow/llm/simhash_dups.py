@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acoflow.llm.components import connected_components
-from acoflow.llm.storage import read_table, stored
+from acoflow.llm.storage import read_table, stored, text_udf
 
 SHINGLE = 3
 MAX_BITS = 3
@@ -51,7 +51,7 @@ def simhash(text: bytes | None, size: int) -> int:
 
 
 def fingerprint(text, size: int = SHINGLE):
-    @F.pandas_udf("long")
+    @text_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(x, size) for x in texts], dtype="int64")
     return hashed(text.cast("binary"))
@@ -96,7 +96,7 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
            .groupBy("key", F.least("own", "other"), F.greatest("own", "other")).agg(F.collect_list("print").alias("prints"))
            .where(F.size("prints") > 1))
 
-    @F.pandas_udf("array<struct<a: long, b: long>>")
+    @text_udf("array<struct<a: long, b: long>>")
     def linked(groups: pd.Series) -> pd.Series:
         return pd.Series([[{"a": a, "b": b} for a, b in spanning_links(x, max_bits)] for x in groups])
     return met.select(F.explode(linked("prints")).alias("link")).select("link.*").distinct()

@@ -7,6 +7,9 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH = 1000  # texts handed to a Python worker at once
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -34,3 +37,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def text_udf(returns: str):
+    """Like pandas_udf(returns), but keeps the session's batches small: ten thousand texts, Spark's
+    default, fill a worker's memory."""
+    SparkSession.getActiveSession().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
+    return F.pandas_udf(returns)

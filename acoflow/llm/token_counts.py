@@ -21,12 +21,12 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acoflow.llm.storage import read_table
+from acoflow.llm.storage import read_table, text_udf
 
 MODEL_FILE = "piece_bpe_32k.model"
 LIMIT = 4096  # tokens that fit a training sequence
 SPACE = "▁"
-CACHED_WORDS = 1_000_000  # words whose count a worker remembers; beyond that it starts anew
+CACHED_WORDS = 500_000  # words whose count a worker remembers; beyond that it starts anew
 
 
 class Counter:
@@ -79,7 +79,7 @@ def counter(folder: str | None = None, name: str = MODEL_FILE) -> Counter:
 
 
 def token_count(text: Column | str, folder: str | None = None) -> Column:
-    @F.pandas_udf("long")
+    @text_udf("long")
     def counted(texts: pd.Series) -> pd.Series:
         return pd.Series([counter(folder).count(x or "") for x in texts], dtype="int64")
     return counted(text)
