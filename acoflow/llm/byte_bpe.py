@@ -28,7 +28,7 @@ from acoflow.llm.storage import read_table, text_udf
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_WORDS = 150_000  # words whose ids a worker remembers; beyond that it starts anew
+CACHED_WORDS = 300_000  # words whose ids a worker remembers; beyond that it starts anew
 
 
 class Vocabulary:
