@@ -24,19 +24,12 @@ def fixed_sum(terms: list[Column]) -> Column:
 
 
 def guarded_least(a: Column, b: Column) -> Column:
-    """min(a, b) that stays NULL when either side is NULL.
-
-    Spark's least() skips NULLs, which would turn an unknown ratio into the cap.
-    """
-    return F.when(a.isNull() | b.isNull(), F.lit(None).cast("double")).otherwise(F.least(a, b))
+    """The smaller value, or NULL if one is unknown."""
+    return F.when(a.isNotNull() & b.isNotNull(), F.least(a, b))
 
 
 def sum_skipping_nulls(terms: list[Column]) -> Column:
-    """Terms added left to right with NULL terms left out; NULL only when every term is NULL.
-
-    The fixed order keeps the double result identical across runs; adding
-    the 0 that stands in for a missing term is exact.
-    """
+    """Sum of the known terms in the given order; NULL if none is known."""
     all_null = terms[0].isNull()
     for t in terms[1:]:
         all_null = all_null & t.isNull()

@@ -15,7 +15,7 @@ from acoflow.functions.maths import fixed_sum
 from acoflow.operators.projection import quarter_number
 from acoflow.operators.settlement import SAVINGS_OUTCOMES
 from acoflow.operators.settlement_fields import (HISTORY_BENCHMARK_FIELDS, HISTORY_FIELDS, RENORMALIZATION_BLOCKS,
-                                                 RISK_FIELDS, SETTLEMENT_FIELDS, TEXT_SECTIONS)
+                                                 RISK_FIELDS, TEXT_SECTIONS, result_places)
 
 ERROR, WARN = "error", "warn"
 
@@ -252,10 +252,7 @@ def check_settlement_numeric(mapped: DataFrame) -> DataFrame:
 
 def _field_entries() -> list[tuple[str, str | None, str, str, str]]:
     """(table, section, row kind, column, cohort) of every mapped settlement cell."""
-    out = []
-    for table, section, kind, column, _field, _kind, per_cohort in SETTLEMENT_FIELDS:
-        for c in (COHORTS if per_cohort else ["total"]):
-            out.append((table, section, kind, column, c))
+    out = [place[1:] for place in result_places()]
     for letter, _name in RISK_FIELDS:
         for c in COHORTS + ["weighted_average"]:
             if c == "weighted_average" and letter not in ("D", "G"):
@@ -291,13 +288,13 @@ def check_settlement_identities(result: DataFrame, risk_table: DataFrame, histor
     j = result.join(a1, keys, "left").join(t1, keys, "left")
     pairs = []
     for c in COHORTS:
-        pairs.append(("t2c_a1i", c, F.col(f"capped_risk_ratio_{c}"), F.col(f"a1i_{c}")))
-        pairs.append(("t2a_t1l", c, F.col(f"historical_benchmark_{c}"), F.col(f"t1l_{c}")))
-        pairs.append(("t3d_t2h", c, F.col(f"assigned_beneficiary_proportion_{c}"),
-                      F.col(f"updated_benchmark_beneficiary_proportion_{c}")))
-    pairs.append(("t3f_t2i", None, F.col("benchmark_per_capita"), F.col("updated_benchmark")))
-    pairs.append(("mm_hh_kk", None, F.col("net_earned_performance_payment"),
-                  F.col("earned_performance_payment") - F.coalesce(F.col("aip_recoupment"), F.lit(0.0))))
+        pairs.append(("t2c_a1i", c, F.col(f"t2_c_{c}"), F.col(f"a1i_{c}")))
+        pairs.append(("t2a_t1l", c, F.col(f"t2_a_{c}"), F.col(f"t1l_{c}")))
+        pairs.append(("t3d_t2h", c, F.col(f"t3_d_{c}"),
+                      F.col(f"t2_h_{c}")))
+    pairs.append(("t3f_t2i", None, F.col("t3_f"), F.col("t2_i")))
+    pairs.append(("mm_hh_kk", None, F.col("t3_mm"),
+                  F.col("t3_hh") - F.coalesce(F.col("t3_kk"), F.lit(0.0))))
     arr = F.array(*[F.struct(F.lit(n).alias("identity"), F.lit(c).cast("string").alias("enrollment_type"),
                              l.cast("double").alias("left_value"), r.cast("double").alias("right_value"))
                     for n, c, l, r in pairs])
@@ -337,8 +334,8 @@ def check_settlement_carried(savings_facts: DataFrame, benchmark_facts: DataFram
     sv = s.groupBy(*keys).agg(*[F.count(F.when(c, 1)).alias(n) for n, c in checks])
     sv_long = sv.select(*keys, F.lit("projected_savings").alias("fact"), F.inline(F.array(
         *[F.struct(F.lit(n).alias("column_name"), F.col(n).cast("bigint").alias("mismatch_count")) for n, _ in checks])))
-    own = {"settlement_updated_benchmark": "updated_benchmark", "settlement_beneficiary_proportion":
-           "updated_benchmark_beneficiary_proportion", "settlement_per_capita_expenditure": "per_capita_expenditure"}
+    own = {"settlement_updated_benchmark": "t2_g", "settlement_beneficiary_proportion": "t2_h",
+           "settlement_per_capita_expenditure": "t3_c"}
     exp_b = result.select(*keys, *[F.col(f"{src}_{c}").alias(f"_e_{src}_{c}") for src in own.values() for c in COHORTS])
     b = benchmark_facts.join(exp_b, keys, "left")
     bchecks = []

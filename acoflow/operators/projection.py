@@ -40,8 +40,7 @@ def benchmark_deliveries(historical: DataFrame) -> DataFrame:
 def delivery_pairings(quarterly: DataFrame, historical: DataFrame, agreements: DataFrame) -> DataFrame:
     """Latest report of each quarter x every benchmark delivery of its year x four cohorts.
 
-    `agreements` is configuration (one row per organisation-year, size
-    checked when loaded) and is broadcast.
+    `agreements` has one row per organisation-year.
     """
     agr = (agreements.dropDuplicates(["aco_id", "performance_year"])
            .select("aco_id", "performance_year", F.lit(True).alias("_has_agreement"),
@@ -51,7 +50,7 @@ def delivery_pairings(quarterly: DataFrame, historical: DataFrame, agreements: D
                    ["aco_id", "performance_year"])
              .withColumn("enrollment_type", F.explode(F.array(*[F.lit(c) for c in COHORTS]))))
     has = F.coalesce(F.col("_has_agreement"), F.lit(False))
-    return (pairs.join(F.broadcast(agr), ["aco_id", "performance_year"], "left")
+    return (pairs.join(agr, ["aco_id", "performance_year"], "left")
             .select("aco_id", "performance_year", "period", "quarterly_submission_id", "benchmark_submission_id",
                     "enrollment_type",
                     F.coalesce(F.upper(F.trim("acpt_performance_year_label")), F.lit(DEFAULT_ACPT_LABEL)).alias("acpt_label"),
@@ -170,8 +169,7 @@ def mean_benchmark(blended: DataFrame) -> DataFrame:
 def minimum_savings_rate(quarter_inputs: DataFrame, pairing_settings: DataFrame, bands: DataFrame) -> DataFrame:
     """u per pairing: band interpolation on floor(s), or the fixed rate from 5,000 beneficiaries.
 
-    `bands` is configuration (size checked when loaded) and is broadcast into
-    a range join; a NULL bound is open. When bands overlap the lowest
+    `bands` is a published scale of a few rows; a NULL bound is open. When bands overlap the lowest
     matching band is used, so each pairing keeps exactly one row.
     """
     base = pairing_settings.join(quarter_inputs, ["aco_id", "performance_year", "period"], "left") \
@@ -180,7 +178,7 @@ def minimum_savings_rate(quarter_inputs: DataFrame, pairing_settings: DataFrame,
                      F.col("msr_at_low").cast("double").alias("_rlo"), F.col("msr_at_high").cast("double").alias("_rhi"))
     cond = ((F.col("_lo").isNull() | (F.col("_lo") <= F.col("_n"))) & (F.col("_hi").isNull() | (F.col("_n") <= F.col("_hi")))
             & F.col("_n").isNotNull())
-    joined = base.join(F.broadcast(b), cond, "left")
+    joined = base.join(b, cond, "left")
     band = (joined.groupBy(*PAIR_KEYS)
             .agg(F.min(F.struct(F.col("_lo").isNotNull().alias("_lo_known"), "_lo", "_hi", "_rlo", "_rhi")).alias("_b"),
                  F.max("s").alias("s"), F.max("_n").alias("_n"), F.max("msr_type").alias("msr_type"),
@@ -243,11 +241,11 @@ def quarter_number(period: Column) -> Column:
 def serving_projection(current: DataFrame) -> DataFrame:
     """The one current projection serving each year: highest quarter, lowest organisation, lowest period.
 
-    Partitioned by year; current savings hold one row per organisation
-    quarter, so each year's window is small.
+    The choice is an aggregate, so each task reduces its own rows to one per year.
     """
-    w = Window.partitionBy("performance_year").orderBy(
-        quarter_number(F.col("period")).desc_nulls_last(), F.col("aco_id").asc_nulls_last(),
-        F.col("period").asc_nulls_last())
-    return (current.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-            .select("performance_year", "aco_id", "period", "benchmark_submission_id", "p_pmpm"))
+    order = [(-quarter_number(F.col("period"))).alias("quarter"), F.col("aco_id"), F.col("period")]
+    known = [x for c in order for x in (c.isNull(), c)]
+    best = F.min(F.struct(*(c.alias(f"_{i}") for i, c in enumerate(known)), "benchmark_submission_id", "p_pmpm")).alias("_s")
+    return (current.groupBy("performance_year").agg(best)
+            .select("performance_year", F.col("_s._3").alias("aco_id"), F.col("_s._5").alias("period"),
+                    "_s.benchmark_submission_id", "_s.p_pmpm"))

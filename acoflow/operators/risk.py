@@ -92,8 +92,7 @@ def quarter_risk(ratios: DataFrame, cap: float = DEFAULT_CAP) -> DataFrame:
     agg_ratio = F.when(F.col("_bad_r").isNull(), div(_total("wr"), _total("w")))
     g = g.select(*Q_SUB_KEYS, complete.alias("is_complete"), agg_ratio.alias("aggregate_ratio"),
                  _total("w").alias("weight_total"),
-                 F.when(F.col("_bad_r").isNull() & F.col("_bad_g").isNull(),
-                        div(_total("wg"), _total("w"))).alias("national_growth"),
+                 F.when(F.col("_bad_g").isNull(), div(_total("wg"), _total("w"))).alias("national_growth"),
                  F.when(complete, _total("omr")).alias("uncapped_benchmark"),
                  F.when(complete, _total("omc")).alias("_clipped_benchmark"))
     ar = F.col("aggregate_ratio")
@@ -268,11 +267,11 @@ def settled_member_lookup(settled_months: DataFrame, settled_ratios: DataFrame,
     cap = settled_cap.select(*k, F.col("final_risk_ratio").alias("settled_final_risk_ratio"))
     cohort_g = None
     for c in COHORTS:
-        v = F.col(f"updated_benchmark_{c}")
+        v = F.col(f"t2_g_{c}")
         cohort_g = (F.when(F.col("settled_enrollment_type") == c, v) if cohort_g is None
                     else cohort_g.when(F.col("settled_enrollment_type") == c, v))
     res = result.select(F.col("aco_id").alias("settled_aco_id"), F.col("performance_year").alias("_py"),
-                        "updated_benchmark", *[f"updated_benchmark_{c}" for c in COHORTS])
+                        "t2_i", *[f"t2_g_{c}" for c in COHORTS])
     settled = (best.join(ratios.withColumnRenamed("aco_id", "settled_aco_id").withColumnRenamed("performance_year", "_py")
                          .withColumnRenamed("enrollment_type", "settled_enrollment_type"),
                          ["settled_aco_id", "_py", "settled_enrollment_type"], "left")
@@ -282,7 +281,7 @@ def settled_member_lookup(settled_months: DataFrame, settled_ratios: DataFrame,
                .join(res, ["settled_aco_id", "_py"], "left")
                .select("person_id", "year_month", "settled_aco_id", "settled_enrollment_type", "settled_risk_score",
                        "settled_risk_ratio", "settled_final_risk_ratio",
-                       (F.col("updated_benchmark") / 12).alias("settled_benchmark_pmpm"),
+                       (F.col("t2_i") / 12).alias("settled_benchmark_pmpm"),
                        (cohort_g / 12).alias("settled_cohort_benchmark_pmpm")))
     return settled
 

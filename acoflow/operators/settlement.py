@@ -16,7 +16,7 @@ from acoflow.functions.maths import div, sum_skipping_nulls
 from acoflow.functions.parsing import four_digit_year, settlement_decimal, to_double
 from acoflow.operators.members import SOURCE_DIRECT
 from acoflow.operators.settlement_fields import (HISTORY_BENCHMARK_FIELDS, HISTORY_FIELDS, RENORMALIZATION_BLOCKS,
-                                                 RISK_FIELDS, SETTLEMENT_FIELDS)
+                                                 RISK_FIELDS, TEXT_SECTIONS, result_places)
 
 EN_DASH = "–"
 RISK_ROWS = COHORTS + ["weighted_average"]
@@ -74,57 +74,30 @@ MAPPED_COLUMNS = ["table_code", "aco_id", "performance_year", "file_path", "row_
                   "is_preferred_submission"]
 
 
-def settlement_columns() -> list[tuple[str, str, str, str, str, str, str]]:
-    """(output column, table, section, row kind, column key, cohort, kind) of every settlement-result field.
-
-    A per-cohort field reads the four cohort rows; the others read the
-    'total' row (CODE and TOTAL rows carry cohort 'total').
-    """
-    out = []
-    for table, section, kind, column, field, vkind, per_cohort in SETTLEMENT_FIELDS:
-        if per_cohort:
-            out += [(f"{field}_{c}", table, section, kind, column, c, vkind) for c in COHORTS]
-        else:
-            out.append((field, table, section, kind, column, "total", vkind))
-    return out
-
-
-def field_map(spark) -> DataFrame:
-    """The settlement field map as a small table (fixed size: one row per output column)."""
-    return spark.createDataFrame(
-        [(t, sec, k, col, c, name, vk) for name, t, sec, k, col, c, vk in settlement_columns()],
-        "table_code string, section_key string, row_kind string, column_key string, enrollment_type string,"
-        " field string, kind string")
-
-
 def settlement_result(mapped: DataFrame) -> DataFrame:
     """The preferred delivery's Table 2 and Table 3 figures, one row per organisation-year.
 
-    Cells are named by a broadcast join with the field map (its size is
-    fixed); each workbook's values are gathered into one map (bounded by the
-    cells of a workbook) and read out by the field list, so the schema is
-    fixed. Placeholders give NULL.
+    Cells are named by a broadcast join with the list of places (its size is
+    fixed), gathered into one map per workbook and read out in a fixed order.
+    Some cells of a workbook lack the date, so a workbook is known by its path
+    alone. Placeholders give NULL.
     """
-    names = [c[0] for c in settlement_columns()]
-    text_fields = {c[0] for c in settlement_columns() if c[6] == "text"}
+    places = result_places()
+    texts = {name for name, table, section, *_ in places if table == "3" and section in TEXT_SECTIONS}
     counts = mapped.groupBy(*YEAR_KEYS).agg(F.countDistinct("file_path").alias("settlement_delivery_count"))
-    keys = ["table_code", "section_key", "row_kind", "column_key", "enrollment_type"]
-    fm = field_map(mapped.sparkSession)
-    cells = mapped.filter(F.col("is_preferred_submission") & ~F.col("is_placeholder"))
-    named = cells.join(F.broadcast(fm), [cells[k].eqNullSafe(fm[k]) for k in keys]).select(
-        cells["aco_id"], cells["performance_year"], cells["submission_id"], cells["is_embargoed"], cells["file_date"],
-        cells["file_path"], fm["field"], cells["value_numeric"], cells["value_text"])
-    fkeys = YEAR_KEYS + ["submission_id", "is_embargoed", "file_date", "file_path"]
-    # One (field -> value) map per workbook: bounded by the cells of one workbook.
-    values = (named.groupBy(*fkeys, "field").agg(F.max("value_numeric").alias("n"), F.max("value_text").alias("t"))
-              .groupBy(*fkeys).agg(F.map_from_entries(F.collect_list(F.struct("field", "n"))).alias("_n"),
-                                   F.map_from_entries(F.collect_list(F.struct("field", "t"))).alias("_t")))
-    files = mapped.filter(F.col("is_preferred_submission")).select(*fkeys).distinct()
-    out = files.join(values, [files[k].eqNullSafe(values[k]) for k in fkeys], "left").join(counts, YEAR_KEYS)
-    return out.select(
-        files["aco_id"], four_digit_year(files["performance_year"]).alias("performance_year"), files["submission_id"],
-        files["is_embargoed"], files["file_date"], files["file_path"], "settlement_delivery_count",
-        *[(F.col("_t")[n] if n in text_fields else F.col("_n")[n]).alias(n) for n in names])
+    at = ["table_code", "section_key", "row_kind", "column_key", "enrollment_type"]
+    named = F.broadcast(mapped.sparkSession.createDataFrame(places, ["field", *at]))
+    preferred = mapped.filter("is_preferred_submission")
+    books = preferred.groupBy(*YEAR_KEYS, "file_path").agg(
+        *(F.max(c).alias(c) for c in ("submission_id", "is_embargoed", "file_date")))
+    values = (preferred.filter(~F.col("is_placeholder")).join(named, at).groupBy(*YEAR_KEYS, "field")
+              .agg(F.max("value_numeric").alias("n"), F.max("value_text").alias("t")).groupBy(*YEAR_KEYS)
+              .agg(F.map_from_entries(F.collect_list(F.struct("field", "n"))).alias("_n"),
+                   F.map_from_entries(F.collect_list(F.struct("field", "t"))).alias("_t")))
+    return books.join(values, YEAR_KEYS, "left").join(counts, YEAR_KEYS).select(
+        "aco_id", four_digit_year("performance_year").alias("performance_year"), "submission_id", "is_embargoed",
+        "file_date", "file_path", "settlement_delivery_count",
+        *[F.col("_t" if name in texts else "_n")[name].alias(name) for name, *_ in places])
 
 
 def _per_cohort_grid(mapped: DataFrame, table: str, rows: list[str], aggs: list[Column]) -> DataFrame:
@@ -272,17 +245,17 @@ def settlement_risk_cap(ratios: DataFrame, cap: float = DEFAULT_CAP) -> DataFram
 
 # Settlement outcomes copied beside each projected-savings row: (output column, result column).
 SAVINGS_OUTCOMES = [
-    ("settlement_updated_benchmark", "updated_benchmark"),
-    ("settlement_per_capita_expenditure", "per_capita_expenditure"),
-    ("settlement_total_savings", "total_savings"),
-    ("settlement_total_losses", "total_losses"),
-    ("settlement_minimum_savings_rate", "minimum_savings_rate"),
-    ("settlement_savings_or_losses_realized", "savings_or_losses_realized"),
-    ("settlement_final_sharing_rate", "final_sharing_rate"),
-    ("settlement_shared_savings", "shared_savings"),
-    ("settlement_earned_performance_payment", "earned_performance_payment"),
-    ("settlement_net_earned_performance_payment", "net_earned_performance_payment"),
-    ("settlement_payment_due_to_cms", "payment_due_to_cms"),
+    ("settlement_updated_benchmark", "t2_i"),
+    ("settlement_per_capita_expenditure", "t3_e"),
+    ("settlement_total_savings", "t3_j"),
+    ("settlement_total_losses", "t3_k"),
+    ("settlement_minimum_savings_rate", "t3_l"),
+    ("settlement_savings_or_losses_realized", "t3_p"),
+    ("settlement_final_sharing_rate", "t3_cc"),
+    ("settlement_shared_savings", "t3_ee"),
+    ("settlement_earned_performance_payment", "t3_hh"),
+    ("settlement_net_earned_performance_payment", "t3_mm"),
+    ("settlement_payment_due_to_cms", "t3_uu"),
 ]
 
 
@@ -310,14 +283,13 @@ def _own_cohort(prefix: str) -> Column:
 
 def benchmark_vs_settlement(blended: DataFrame, result: DataFrame) -> DataFrame:
     """Every projected cohort benchmark row with the row's own settled cohort figures."""
-    cols = [f"{p}_{c}" for p in ("updated_benchmark", "updated_benchmark_beneficiary_proportion",
-                                 "per_capita_expenditure") for c in COHORTS]
+    cols = [f"{p}_{c}" for p in ("t2_g", "t2_h", "t3_c") for c in COHORTS]
     s = result.select(*YEAR_KEYS, F.lit(True).alias("_settled"),
                       F.col("submission_id").alias("settlement_submission_id"), *cols)
     j = blended.join(s, YEAR_KEYS, "left")
     return j.select(
         "aco_id", "performance_year", "period", "benchmark_submission_id", "enrollment_type", "m",
         F.coalesce(F.col("_settled"), F.lit(False)).alias("is_settled"), "settlement_submission_id",
-        _own_cohort("updated_benchmark").alias("settlement_updated_benchmark"),
-        _own_cohort("updated_benchmark_beneficiary_proportion").alias("settlement_beneficiary_proportion"),
-        _own_cohort("per_capita_expenditure").alias("settlement_per_capita_expenditure"))
+        _own_cohort("t2_g").alias("settlement_updated_benchmark"),
+        _own_cohort("t2_h").alias("settlement_beneficiary_proportion"),
+        _own_cohort("t3_c").alias("settlement_per_capita_expenditure"))

@@ -1,75 +1,37 @@
-"""Where each final-settlement figure sits in the settlement workbook.
+"""Places of the settlement workbook's figures.
 
-Each entry: (table code, section key, row kind, column key, field name,
-kind, per cohort). A per-cohort entry reads the four cohort rows and becomes
-four columns `<field>_<cohort>` on the organisation-year result; a text field
-keeps the cell text as written. These are the workbook's own footnoted
-fields: Table 2 sections A-I and Table 3 sections A-UU.
+Tables 2 and 3 label each section with a letter (A to Z, then AA, BB, ...). A
+figure's column is named after its place: `t3_cc` is Table 3 section CC, and
+`t2_g_esrd` the ESRD row of Table 2 section G.
 """
 
 from __future__ import annotations
 
-# Table 2 (updated benchmark) and Table 3 (shared savings and losses) fields.
-SETTLEMENT_FIELDS = [
-    ("2", "A", "DETAIL", "BENCHMARK_PERIOD", "historical_benchmark", "numeric", True),
-    ("2", "A", "TOTAL", "BENCHMARK_PERIOD", "historical_benchmark", "numeric", False),
-    ("2", "B", "DETAIL", "BENCHMARK_PERIOD", "by3_cms_hcc_risk_score", "numeric", True),
-    ("2", "B", "DETAIL", "PY", "py_cms_hcc_risk_score", "numeric", True),
-    ("2", "C", "DETAIL", "PY", "capped_risk_ratio", "numeric", True),
-    ("2", "D", "DETAIL", "PY", "risk_adjusted_historical_benchmark", "numeric", True),
-    ("2", "E", "DETAIL", "PY", "national_regional_update_factor", "numeric", True),
-    ("2", "F", "DETAIL", "PY", "three_way_update_factor", "numeric", True),
-    ("2", "G", "DETAIL", "PY", "updated_benchmark", "numeric", True),
-    ("2", "H", "DETAIL", "PY", "updated_benchmark_beneficiary_proportion", "numeric", True),
-    ("2", "I", "CODE", "PY", "updated_benchmark", "numeric", False),
-    ("3", "A", "CODE", "PY", "assigned_beneficiaries", "numeric", False),
-    ("3", "B", "CODE", "PY", "person_years", "numeric", False),
-    ("3", "C", "DETAIL", "PY", "per_capita_expenditure", "numeric", True),
-    ("3", "D", "DETAIL", "PY", "assigned_beneficiary_proportion", "numeric", True),
-    ("3", "E", "CODE", "PY", "per_capita_expenditure", "numeric", False),
-    ("3", "F", "CODE", "PY", "benchmark_per_capita", "numeric", False),
-    ("3", "G", "CODE", "PY", "total_expenditures", "numeric", False),
-    ("3", "H", "CODE", "PY", "total_benchmark_expenditures", "numeric", False),
-    ("3", "I", "CODE", "PY", "benchmark_minus_expenditures", "numeric", False),
-    ("3", "J", "CODE", "PY", "total_savings", "numeric", False),
-    ("3", "K", "CODE", "PY", "total_losses", "numeric", False),
-    ("3", "L", "CODE", "PY", "minimum_savings_rate", "numeric", False),
-    ("3", "M", "CODE", "PY", "minimum_loss_rate", "numeric", False),
-    ("3", "N", "CODE", "PY", "minimum_savings_amount", "numeric", False),
-    ("3", "O", "CODE", "PY", "minimum_loss_amount", "numeric", False),
-    ("3", "P", "CODE", "PY", "savings_or_losses_realized", "text", False),
-    ("3", "Q", "CODE", "PY", "two_way_blend_benchmark_per_capita", "numeric", False),
-    ("3", "R", "CODE", "PY", "two_way_blend_total_benchmark", "numeric", False),
-    ("3", "S", "CODE", "PY", "two_way_blend_benchmark_minus_expenditures", "numeric", False),
-    ("3", "T", "CODE", "PY", "guardrail_applies", "text", False),
-    ("3", "U", "CODE", "PY", "total_losses_with_guardrail", "numeric", False),
-    ("3", "V", "CODE", "PY", "minimum_loss_amount_with_guardrail", "numeric", False),
-    ("3", "W", "CODE", "PY", "losses_realized_with_guardrail", "text", False),
-    ("3", "X", "CODE", "PY", "maximum_sharing_rate", "numeric", False),
-    ("3", "Y", "CODE", "PY", "quality_score", "numeric", False),
-    ("3", "Z", "CODE", "PY", "met_quality_standard", "text", False),
-    ("3", "AA", "CODE", "PY", "met_alternative_quality_standard", "text", False),
-    ("3", "BB", "CODE", "PY", "met_low_revenue_sharing_criteria", "text", False),
-    ("3", "CC", "CODE", "PY", "final_sharing_rate", "numeric", False),
-    ("3", "DD", "CODE", "PY", "shared_loss_rate", "numeric", False),
-    ("3", "EE", "CODE", "PY", "shared_savings", "numeric", False),
-    ("3", "FF", "CODE", "PY", "shared_savings_cap", "numeric", False),
-    ("3", "GG", "CODE", "PY", "sequestration_adjustment", "numeric", False),
-    ("3", "HH", "CODE", "PY", "earned_performance_payment", "numeric", False),
-    ("3", "II", "CODE", "PY", "applicable_payment", "text", False),
-    ("3", "JJ", "CODE", "PY", "maximum_aip_recoupment", "numeric", False),
-    ("3", "KK", "CODE", "PY", "aip_recoupment", "numeric", False),
-    ("3", "LL", "CODE", "PY", "aip_still_owed", "numeric", False),
-    ("3", "MM", "CODE", "PY", "net_earned_performance_payment", "numeric", False),
-    ("3", "NN", "CODE", "PY", "shared_losses", "numeric", False),
-    ("3", "OO", "CODE", "PY", "participant_ffs_revenue", "numeric", False),
-    ("3", "PP", "CODE", "PY", "shared_losses_cap", "numeric", False),
-    ("3", "QQ", "CODE", "PY", "shared_losses_after_cap", "numeric", False),
-    ("3", "RR", "CODE", "PY", "euc_beneficiary_share", "numeric", False),
-    ("3", "SS", "CODE", "PY", "euc_year_share", "numeric", False),
-    ("3", "TT", "CODE", "PY", "euc_adjustment", "numeric", False),
-    ("3", "UU", "CODE", "PY", "payment_due_to_cms", "numeric", False),
-]
+from string import ascii_uppercase
+
+from acoflow.functions.cohorts import COHORTS
+
+# Table 3 sections whose values are text flags or results, not numbers.
+TEXT_SECTIONS = ["P", "T", "W", "Z", "AA", "BB", "II"]
+
+
+def result_places() -> list[tuple[str, str, str, str, str, str]]:
+    """(column name, table, section, row kind, column key, cohort) of every figure in Tables 2 and 3."""
+    def by_cohort(table, section, key, name):
+        return [(f"{name}_{c}", table, section, "DETAIL", key, c) for c in COHORTS]
+
+    # Table 2: one row per cohort in A to H; A and B have base-period figures, A also a total; I is one figure.
+    places = by_cohort("2", "A", "BENCHMARK_PERIOD", "t2_a") + by_cohort("2", "B", "BENCHMARK_PERIOD", "t2_b_base")
+    places.append(("t2_a", "2", "A", "TOTAL", "BENCHMARK_PERIOD", "total"))
+    for section in "BCDEFGH":
+        places += by_cohort("2", section, "PY", f"t2_{section.lower()}")
+    places.append(("t2_i", "2", "I", "CODE", "PY", "total"))
+    # Table 3: sections A to UU, of which C and D have a row per cohort.
+    for section in [*ascii_uppercase, *(2 * x for x in ascii_uppercase[:21])]:
+        name = f"t3_{section.lower()}"
+        places += by_cohort("3", section, "PY", name) if section in "CD" else [(name, "3", section, "CODE", "PY", "total")]
+    return places
+
 
 # Table A1 (risk ratios): one column per letter, per cohort and the weighted-average row.
 RISK_FIELDS = [
@@ -104,6 +66,3 @@ HISTORY_BENCHMARK_FIELDS = [
 
 # Table A2 (renormalisation) blocks.
 RENORMALIZATION_BLOCKS = [("CMS_HCC", "cms_hcc"), ("DEMOGRAPHIC", "demographic")]
-
-# Table 3 sections whose values are text flags or results, not numbers.
-TEXT_SECTIONS = ["P", "T", "W", "Z", "AA", "BB", "II"]

@@ -133,7 +133,6 @@ def full_refresh_build(spark: SparkSession, location: str, fail_on_error: bool =
     check with violations raises DataCheckError after the report is published.
     """
     fr = Frames(spark, location)
-    cfg.check_config_usable(cfg.config_row_counts(fr.agreements, fr.bands))
     pub = Publisher(fr)
     pub.table("stg_beneficiary_exclusions", stg.stage_exclusions(fr.raw("bene_exclusions")))
     pub.table("stg_excluded_beneficiary_mbi_xref", stg.stage_id_crosswalk(fr.raw("exclusion_xref")))

@@ -46,9 +46,7 @@ def ingest_raw_sources(spark: SparkSession, location: str) -> DataFrame:
 
 
 def load_config_tables(spark: SparkSession, location: str) -> DataFrame:
-    counts = cfg.config_row_counts(cfg.typed_agreements(spark, location), cfg.typed_bands(spark, location))
-    cfg.check_config_usable(counts)
-    return counts
+    return cfg.config_row_counts(cfg.typed_agreements(spark, location), cfg.typed_bands(spark, location))
 
 
 def stage_report_cells(spark: SparkSession, location: str) -> DataFrame:
@@ -75,44 +73,16 @@ def stage_settlement_cells(spark: SparkSession, location: str) -> DataFrame:
     return stg.stage_settlement_cells(src.read_raw(spark, location, "settlement_cells"))
 
 
-# Pass-through feeds; the flat feeds present at a location are staged unchanged.
-FEEDS = ["participants_list", "provider_and_supplier_list", "baip_beneficiary_advanced_investment_payment",
-         "beur_beneficiary_expenditure_utilization_report", "ncbp_non_claims_based_payments", "shadow_bundles_dm",
-         "shadow_bundles_epi", "shadow_bundles_hh", "shadow_bundles_hs", "shadow_bundles_ip", "shadow_bundles_opl",
-         "shadow_bundles_pb", "shadow_bundles_sn"]
-QUALITY_FEEDS = ["mcqm_beneficiaries", "mcqm_bcs", "mcqm_dep", "mcqm_dm", "mcqm_htn"]
-
-
-def _staged_feeds(spark: SparkSession, location: str, names: list[str], stage) -> DataFrame:
-    """Stages each feed found at the location and reports its name, column count and rows.
-
-    The raw tables of this library stand in when no dedicated feed is present,
-    so the job always exercises the staging path over real inputs.
-    """
-    parts = []
-    for name in names:
-        df = src._read_any(spark, location, name)
-        if df is not None:
-            staged = stage(df)
-            parts.append(staged.agg(F.count(F.lit(1)).alias("row_count"))
-                         .select(F.lit(name).alias("feed"), F.lit(len(staged.columns)).alias("column_count"), "row_count"))
-    if not parts:
-        for name in ("bene_exclusions", "exclusion_xref"):
-            staged = stage(src.read_raw(spark, location, name))
-            parts.append(staged.agg(F.count(F.lit(1)).alias("row_count"))
-                         .select(F.lit(name).alias("feed"), F.lit(len(staged.columns)).alias("column_count"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def stage_feeds(spark: SparkSession, location: str) -> DataFrame:
-    return _staged_feeds(spark, location, FEEDS, stg.stage_feed)
+    """The participant, provider, payment, bundle and utilization feeds, told apart by `feed`."""
+    reports = spark.read.parquet(f"{location}/utilization_reports.parquet").withColumn("feed", F.lit("utilization"))
+    feeds = [spark.read.parquet(f"{location}/{name}.parquet") for name in ("aco_feeds", "shadow_bundles")]
+    return stg.stage_feed(feeds[0].unionByName(feeds[1], True).unionByName(reports, True))
 
 
 def stage_quality_measures(spark: SparkSession, location: str) -> DataFrame:
-    return _staged_feeds(spark, location, QUALITY_FEEDS, stg.stage_quality_measure)
+    """The quality-measure sheets with a typed file date."""
+    return stg.stage_quality_measure(spark.read.parquet(f"{location}/quality_lists.parquet"))
 
 
 # Report workbooks

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from acoflow.sources.raw import read_raw
 
-# Bands are broadcast into range joins; this many rows is the most accepted.
-MAX_BAND_ROWS = 1000
-# Agreements are broadcast; one row per organisation and year.
-MAX_AGREEMENT_ROWS = 1_000_000
-
 
 def typed_agreements(spark: SparkSession, location: str) -> DataFrame:
     return read_raw(spark, location, "aco_agreements").select(
@@ -30,15 +25,3 @@ def config_row_counts(agreements: DataFrame, bands: DataFrame) -> DataFrame:
     return (agreements.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("aco_agreements").alias("config_table"), "row_count")
             .unionByName(bands.agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit("msr_bands").alias("config_table"), "row_count")))
-
-
-def check_config_usable(counts: DataFrame) -> None:
-    """Raises when a configuration table is too large to broadcast.
-
-    Collects the two-row count table only (bounded by construction).
-    """
-    limits = {"aco_agreements": MAX_AGREEMENT_ROWS, "msr_bands": MAX_BAND_ROWS}
-    for row in counts.collect():
-        if row["row_count"] > limits[row["config_table"]]:
-            raise ValueError(f"{row['config_table']} has {row['row_count']} rows; "
-                             f"at most {limits[row['config_table']]} can be broadcast")
