@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acoflow.operators import bundles
 from acoflow.operators import checks as chk
 from acoflow.operators import members as mem
 from acoflow.operators import projection as proj
@@ -539,3 +540,7 @@ def validate_build(spark, location):
     """Every data check with its violation count, severity and status (one Spark job over shared layers)."""
     fr = _fr(spark, location).materialize(*SHARED_LAYERS)
     return chk.check_report(all_checks(fr))
+
+
+def bundle_episode_costs(spark: SparkSession, location: str) -> DataFrame:
+    return bundles.bundle_episode_costs(spark.read.parquet(f"{location}/shadow_bundles.parquet"))
