@@ -28,7 +28,7 @@ from acoflow.llm.storage import read_table, text_udf
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_WORDS = 300_000  # words whose ids a worker remembers; beyond that it starts anew
+CACHED_WORDS = 200_000  # after so many new words, a worker forgets those not met since the last time
 
 
 class Vocabulary:
@@ -42,6 +42,7 @@ class Vocabulary:
         self.merges = {(get(t[:i]), get(t[i:])): rank for t, rank in self.ranks.items() for i in range(1, len(t))
                        if t[:i] in self.ranks and t[i:] in self.ranks}
         self.seen: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def replay(self, words: list[bytes]) -> list[list[int]]:
         """The ids of each word, found by merging across all words in order of rank."""
@@ -94,8 +95,10 @@ class Vocabulary:
         """The ids of each text as little-endian 32-bit numbers."""
         split = [self.split(text) for text in texts]
         if len(self.seen) > CACHED_WORDS:
-            self.seen.clear()
-        new = list({word for words in split for word in words if word not in self.seen})
+            self.earlier, self.seen = self.seen, {}
+        unseen = {word for words in split for word in words if word not in self.seen}
+        self.seen |= {word: self.earlier[word] for word in unseen if word in self.earlier}
+        new = [word for word in unseen if word not in self.seen]
         coded = [word.encode() for word in new]
         whole = [self.ranks.get(word) for word in coded]
         rest = iter(self.replay([word for word, rank in zip(coded, whole) if rank is None]))
