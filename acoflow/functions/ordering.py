@@ -1,10 +1,8 @@
-"""Delivery ordering and top-one selection.
+"""Which delivery of a file counts.
 
 Files that are delivered again are ranked, never dropped: the newest file
 date first (undated files last), then the highest submission id, then the
-highest path. Top-one choices over large inputs are written as aggregates
-of an ordering struct rather than windows, so Spark combines them
-map-side and a hot key never lands whole in one task.
+highest path.
 """
 
 from __future__ import annotations
@@ -56,15 +54,13 @@ def attach_file_rank(cells: DataFrame, window_keys: Sequence[str]) -> DataFrame:
             .drop("_file_date", "_file_submission"))
 
 
-def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column], payload: Sequence[str],
-            name: str = "_best") -> DataFrame:
-    """One row per key: the row with the greatest `order` struct.
+def newest_files(rows: DataFrame, keys: Sequence[str] = (), path: str = "file_path") -> DataFrame:
+    """The file that counts among those delivered for the same keys: one row of keys and path.
 
-    `order` terms are compared left to right with NULL smallest, so
-    "descending, NULLs last" is the plain column and "true first" is the
-    boolean itself. Payload columns break remaining ties deterministically.
-    Returns the keys plus the payload columns of the winner.
+    The latest file date wins (undated files last), then the greatest path. A
+    file's date is the latest on any of its rows. Rows are reduced to files first.
     """
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(p).alias(p) for p in payload]
-    best = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias(name))
-    return best.select(*keys, *[F.col(f"{name}.{p}").alias(p) for p in payload])
+    files = (rows.groupBy(*keys, path).agg(F.max("file_date").alias("_dated"))
+             .withColumn("_dated", F.max("_dated").over(Window.partitionBy(path))))
+    newest = files.groupBy(*keys).agg(F.max(F.struct("_dated", path)).alias("_newest"))
+    return newest.select(*keys, F.col("_newest")[path].alias(path))

@@ -236,11 +236,15 @@ MEMBER_RISK_COLUMNS = ["person_id", "data_source", "year_month", "is_assigned",
                        "enrollment_type_source", "risk_score", "risk_score_source", "mbi_crosswalk_source", "file_name"]
 
 
-def cohort_risk_means(member_risk: DataFrame) -> DataFrame:
-    """Count and mean score of assigned, scored, typed months per year and cohort."""
+def scored_months(member_risk: DataFrame) -> DataFrame:
+    """Assigned member months with a cohort and a score, and their year."""
     return (member_risk.filter(F.col("is_assigned") & F.col("enrollment_type").isin(*COHORTS)
                                & F.col("risk_score").isNotNull())
-            .withColumn("year", F.substring("year_month", 1, 4).try_cast("int"))
-            .groupBy("year", "enrollment_type")
+            .withColumn("year", F.substring("year_month", 1, 4).try_cast("int")))
+
+
+def cohort_risk_means(member_risk: DataFrame) -> DataFrame:
+    """Count and mean score of assigned, scored, typed months per year and cohort."""
+    return (scored_months(member_risk).groupBy("year", "enrollment_type")
             .agg(F.count(F.lit(1)).alias("member_months"), F.avg("risk_score").alias("mean_risk_score"),
                  F.min("year_month").alias("min_year_month"), F.max("year_month").alias("max_year_month")))

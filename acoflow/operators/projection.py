@@ -59,11 +59,6 @@ def delivery_pairings(quarterly: DataFrame, historical: DataFrame, agreements: D
                     (~has).alias("is_agreement_defaulted")))
 
 
-def _twelve_month_first(value: Column, label: Column) -> Column:
-    """Aggregate picking a '12-Month' column over the plain one, even when NULL."""
-    return F.max(F.struct(F.coalesce(label.contains("12-Month"), F.lit(False)), value))
-
-
 def _quarter_pivot(quarterly: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Latest quarterly file pivoted to cohort inputs (b, n) and quarter inputs (n_total, q, s)."""
     latest = quarterly.filter(F.col("is_latest_submission"))

@@ -36,12 +36,15 @@ class Frames:
         lost executor re-reads rather than recomputes the whole chain. For
         jobs that reuse layers many times, such as the member-level facts and
         the check report. Without a checkpoint folder the layers stay lazy.
+        The files go when the session's process ends.
         """
         folder = self.spark.sparkContext.getCheckpointDir()
         if not folder:
             return self
         if self._materialized_root is None:
             self._materialized_root = f"{folder.rstrip('/')}/acoflow-layers/{new_run_id()}"
+            root = self.spark._jvm.org.apache.hadoop.fs.Path(self._materialized_root)
+            root.getFileSystem(self.spark._jsc.hadoopConfiguration()).deleteOnExit(root)
         for attr in attrs:
             path = f"{self._materialized_root}/{attr}"
             getattr(self, attr).write.mode("errorifexists").parquet(path)
@@ -168,7 +171,11 @@ class Frames:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return members.resolve_identifiers(self.decoded, self.persons, self.claims_xref, self.exclusion_xref)
+        return self.resolve(self.decoded)
+
+    def resolve(self, ids: DataFrame) -> DataFrame:
+        """The people behind the ids in column bene_mbi_id."""
+        return members.resolve_identifiers(ids, self.persons, self.claims_xref, self.exclusion_xref)
 
     @cached_property
     def pins(self) -> DataFrame:
@@ -233,8 +240,7 @@ class Frames:
 
     @cached_property
     def settled_resolved(self) -> DataFrame:
-        return members.resolve_identifiers(self.population_months, self.persons, self.claims_xref,
-                                           self.exclusion_xref)
+        return self.resolve(self.population_months)
 
     @cached_property
     def settled_months(self) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acoflow.operators import bundles
+from acoflow.operators import audit, bundles, care_costs, provenance, redeliveries, rosters
 from acoflow.operators import checks as chk
 from acoflow.operators import members as mem
 from acoflow.operators import projection as proj
@@ -21,6 +21,7 @@ from acoflow.operators import staging as stg
 from acoflow.plans.frames import Frames
 from acoflow.sources import config as cfg
 from acoflow.sources import raw as src
+from acoflow.sources.publish import new_run_id, publish, publish_root
 
 
 def _fr(spark: SparkSession, location: str) -> Frames:
@@ -542,5 +543,60 @@ def validate_build(spark, location):
     return chk.check_report(all_checks(fr))
 
 
-def bundle_episode_costs(spark: SparkSession, location: str) -> DataFrame:
-    return bundles.bundle_episode_costs(spark.read.parquet(f"{location}/shadow_bundles.parquet"))
+# Analyst reports and feeds
+def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
+
+
+def bundle_episode_costs(spark, location):
+    return bundles.bundle_episode_costs(_table(spark, location, "shadow_bundles"))
+
+
+def total_cost_of_care(spark, location):
+    fr = _fr(spark, location)
+    payments = care_costs.final_payments(_table(spark, location, "aco_feeds"))
+    return care_costs.total_cost_of_care(fr.raw("member_spend"), payments, fr.resolve(payments))
+
+
+def exclusion_impact(spark, location):
+    fr = _fr(spark, location)
+    reasons = care_costs.exclusion_reasons(fr.raw("bene_exclusions"))
+    return care_costs.exclusion_impact(reasons, fr.resolve(reasons), fr.assigned, fr.raw("member_spend"))
+
+
+def utilization_reconciliation(spark, location):
+    return care_costs.utilization_reconciliation(_table(spark, location, "utilization_reports"),
+                                                 _fr(spark, location).quarterly)
+
+
+def membership_changes(spark, location):
+    fr = _fr(spark, location)
+    return rosters.membership_changes(fr.raw("assignments"), fr.resolved)
+
+
+def quality_panels(spark, location):
+    return rosters.quality_panels(_table(spark, location, "quality_lists"), _table(spark, location, "aco_feeds"))
+
+
+def redelivery_changes(spark, location):
+    return redeliveries.redelivery_changes(_fr(spark, location).cells)
+
+
+def risk_projection_accuracy(spark, location):
+    fr = _fr(spark, location).materialize("member_risk")
+    return provenance.risk_projection_accuracy(fr.aggregate_ratio, fr.risk_table, provenance.score_basis(fr.member_risk))
+
+
+def member_month_provenance(spark, location):
+    fr = _fr(spark, location).materialize("member_risk")
+    sources = provenance.serving_sources(fr.serving, fr.pairings, fr.quarters)
+    return provenance.member_month_provenance(fr.raw("member_spend"), fr.member_risk, sources)
+
+
+def audit_raw_inputs(spark, location):
+    """Counts what breaks the column rules; the offending rows are published as `set_aside_<table>`."""
+    root, run_id = publish_root(spark), new_run_id()
+
+    def set_aside(table: str, rows: DataFrame) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(publish(rows, root, f"set_aside_{table}", run_id))
+    return audit.audit_raw_inputs(_fr(spark, location).raw, set_aside)

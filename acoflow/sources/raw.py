@@ -119,11 +119,6 @@ def read_raw(spark: SparkSession, location: str, name: str, required: bool | Non
     return apply_schema(df, schema, name)
 
 
-def load_sources(spark: SparkSession, location: str, names=None) -> dict[str, DataFrame]:
-    """All (or the named) raw tables, typed."""
-    return {n: read_raw(spark, location, n) for n in (names or RAW_SCHEMAS)}
-
-
 def ingest_raw_sources(spark: SparkSession, location: str) -> DataFrame:
     """One row per raw table: whether it is present and how many rows were read.
 
