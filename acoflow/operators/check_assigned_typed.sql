@@ -1,126 +1,3 @@
 -- Assigned member-months that ended up with no cohort.
-with member_month_risk as (
-    with spine as (
-        select distinct person_id, data_source, year_month from member_months
-    ),
-    persons as (select distinct person_id from member_months),
-    decoded as (
-        select current_bene_mbi_id as bene_mbi_id, bene_member_month as year_month, file_name, file_date, new_enrollee,
-               case enroll_flag when 1 then 'esrd' when 2 then 'disabled' when 3 then 'aged_dual' when 4 then 'aged_non_dual' end as flag_type,
-               case when esrd_score is not null then 'esrd' when dis_score is not null then 'disabled'
-                    when agdu_score is not null then 'aged_dual' when agnd_score is not null then 'aged_non_dual' end as score_column_type,
-               coalesce(esrd_score, dis_score, agdu_score, agnd_score) as type_score,
-               case substring(bene_member_month, 5, 2)
-                   when '01' then bene_rsk_r_scre_01 when '02' then bene_rsk_r_scre_02 when '03' then bene_rsk_r_scre_03
-                   when '04' then bene_rsk_r_scre_04 when '05' then bene_rsk_r_scre_05 when '06' then bene_rsk_r_scre_06
-                   when '07' then bene_rsk_r_scre_07 when '08' then bene_rsk_r_scre_08 when '09' then bene_rsk_r_scre_09
-                   when '10' then bene_rsk_r_scre_10 when '11' then bene_rsk_r_scre_11 when '12' then bene_rsk_r_scre_12
-               end as monthly_score,
-               case when position('.D' in file_name) > 0
-                         and regexp_full_match('20' || substring(file_name, position('.D' in file_name) + 2, 2), '[0-9]{4}')
-                    then cast('20' || substring(file_name, position('.D' in file_name) + 2, 2) as integer) end as delivery_year,
-               case when position('.AALR.Y' in file_name) > 0
-                    then case when regexp_full_match(substring(file_name, position('.AALR.Y' in file_name) + 7, 4), '[0-9]{4}')
-                              then cast(substring(file_name, position('.AALR.Y' in file_name) + 7, 4) as integer) end
-                    when position('.QALR.' in file_name) > 0
-                    then case when regexp_full_match(substring(file_name, position('.QALR.' in file_name) + 6, 4), '[0-9]{4}')
-                              then cast(substring(file_name, position('.QALR.' in file_name) + 6, 4) as integer) end
-               end as file_report_year
-        from assignments where current_bene_mbi_id is not null
-    ),
-    dated as (select *, coalesce(file_report_year, delivery_year) as report_year from decoded),
-    pins as (
-        select report_year, min(delivery_year) as pinned from dated
-        where report_year is not null and delivery_year is not null group by report_year
-    ),
-    claims as (
-        select prvs_num, max(crnt_num) as crnt_num from claims_xref
-        where prvs_num is not null and crnt_num is not null and crnt_num in (select person_id from persons)
-        group by prvs_num
-    ),
-    excl as (
-        select previous_bene_mbi, current_bene_mbi from (
-            select previous_bene_mbi, current_bene_mbi,
-                   row_number() over (partition by previous_bene_mbi
-                                      order by performance_year desc nulls last, report_month desc nulls last,
-                                               file_date desc nulls last, file_path desc nulls last,
-                                               current_bene_mbi desc nulls last) as rn
-            from exclusion_xref where previous_bene_mbi is not null and current_bene_mbi is not null)
-        where rn = 1 and current_bene_mbi in (select person_id from persons)
-    ),
-    resolved as (
-        select ids.bene_mbi_id, coalesce(p.person_id, c.crnt_num, x.current_bene_mbi) as person_id,
-               case when p.person_id is not null then 'direct' when c.crnt_num is not null then 'cclf_beneficiary_xref'
-                    when x.current_bene_mbi is not null then 'excluded_beneficiary_mbi_xref' end as source
-        from (select distinct bene_mbi_id from dated) ids
-        left join persons p on p.person_id = ids.bene_mbi_id
-        left join claims c on c.prvs_num = ids.bene_mbi_id
-        left join excl x on x.previous_bene_mbi = ids.bene_mbi_id
-    ),
-    candidates as (
-        select r.person_id, r.source, d.*,
-               coalesce(p.report_year is not null
-                        and d.report_year = case when regexp_full_match(substring(d.year_month, 1, 4), '[0-9]{4}')
-                                                 then cast(substring(d.year_month, 1, 4) as integer) end, false) as pinned
-        from dated d
-        join resolved r on r.bene_mbi_id = d.bene_mbi_id and r.person_id is not null
-        left join pins p on p.report_year = d.report_year and p.pinned = d.delivery_year
-    ),
-    winners as (
-        select * from (
-            select *, row_number() over (
-                partition by person_id, year_month
-                order by pinned desc, file_date desc nulls last, (source = 'direct') desc, file_name desc nulls last,
-                         bene_mbi_id desc nulls last, flag_type desc nulls last, score_column_type desc nulls last,
-                         type_score desc nulls last, monthly_score desc nulls last, new_enrollee desc nulls last) as rn
-            from candidates)
-        where rn = 1
-    ),
-    months as (
-        select *, try_strptime(year_month || '01', '%Y%m%d')::date as m0
-        from spine where regexp_full_match(year_month, '[0-9]{6}')
-    ),
-    spans as (
-        select * from (
-            select m.person_id, m.data_source, m.year_month, e.medicare_status_code as status,
-                   e.original_reason_entitlement_code as orec, trim(e.dual_status_code) as dual,
-                   row_number() over (partition by m.person_id, m.data_source, m.year_month
-                                      order by e.enrollment_start_date desc nulls last, e.enrollment_end_date desc nulls last,
-                                               e.medicare_status_code asc nulls last,
-                                               e.original_reason_entitlement_code asc nulls last,
-                                               e.dual_status_code asc nulls last) as rn
-            from months m
-            join eligibility e on e.person_id = m.person_id and e.data_source = m.data_source
-             and e.enrollment_start_date <= last_day(m.m0)
-             and (e.enrollment_end_date is null or e.enrollment_end_date >= m.m0)
-            where m.m0 is not null)
-        where rn = 1
-    ),
-    elig as (
-        select person_id, data_source, year_month,
-               case when status in ('11', '21', '31') then 'esrd' when status = '20' then 'disabled'
-                    when status = '10' then case when is_dual then 'aged_dual' else 'aged_non_dual' end
-                    when orec in ('2', '3') then 'esrd' when orec = '1' then 'disabled'
-                    when is_dual then 'aged_dual' else 'aged_non_dual' end as eligibility_type
-        from (select *, coalesce(dual in ('01', '02', '04', '08')
-                                 or (regexp_full_match(dual, '[+-]?([0-9]{1,14}([.][0-9]*)?|[.][0-9]+)')
-                                     and try_cast(dual as decimal(38, 24)) between 0.5 and 1), false) as is_dual
-              from spans)
-    )
-    select s.person_id, s.data_source, s.year_month,
-           coalesce(w.pinned, false) as is_assigned,
-           case when w.pinned and w.new_enrollee = 1 then true when w.pinned and w.new_enrollee = 0 then false end as is_new_enrollee,
-           coalesce(w.flag_type, case when w.pinned then w.score_column_type end, e.eligibility_type) as enrollment_type,
-           case when w.flag_type is not null then 'assignment_list_enroll_flag'
-                when w.pinned and w.score_column_type is not null then 'assignment_list_score_column'
-                when e.eligibility_type is not null then 'eligibility_codes' end as enrollment_type_source,
-           case when w.pinned then coalesce(w.type_score, w.monthly_score) end as risk_score,
-           case when w.pinned and w.type_score is not null then 'assignment_list_type_score'
-                when w.pinned and w.monthly_score is not null then 'assignment_list_monthly_score' end as risk_score_source,
-           case when w.pinned then w.source end as mbi_crosswalk_source,
-           case when w.pinned then w.file_name end as file_name
-    from spine s
-    left join winners w on w.person_id = s.person_id and w.year_month = s.year_month
-    left join elig e on e.person_id = s.person_id and e.data_source = s.data_source and e.year_month = s.year_month
-)
+-- reads: member_month_risk
 select person_id, data_source, year_month from member_month_risk where is_assigned and enrollment_type is null

@@ -1,235 +1,3 @@
 -- Settlement years whose printed weighted-average ratio is not the weighted sum of cohort ratios.
-with files as (
-    select aco_id, performance_year, file_path, max(submission_id) as submission_id, max(file_date) as file_date,
-           max(cast(is_embargoed as integer)) as emb
-    from settlement_cells group by aco_id, performance_year, file_path
-),
-ranked as (
-    select *, dense_rank() over (partition by aco_id, performance_year
-                                 order by case when emb = 0 then 0 when emb is null then 1 else 2 end,
-                                          file_date desc nulls last, submission_id desc nulls last,
-                                          file_path desc nulls last) = 1 as preferred
-    from files
-),
-mapped as (
-    select c.table_code, c.aco_id, c.performance_year, c.row_kind,
-           case when c.table_code = 'A2' then
-                    case when upper(c.block_label) like '%MEAN CMS-HCC RISK SCORES%' then 'CMS_HCC'
-                         when upper(c.block_label) like '%MEAN DEMOGRAPHIC RISK SCORES%' then 'DEMOGRAPHIC' end
-                else c.section_code end as section_key,
-           case when c.row_kind in ('CODE', 'TOTAL') then 'total'
-                when c.table_code = 'A1' and upper(trim(c.row_label)) = 'WEIGHTED AVERAGE' then 'weighted_average'
-                else case upper(trim(c.row_label))
-                         when 'ESRD' then 'esrd' when 'END STAGE RENAL DISEASE' then 'esrd'
-                         when 'DISABLED' then 'disabled' when 'AGED/DUAL' then 'aged_dual'
-                         when 'AGED/NON-DUAL' then 'aged_non_dual' when 'AGED/DISABLED' then 'aged_disabled'
-                         when 'TOTAL' then 'total' else 'unmapped' end
-           end as enrollment_type,
-           case when c.column_code is not null then upper(trim(c.column_code))
-                when upper(trim(c.column_label)) in ('BY1', 'BY2', 'BY3') then upper(trim(c.column_label))
-                when upper(trim(c.column_label)) in ('PY', 'PERFORMANCE YEAR') then 'PY'
-                when upper(trim(c.column_label)) = 'BENCHMARK PERIOD' then 'BENCHMARK_PERIOD'
-                when upper(trim(c.column_label)) = 'BENCHMARK' then 'BENCHMARK' end as column_key,
-           case when regexp_full_match(trim(replace(c.value_text, ',', '')), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
-                     and try_cast(trim(replace(c.value_text, ',', '')) as decimal(38, 24)) is not null
-                then try_cast(trim(replace(c.value_text, ',', '')) as double) end as value,
-           trim(c.value_text) is null or trim(c.value_text) in ('', '-', '–') as placeholder,
-           r.preferred
-    from settlement_cells c
-    left join ranked r on r.aco_id = c.aco_id and r.performance_year = c.performance_year and r.file_path = c.file_path
-),
-pref as (select * from mapped where preferred),
-val as (select * from pref where not placeholder),
-cohorts4 as (select unnest(['esrd', 'disabled', 'aged_dual', 'aged_non_dual']) as enrollment_type),
-a1_grid as (
-    select y.aco_id, y.performance_year, t.enrollment_type
-    from (select distinct aco_id, performance_year from pref where table_code = 'A1') y
-    cross join (select unnest(['esrd', 'disabled', 'aged_dual', 'aged_non_dual', 'weighted_average']) as enrollment_type) t
-),
-risk_table as (
-    select g.aco_id,
-           case when regexp_full_match(g.performance_year, '[0-9]{4}') then cast(g.performance_year as integer) end as performance_year,
-           g.enrollment_type,
-           max(v.value) filter (where v.column_key = 'A') as risk_score_weight,
-           max(v.value) filter (where v.column_key = 'B') as by3_cms_hcc_risk_score,
-           max(v.value) filter (where v.column_key = 'C') as py_cms_hcc_risk_score,
-           max(v.value) filter (where v.column_key = 'D') as uncapped_risk_ratio,
-           max(v.value) filter (where v.column_key = 'E') as by3_demographic_risk_score,
-           max(v.value) filter (where v.column_key = 'F') as py_demographic_risk_score,
-           max(v.value) filter (where v.column_key = 'G') as demographic_risk_ratio,
-           max(v.value) filter (where v.column_key = 'H') as aggregate_cap,
-           max(v.value) filter (where v.column_key = 'I') as final_risk_ratio
-    from a1_grid g
-    left join val v on v.table_code = 'A1' and v.aco_id = g.aco_id and v.performance_year = g.performance_year
-                   and v.enrollment_type = g.enrollment_type
-    group by g.aco_id, g.performance_year, g.enrollment_type
-),
-t1_grid as (
-    select y.aco_id, y.performance_year, c.enrollment_type
-    from (select distinct aco_id, performance_year from pref where table_code = '1') y cross join cohorts4 c
-),
-history as (
-    select g.aco_id,
-           case when regexp_full_match(g.performance_year, '[0-9]{4}') then cast(g.performance_year as integer) end as performance_year,
-           g.enrollment_type,
-           max(v.value) filter (where v.section_key = 'A2' and v.column_key = 'BY1') as person_years_by1,
-           max(v.value) filter (where v.section_key = 'A2' and v.column_key = 'BY2') as person_years_by2,
-           max(v.value) filter (where v.section_key = 'A2' and v.column_key = 'BY3') as person_years_by3,
-           max(v.value) filter (where v.section_key = 'B' and v.column_key = 'BY1') as per_capita_expenditures_by1,
-           max(v.value) filter (where v.section_key = 'B' and v.column_key = 'BY2') as per_capita_expenditures_by2,
-           max(v.value) filter (where v.section_key = 'B' and v.column_key = 'BY3') as per_capita_expenditures_by3,
-           max(v.value) filter (where v.section_key = 'C' and v.column_key = 'BY1') as cms_hcc_risk_score_by1,
-           max(v.value) filter (where v.section_key = 'C' and v.column_key = 'BY2') as cms_hcc_risk_score_by2,
-           max(v.value) filter (where v.section_key = 'C' and v.column_key = 'BY3') as cms_hcc_risk_score_by3,
-           max(v.value) filter (where v.section_key = 'D' and v.column_key = 'BY1') as cms_hcc_risk_ratio_by1,
-           max(v.value) filter (where v.section_key = 'D' and v.column_key = 'BY2') as cms_hcc_risk_ratio_by2,
-           max(v.value) filter (where v.section_key = 'D' and v.column_key = 'BY3') as cms_hcc_risk_ratio_by3,
-           max(v.value) filter (where v.section_key = 'E' and v.column_key = 'BY1') as national_regional_trend_factor_by1,
-           max(v.value) filter (where v.section_key = 'E' and v.column_key = 'BY2') as national_regional_trend_factor_by2,
-           max(v.value) filter (where v.section_key = 'E' and v.column_key = 'BY3') as national_regional_trend_factor_by3,
-           max(v.value) filter (where v.section_key = 'F' and v.column_key = 'BY1') as trended_per_capita_expenditures_by1,
-           max(v.value) filter (where v.section_key = 'F' and v.column_key = 'BY2') as trended_per_capita_expenditures_by2,
-           max(v.value) filter (where v.section_key = 'F' and v.column_key = 'BY3') as trended_per_capita_expenditures_by3,
-           max(v.value) filter (where v.section_key = 'G' and v.column_key = 'BY1') as historical_benchmark_before_adjustment_by1,
-           max(v.value) filter (where v.section_key = 'G' and v.column_key = 'BY2') as historical_benchmark_before_adjustment_by2,
-           max(v.value) filter (where v.section_key = 'G' and v.column_key = 'BY3') as historical_benchmark_before_adjustment_by3,
-           max(v.value) filter (where v.section_key = 'H' and v.column_key = 'BY1') as assigned_beneficiary_proportion_by1,
-           max(v.value) filter (where v.section_key = 'H' and v.column_key = 'BY2') as assigned_beneficiary_proportion_by2,
-           max(v.value) filter (where v.section_key = 'H' and v.column_key = 'BY3') as assigned_beneficiary_proportion_by3,
-           max(v.value) filter (where v.section_key = 'G' and v.column_key = 'BENCHMARK') as historical_benchmark_before_adjustment,
-           max(v.value) filter (where v.section_key = 'K' and v.column_key = 'BENCHMARK') as adjustment,
-           max(v.value) filter (where v.section_key = 'L' and v.column_key = 'BENCHMARK') as historical_benchmark
-    from t1_grid g
-    left join val v on v.table_code = '1' and v.row_kind = 'DETAIL' and v.aco_id = g.aco_id
-                   and v.performance_year = g.performance_year and v.enrollment_type = g.enrollment_type
-    group by g.aco_id, g.performance_year, g.enrollment_type
-),
-a2_grid as (
-    select y.aco_id, y.performance_year, c.enrollment_type
-    from (select distinct aco_id, performance_year from pref where table_code = 'A2') y cross join cohorts4 c
-),
-renormalization as (
-    select g.aco_id,
-           case when regexp_full_match(g.performance_year, '[0-9]{4}') then cast(g.performance_year as integer) end as performance_year,
-           g.enrollment_type,
-           max(v.value) filter (where v.section_key = 'CMS_HCC' and v.column_key = 'BY1') as cms_hcc_national_mean_by1,
-           max(v.value) filter (where v.section_key = 'CMS_HCC' and v.column_key = 'BY2') as cms_hcc_national_mean_by2,
-           max(v.value) filter (where v.section_key = 'CMS_HCC' and v.column_key = 'BY3') as cms_hcc_national_mean_by3,
-           max(v.value) filter (where v.section_key = 'CMS_HCC' and v.column_key = 'PY') as cms_hcc_national_mean_py,
-           max(v.value) filter (where v.section_key = 'DEMOGRAPHIC' and v.column_key = 'BY1') as demographic_national_mean_by1,
-           max(v.value) filter (where v.section_key = 'DEMOGRAPHIC' and v.column_key = 'BY2') as demographic_national_mean_by2,
-           max(v.value) filter (where v.section_key = 'DEMOGRAPHIC' and v.column_key = 'BY3') as demographic_national_mean_by3,
-           max(v.value) filter (where v.section_key = 'DEMOGRAPHIC' and v.column_key = 'PY') as demographic_national_mean_py
-    from a2_grid g
-    left join val v on v.table_code = 'A2' and v.aco_id = g.aco_id and v.performance_year = g.performance_year
-                   and v.enrollment_type = g.enrollment_type
-    group by g.aco_id, g.performance_year, g.enrollment_type
-),
-population as (
-    select p.aco_id, p.performance_year, p.bene_mbi_id, u.mm, u.flag, u.score,
-           p.dem_esrd_score, p.dem_dis_score, p.dem_agdu_score, p.dem_agnd_score
-    from settlement_population p,
-         unnest([{'mm': '01', 'flag': p.enrollflag1, 'score': p.bene_rsk_r_scre_01}, {'mm': '02', 'flag': p.enrollflag2, 'score': p.bene_rsk_r_scre_02}, {'mm': '03', 'flag': p.enrollflag3, 'score': p.bene_rsk_r_scre_03}, {'mm': '04', 'flag': p.enrollflag4, 'score': p.bene_rsk_r_scre_04}, {'mm': '05', 'flag': p.enrollflag5, 'score': p.bene_rsk_r_scre_05}, {'mm': '06', 'flag': p.enrollflag6, 'score': p.bene_rsk_r_scre_06}, {'mm': '07', 'flag': p.enrollflag7, 'score': p.bene_rsk_r_scre_07}, {'mm': '08', 'flag': p.enrollflag8, 'score': p.bene_rsk_r_scre_08}, {'mm': '09', 'flag': p.enrollflag9, 'score': p.bene_rsk_r_scre_09}, {'mm': '10', 'flag': p.enrollflag10, 'score': p.bene_rsk_r_scre_10}, {'mm': '11', 'flag': p.enrollflag11, 'score': p.bene_rsk_r_scre_11}, {'mm': '12', 'flag': p.enrollflag12, 'score': p.bene_rsk_r_scre_12}]) as t(u)
-    where p.is_latest_delivery and p.bene_mbi_id is not null
-),
-persons as (select distinct person_id from member_months),
-claims as (
-    select prvs_num, max(crnt_num) as crnt_num from claims_xref
-    where prvs_num is not null and crnt_num is not null and crnt_num in (select person_id from persons)
-    group by prvs_num
-),
-excl as (
-    select previous_bene_mbi, current_bene_mbi from (
-        select previous_bene_mbi, current_bene_mbi,
-               row_number() over (partition by previous_bene_mbi
-                                  order by performance_year desc nulls last, report_month desc nulls last,
-                                           file_date desc nulls last, file_path desc nulls last,
-                                           current_bene_mbi desc nulls last) as rn
-        from exclusion_xref where previous_bene_mbi is not null and current_bene_mbi is not null)
-    where rn = 1 and current_bene_mbi in (select person_id from persons)
-),
-resolved as (
-    select ids.bene_mbi_id, coalesce(p.person_id, c.crnt_num, x.current_bene_mbi) as person_id,
-           case when p.person_id is not null then 'direct' when c.crnt_num is not null then 'cclf_beneficiary_xref'
-                when x.current_bene_mbi is not null then 'excluded_beneficiary_mbi_xref' end as mbi_crosswalk_source
-    from (select distinct bene_mbi_id from population) ids
-    left join persons p on p.person_id = ids.bene_mbi_id
-    left join claims c on c.prvs_num = ids.bene_mbi_id
-    left join excl x on x.previous_bene_mbi = ids.bene_mbi_id
-),
-months as (
-    select pop.aco_id,
-           case when regexp_full_match(pop.performance_year, '[0-9]{4}') then cast(pop.performance_year as integer) end as performance_year,
-           pop.bene_mbi_id, pop.performance_year || pop.mm as year_month,
-           case pop.flag when 1 then 'esrd' when 2 then 'disabled' when 3 then 'aged_dual' when 4 then 'aged_non_dual' end as enrollment_type,
-           pop.score as risk_score,
-           case pop.flag when 1 then pop.dem_esrd_score when 2 then pop.dem_dis_score when 3 then pop.dem_agdu_score
-                when 4 then pop.dem_agnd_score end as demographic_score,
-           r.person_id, r.mbi_crosswalk_source
-    from population pop
-    left join resolved r on r.bene_mbi_id = pop.bene_mbi_id
-    where pop.flag in (1, 2, 3, 4)
-),
-stats as (
-    select aco_id, performance_year, enrollment_type, count(*) as eligible_months, count(risk_score) as scored_months,
-           avg(risk_score) as mean_risk_score, avg(demographic_score) as mean_demographic_score
-    from months group by aco_id, performance_year, enrollment_type
-),
-ratio_keys as (
-    select aco_id, performance_year, enrollment_type from stats
-    union
-    select rt.aco_id, rt.performance_year, rt.enrollment_type from risk_table rt
-    where rt.enrollment_type in ('esrd', 'disabled', 'aged_dual', 'aged_non_dual')
-      and exists (select 1 from stats s where s.aco_id = rt.aco_id and s.performance_year = rt.performance_year)
-),
-ratios as (
-    select k.aco_id, k.performance_year, k.enrollment_type,
-           coalesce(s.eligible_months, 0) as eligible_months, coalesce(s.scored_months, 0) as scored_months,
-           coalesce(s.eligible_months, 0) / 12.0 as person_years, s.mean_risk_score, s.mean_demographic_score,
-           case when rt.by3_cms_hcc_risk_score <> 0 then s.mean_risk_score / rt.by3_cms_hcc_risk_score end as risk_ratio,
-           case when rt.by3_demographic_risk_score <> 0 then s.mean_demographic_score / rt.by3_demographic_risk_score end as demographic_ratio,
-           h.historical_benchmark
-    from ratio_keys k
-    left join stats s on s.aco_id = k.aco_id and s.performance_year is not distinct from k.performance_year and s.enrollment_type = k.enrollment_type
-    left join risk_table rt on rt.aco_id = k.aco_id and rt.performance_year is not distinct from k.performance_year and rt.enrollment_type = k.enrollment_type
-    left join history h on h.aco_id = k.aco_id and h.performance_year is not distinct from k.performance_year and h.enrollment_type = k.enrollment_type
-),
-lw as (select *, historical_benchmark * person_years as lw from ratios),
-year_lw as (
-    select aco_id, performance_year,
-           case when count(lw) filter (where enrollment_type in ('esrd', 'disabled', 'aged_dual', 'aged_non_dual')) > 0
-                then coalesce(max(lw) filter (where enrollment_type = 'esrd'), 0.0) + coalesce(max(lw) filter (where enrollment_type = 'disabled'), 0.0)
-                     + coalesce(max(lw) filter (where enrollment_type = 'aged_dual'), 0.0) + coalesce(max(lw) filter (where enrollment_type = 'aged_non_dual'), 0.0)
-           end as lw_sum,
-           bool_or(person_years > 0 and historical_benchmark is null) as gated
-    from lw group by aco_id, performance_year
-),
-weighted as (
-    select lw.*, case when not y.gated and y.lw_sum <> 0 then lw.lw / y.lw_sum end as weight
-    from lw join year_lw y on y.aco_id = lw.aco_id and y.performance_year is not distinct from lw.performance_year
-),
-year_agg as (
-    select aco_id, performance_year,
-           case when bool_or(weight > 0 and risk_ratio is null) or not bool_or(weight is not null) then null
-                when count(weight * risk_ratio) filter (where enrollment_type in ('esrd', 'disabled', 'aged_dual', 'aged_non_dual')) = 0 then null
-                else coalesce(max(weight * risk_ratio) filter (where enrollment_type = 'esrd'), 0.0)
-                     + coalesce(max(weight * risk_ratio) filter (where enrollment_type = 'disabled'), 0.0)
-                     + coalesce(max(weight * risk_ratio) filter (where enrollment_type = 'aged_dual'), 0.0)
-                     + coalesce(max(weight * risk_ratio) filter (where enrollment_type = 'aged_non_dual'), 0.0) end as aggregate_ratio,
-           case when bool_or(weight > 0 and demographic_ratio is null) or not bool_or(weight is not null) then null
-                when count(weight * demographic_ratio) filter (where enrollment_type in ('esrd', 'disabled', 'aged_dual', 'aged_non_dual')) = 0 then null
-                else coalesce(max(weight * demographic_ratio) filter (where enrollment_type = 'esrd'), 0.0)
-                     + coalesce(max(weight * demographic_ratio) filter (where enrollment_type = 'disabled'), 0.0)
-                     + coalesce(max(weight * demographic_ratio) filter (where enrollment_type = 'aged_dual'), 0.0)
-                     + coalesce(max(weight * demographic_ratio) filter (where enrollment_type = 'aged_non_dual'), 0.0) + 0.03 end as aggregate_cap
-    from weighted group by aco_id, performance_year
-),
-capped as (
-    select w.aco_id, w.performance_year, w.enrollment_type, w.weight, y.aggregate_ratio, y.aggregate_cap,
-           case when y.aggregate_ratio is null or y.aggregate_cap is null then null else y.aggregate_ratio > y.aggregate_cap end as is_cap_binding,
-           case when y.aggregate_ratio is null or y.aggregate_cap is null or w.risk_ratio is null then null
-                when y.aggregate_ratio > y.aggregate_cap then least(w.risk_ratio, y.aggregate_cap)
-                else w.risk_ratio end as final_risk_ratio
-    from weighted w join year_agg y on y.aco_id = w.aco_id and y.performance_year is not distinct from w.performance_year
-)
+-- follows: settlement
 select aco_id, performance_year, weighted_sum, printed from (select aco_id, performance_year, max(risk_score_weight * uncapped_risk_ratio) filter (where enrollment_type = 'esrd') + max(risk_score_weight * uncapped_risk_ratio) filter (where enrollment_type = 'disabled') + max(risk_score_weight * uncapped_risk_ratio) filter (where enrollment_type = 'aged_dual') + max(risk_score_weight * uncapped_risk_ratio) filter (where enrollment_type = 'aged_non_dual') as weighted_sum, max(uncapped_risk_ratio) filter (where enrollment_type = 'weighted_average') as printed from risk_table group by aco_id, performance_year) where weighted_sum is not null and printed is not null and abs(weighted_sum - printed) > 1e-8 * greatest(1, abs(weighted_sum), abs(printed))
