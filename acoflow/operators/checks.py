@@ -491,6 +491,7 @@ def check_settlement_mapped(mapped: DataFrame) -> DataFrame:
         entries += [("1", code, "DETAIL", "BENCHMARK", c) for c in COHORTS]
     for block, _ in RENORMALIZATION_BLOCKS:
         entries += [("A2", block, "DETAIL", y, c) for y in ("BY1", "BY2", "BY3", "PY") for c in COHORTS]
+    entries += [("A1", None, "DETAIL", letter, "weighted_average") for letter, _ in RISK_FIELDS if letter not in "DG"]
     read = mapped.sparkSession.createDataFrame(
         entries, "table_code string, section_key string, row_kind string, column_key string, enrollment_type string")
     cells = mapped.filter(F.col("is_preferred_submission") & ~F.col("is_placeholder")
@@ -503,13 +504,15 @@ def check_settlement_mapped(mapped: DataFrame) -> DataFrame:
 
 
 def check_facts_share_projection(quarters_fact: DataFrame, member_fact: DataFrame) -> DataFrame:
-    """Years where the organisation-quarter fact and the member fact disagree on being served."""
-    served = (quarters_fact.filter(F.col("is_serving_projection"))
-              .groupBy(F.col("performance_year").alias("year")).agg(F.count(F.lit(1)).alias("serving_rows")))
-    member = (member_fact.filter(F.col("has_benchmark")).select(F.col("year_nbr").alias("year")).distinct()
-              .withColumn("member_served", F.lit(True)))
-    j = served.join(member, "year", "full")
-    return j.filter(F.col("serving_rows").isNull() | F.col("member_served").isNull() | (F.col("serving_rows") != 1))
+    """Years whose member rows were priced by another projection than the organisation-quarter fact serves."""
+    projection = ["aco_id", "period", "benchmark_submission_id"]
+    served = (quarters_fact.filter("is_serving_projection").groupBy(F.col("performance_year").alias("year_nbr"))
+              .agg(F.collect_set(F.struct(*projection)).alias("served")))
+    priced = (member_fact.filter("has_benchmark").groupBy("year_nbr").agg(
+        F.collect_set(F.struct(F.col("benchmark_aco_id").alias("aco_id"), F.col("benchmark_period").alias("period"),
+                               "benchmark_submission_id")).alias("priced")))
+    same = (F.size("served") == 1) & (F.col("served") == F.col("priced"))
+    return priced.join(served, "year_nbr", "left").filter(~F.coalesce(same, F.lit(False)))
 
 
 def check_capped_rate_reconciles(fact: DataFrame) -> DataFrame:
@@ -590,15 +593,14 @@ def check_flat_rate_reconciles(fact: DataFrame, serving: DataFrame, inputs: Data
 def check_conformed_sheet_identity(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-empty conformed report tables holding no row of their own sheet's shape.
 
-    Each conformed table has a marker only its sheet produces: base-year or
-    benchmark columns for Table 1, base-year columns for Table 2, PY columns
-    for Table 6, a benchmark year for annual workbooks, a quarter for
+    Each conformed table has a marker only its sheet produces: the benchmark
+    column for Table 1, section E for Table 2, PY columns for Table 6, a benchmark year for annual workbooks, a quarter for
     quarterly ones, quarter columns for regional ones and a score for the
     risk grid.
     """
     markers = {
-        "historical_benchmark": F.col("by_label").isin("BY1", "BY2", "BY3", "Benchmark"),
-        "trend_factors": F.col("by_label").isin("BY1", "BY2", "BY3"),
+        "historical_benchmark": F.col("by_label") == "Benchmark",
+        "trend_factors": F.col("section_code") == "E",
         "prospective_trend": F.col("py_label").isNotNull(),
         "annual_expenditures": F.col("benchmark_year").isNotNull(),
         "quarterly_expenditures": F.col("quarter_num").isNotNull(),

@@ -30,16 +30,19 @@ def known_persons(member_months: DataFrame) -> DataFrame:
 
 def resolve_identifiers(ids: DataFrame, persons: DataFrame, claims_xref: DataFrame,
                         exclusion_xref: DataFrame) -> DataFrame:
-    """Each distinct bene_mbi_id resolved to a known person, one hop only.
+    """Each distinct bene_mbi_id with the known person it belongs to, if any."""
+    keys = ids.select("bene_mbi_id").filter(F.col("bene_mbi_id").isNotNull()).distinct()
+    return with_person(keys, persons, claims_xref, exclusion_xref)
+
+
+def with_person(rows: DataFrame, persons: DataFrame, claims_xref: DataFrame, exclusion_xref: DataFrame) -> DataFrame:
+    """`rows` with the known person behind bene_mbi_id and how they were found, one hop only.
 
     Directly when the id is a person; else through the claims crosswalk;
     else through the newest exclusion-crosswalk mapping of that id. A target
     that is not a known person resolves nothing.
     """
-    keys = ids.select("bene_mbi_id").filter(F.col("bene_mbi_id").isNotNull()).distinct()
     known = persons.select(F.col("person_id").alias("_p"))
-    direct = keys.join(known, keys["bene_mbi_id"] == known["_p"], "left_semi") \
-        .select("bene_mbi_id", F.col("bene_mbi_id").alias("_direct"))
     claims = (claims_xref.filter(F.col("prvs_num").isNotNull() & F.col("crnt_num").isNotNull())
               .join(known, F.col("crnt_num") == F.col("_p"), "left_semi")
               .groupBy(F.col("prvs_num").alias("bene_mbi_id")).agg(F.max("crnt_num").alias("_claims")))
@@ -47,12 +50,12 @@ def resolve_identifiers(ids: DataFrame, persons: DataFrame, claims_xref: DataFra
               .groupBy(F.col("previous_bene_mbi").alias("bene_mbi_id"))
               .agg(F.max(F.struct("performance_year", "report_month", "file_date", "file_path",
                                   "current_bene_mbi")).alias("_x"))
-              .select("bene_mbi_id", F.col("_x.current_bene_mbi").alias("_excl_target")))
-    excl = newest.join(known, F.col("_excl_target") == F.col("_p"), "left_semi") \
-        .select("bene_mbi_id", F.col("_excl_target").alias("_excl"))
-    out = keys.join(direct, "bene_mbi_id", "left").join(claims, "bene_mbi_id", "left").join(excl, "bene_mbi_id", "left")
+              .select("bene_mbi_id", F.col("_x.current_bene_mbi").alias("_excl")))
+    excl = newest.join(known, F.col("_excl") == F.col("_p"), "left_semi")
+    out = (rows.join(known.select(F.col("_p").alias("bene_mbi_id"), F.col("_p").alias("_direct")), "bene_mbi_id", "left")
+           .join(claims, "bene_mbi_id", "left").join(excl, "bene_mbi_id", "left"))
     return out.select(
-        "bene_mbi_id", F.coalesce("_direct", "_claims", "_excl").alias("person_id"),
+        *rows.columns, F.coalesce("_direct", "_claims", "_excl").alias("person_id"),
         F.when(F.col("_direct").isNotNull(), F.lit(SOURCE_DIRECT))
         .when(F.col("_claims").isNotNull(), F.lit(SOURCE_CLAIMS))
         .when(F.col("_excl").isNotNull(), F.lit(SOURCE_EXCLUSION)).alias("mbi_crosswalk_source"))
@@ -119,7 +122,8 @@ _WINNER_PAYLOAD = ["flag_type", "score_column_type", "type_score", "monthly_scor
                    "file_name", "file_date", "report_year", "delivery_year", "enroll_flag"]
 
 
-def assigned_months(decoded: DataFrame, pins: DataFrame, resolved: DataFrame) -> DataFrame:
+def assigned_months(decoded: DataFrame, pins: DataFrame, persons: DataFrame, claims_xref: DataFrame,
+                    exclusion_xref: DataFrame) -> DataFrame:
     """One winning assignment row per (person, month).
 
     Order: pinned first, newest file date (undated last), direct match first,
@@ -134,8 +138,7 @@ def assigned_months(decoded: DataFrame, pins: DataFrame, resolved: DataFrame) ->
                                   F.col("file_name").alias("o3"), "is_pinned",
                                   *_WINNER_PAYLOAD)).alias("_w"))
               .select("bene_mbi_id", "year_month", "_w.is_pinned", *[f"_w.{c}" for c in _WINNER_PAYLOAD]))
-    res = resolved.filter(F.col("person_id").isNotNull())
-    joined = per_id.join(res, "bene_mbi_id")
+    joined = with_person(per_id, persons, claims_xref, exclusion_xref).filter(F.col("person_id").isNotNull())
     best = (joined.groupBy("person_id", "year_month")
             .agg(F.max(F.struct(F.col("is_pinned").alias("o1"), F.col("file_date").alias("o2"),
                                 (F.col("mbi_crosswalk_source") == SOURCE_DIRECT).alias("o3"),

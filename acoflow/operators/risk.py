@@ -174,27 +174,33 @@ def risk_vs_settlement(current_bm: DataFrame, settled_ratios: DataFrame, settled
         (F.col("settled_final_risk_ratio") - F.col("printed_final_risk_ratio")).alias("final_risk_ratio_difference"))
 
 
-def aco_quarter_fact(current: DataFrame, serving: DataFrame, quarters: DataFrame, ratios: DataFrame,
-                     settled_cap: DataFrame, risk_table: DataFrame) -> DataFrame:
+def aco_quarter_fact(current: DataFrame, serving: DataFrame, quarters: DataFrame, ratios: DataFrame, pairings: DataFrame,
+                     basis: DataFrame, compared: DataFrame, settled_cap: DataFrame, savings_settled: DataFrame) -> DataFrame:
     """Reporting fact per organisation quarter.
 
-    Current savings with the serving flag, per-cohort means and ratios, the
-    three caps, and the settled aggregate beside the printed Table A1
-    weighted average. A quarter with no cohort rows keeps its savings
-    columns and the cap constants.
+    Current savings with the serving flag and the agreement's savings-rate
+    settings; per-cohort mean scores and ratios, and whose scores they rest on;
+    the three caps; per-cohort settled ratios with their gap to the printed
+    Table A1; and the settled outcomes. A quarter with no cohort rows keeps its
+    savings columns and the cap constants.
     """
-    s = serving.select("performance_year", "aco_id", "period", F.lit(True).alias("_serving"))
-    per_cohort = cohort_terms(ratios, Q_SUB_KEYS, {"mean_risk_score": F.col("mean_risk_score"),
-                                                   "by3_risk_score": F.col("by3_risk_score"),
-                                                   "risk_ratio": F.col("risk_ratio"), "weight": F.col("weight")})
-    q = quarters.drop("risk_score_cap", "cap_upper_bound")
+    s = serving.select(*QUARTER_KEYS, F.lit(True).alias("_serving"))
+    settings = pairings.select(*Q_SUB_KEYS, "msr_type", "fixed_msr_rate", "is_agreement_defaulted").dropDuplicates(Q_SUB_KEYS)
+    per_cohort = cohort_terms(ratios, Q_SUB_KEYS, {
+        c: F.col(c) for c in ("mean_risk_score", "by3_risk_score", "risk_ratio", "weight")})
+    settled_cohorts = cohort_terms(compared, QUARTER_KEYS, {
+        "settled_risk_ratio": F.col("settled_risk_ratio"), "settled_final_risk_ratio": F.col("settled_final_risk_ratio"),
+        "settled_minus_printed_risk_ratio": F.col("risk_ratio_difference")})
+    printed = compared.filter("enrollment_type = 'weighted_average'").select(
+        *QUARTER_KEYS, F.col("printed_uncapped_risk_ratio").alias("printed_weighted_risk_ratio"))
     settled = settled_cap.groupBy("aco_id", "performance_year").agg(
         F.max("aggregate_ratio").alias("settled_aggregate_ratio"), F.max("aggregate_cap").alias("settled_aggregate_cap"),
-        F.max(F.col("is_cap_binding").cast("int")).cast("boolean").alias("settled_is_cap_binding"))
-    printed = risk_table.filter(F.col("enrollment_type") == "weighted_average").select(
-        "aco_id", "performance_year", F.col("uncapped_risk_ratio").alias("printed_weighted_average_risk_ratio"))
-    out = (current.join(s, QUARTER_KEYS, "left").join(per_cohort, Q_SUB_KEYS, "left").join(q, Q_SUB_KEYS, "left")
-           .join(settled, ["aco_id", "performance_year"], "left").join(printed, ["aco_id", "performance_year"], "left"))
+        F.max("is_cap_binding").alias("settled_is_cap_binding"))
+    out = (current.join(s, QUARTER_KEYS, "left").join(settings, Q_SUB_KEYS, "left").join(per_cohort, Q_SUB_KEYS, "left")
+           .join(quarters.drop("risk_score_cap", "cap_upper_bound"), Q_SUB_KEYS, "left")
+           .join(basis, "performance_year", "left").join(settled_cohorts, QUARTER_KEYS, "left")
+           .join(printed, QUARTER_KEYS, "left").join(settled, ["aco_id", "performance_year"], "left")
+           .join(savings_settled.drop("r"), Q_SUB_KEYS, "left"))
     return out.select(
         "*", F.coalesce(F.col("_serving"), F.lit(False)).alias("is_serving_projection"),
         F.lit(DEFAULT_CAP).alias("risk_score_cap"), F.lit(1.0 + DEFAULT_CAP).alias("cap_upper_bound"),
@@ -222,7 +228,9 @@ def member_month_benchmark(spend: DataFrame, member_risk: DataFrame, serving: Da
                            rates: DataFrame) -> DataFrame:
     """One row per spend row: flat, cohort, risk-adjusted and capped monthly rates and variances."""
     mr = member_risk.select("person_id", "data_source", "year_month", "is_assigned", "enrollment_type", "risk_score")
-    years = serving.select(F.col("performance_year").alias("year_nbr"), F.col("p_pmpm").alias("flat_rate"))
+    years = serving.select(F.col("performance_year").alias("year_nbr"), F.col("p_pmpm").alias("flat_rate"),
+                           F.col("aco_id").alias("benchmark_aco_id"), F.col("period").alias("benchmark_period"),
+                           "benchmark_submission_id")
     cohort = rates.select(F.col("performance_year").alias("year_nbr"), "enrollment_type", "cohort_rate",
                           "by3_risk_score", "cap_factor")
     j = (spend.join(mr, ["person_id", "data_source", "year_month"], "left")
@@ -237,7 +245,8 @@ def member_month_benchmark(spend: DataFrame, member_risk: DataFrame, serving: Da
         "flat_rate", "cohort_rate", "risk_adjusted_rate", "capped_rate", "medical_paid",
         (med - F.col("flat_rate")).alias("flat_variance"), (med - F.col("cohort_rate")).alias("cohort_variance"),
         (med - F.col("risk_adjusted_rate")).alias("risk_adjusted_variance"),
-        (med - F.col("capped_rate")).alias("capped_variance"), "by3_risk_score", "cap_factor")
+        (med - F.col("capped_rate")).alias("capped_variance"), "by3_risk_score", "cap_factor", "benchmark_aco_id",
+        "benchmark_period", "benchmark_submission_id")
 
 
 MEMBER_BENCHMARK_COLUMNS = ["member_month_id", "person_id", "data_source", "year_month", "year_nbr", "has_benchmark",

@@ -179,17 +179,16 @@ def settlement_months(population_months: DataFrame, resolved: DataFrame) -> Data
 
 def settlement_cohort_ratios(months: DataFrame, risk_table: DataFrame, history: DataFrame) -> DataFrame:
     """Eligible and scored months, person years, mean scores and ratios per organisation-year and cohort."""
-    stats = months.groupBy(*YEAR_KEYS, "enrollment_type").agg(
+    keys = [*YEAR_KEYS, "enrollment_type"]
+    stats = months.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("eligible_months"), F.count("risk_score").alias("scored_months"),
         F.avg("risk_score").alias("mean_risk_score"), F.avg("demographic_score").alias("mean_demographic_score"))
-    years = stats.select(*YEAR_KEYS).distinct()
-    workbook = (risk_table.filter(F.col("enrollment_type").isin(*COHORTS)).select(*YEAR_KEYS, "enrollment_type")
-                .join(years, YEAR_KEYS, "left_semi"))
-    keys = stats.select(*YEAR_KEYS, "enrollment_type").unionByName(workbook).distinct()
-    rt = risk_table.select(*YEAR_KEYS, "enrollment_type", "by3_cms_hcc_risk_score", "by3_demographic_risk_score")
-    hist = history.select(*YEAR_KEYS, "enrollment_type", "historical_benchmark")
-    j = (keys.join(stats, YEAR_KEYS + ["enrollment_type"], "left").join(rt, YEAR_KEYS + ["enrollment_type"], "left")
-         .join(hist, YEAR_KEYS + ["enrollment_type"], "left"))
+    printed = risk_table.filter(F.col("enrollment_type").isin(*COHORTS)).select(
+        *keys, "by3_cms_hcc_risk_score", "by3_demographic_risk_score")
+    # Cohorts that only the workbook names are kept for organisation-years with a settled population.
+    populated = F.max("eligible_months").over(Window.partitionBy(*YEAR_KEYS))
+    j = (stats.join(printed, keys, "full").withColumn("_populated", populated).filter("_populated is not null")
+         .join(history.select(*keys, "historical_benchmark"), keys, "left"))
     em = F.coalesce(F.col("eligible_months"), F.lit(0)).cast("bigint")
     return j.select(
         *YEAR_KEYS, "enrollment_type", em.alias("eligible_months"),
@@ -213,28 +212,23 @@ def settlement_risk_cap(ratios: DataFrame, cap: float = DEFAULT_CAP) -> DataFram
     cap are NULL when a cohort with weight > 0 lacks its ratio. Year-level
     sums are taken in fixed cohort order, so reruns give identical doubles.
     """
-    r = ratios.withColumn("_lw", F.col("historical_benchmark") * F.col("person_years"))
-
-    def by_cohort(expr: Column) -> dict[str, Column]:
-        return {c: F.max(F.when(F.col("enrollment_type") == c, expr)) for c in COHORTS}
-
-    lw = by_cohort(F.col("_lw"))
-    gate = F.max(F.when((F.col("person_years") > 0) & F.col("historical_benchmark").isNull(), 1))
-    year = r.groupBy(*YEAR_KEYS).agg(_cohort_sum(lw).alias("_lw_sum"), gate.alias("_gated"))
-    r = r.join(year, YEAR_KEYS)
-    weight = F.when(F.col("_gated").isNull() & (F.col("_lw_sum") != 0), F.col("_lw") / F.col("_lw_sum"))
-    r = r.withColumn("weight", weight)
-    wr = by_cohort(F.col("weight") * F.col("risk_ratio"))
-    wg = by_cohort(F.col("weight") * F.col("demographic_ratio"))
-    bad_r = F.max(F.when((F.col("weight") > 0) & F.col("risk_ratio").isNull(), 1))
-    bad_g = F.max(F.when((F.col("weight") > 0) & F.col("demographic_ratio").isNull(), 1))
-    has_w = F.max(F.col("weight").isNotNull().cast("int"))
-    agg = r.groupBy(*YEAR_KEYS).agg(_cohort_sum(wr).alias("_sr"), _cohort_sum(wg).alias("_sg"),
-                                    bad_r.alias("_bad_r"), bad_g.alias("_bad_g"), has_w.alias("_has_w"))
-    agg = agg.select(*YEAR_KEYS,
-                     F.when(F.col("_bad_r").isNull() & (F.col("_has_w") == 1), F.col("_sr")).alias("aggregate_ratio"),
-                     F.when(F.col("_bad_g").isNull() & (F.col("_has_w") == 1), F.col("_sg") + F.lit(cap)).alias("aggregate_cap"))
-    out = r.join(agg, YEAR_KEYS)
+    year = Window.partitionBy(*YEAR_KEYS)  # up to four rows
+
+    def total(expr: Column) -> Column:
+        return _cohort_sum({c: F.max(F.when(F.col("enrollment_type") == c, expr)).over(year) for c in COHORTS})
+
+    def any_row(condition: Column) -> Column:
+        return F.max(F.coalesce(condition, F.lit(False))).over(year)
+
+    years, weight = F.col("person_years"), F.col("weight")
+    r = ratios.withColumn("_lw", F.col("historical_benchmark") * years)
+    r = r.withColumns({"_sum": total(F.col("_lw")), "_gated": any_row((years > 0) & F.col("historical_benchmark").isNull())})
+    r = r.withColumn("weight", F.when(~F.col("_gated") & (F.col("_sum") != 0), F.col("_lw") / F.col("_sum")))
+
+    def weighted(ratio: str) -> Column:
+        return F.when(any_row(weight.isNotNull()) & ~any_row((weight > 0) & F.col(ratio).isNull()), total(weight * F.col(ratio)))
+
+    out = r.withColumns({"aggregate_ratio": weighted("risk_ratio"), "aggregate_cap": weighted("demographic_ratio") + F.lit(cap)})
     ar, ac, rr = F.col("aggregate_ratio"), F.col("aggregate_cap"), F.col("risk_ratio")
     binding = F.when(ar.isNull() | ac.isNull(), F.lit(None).cast("boolean")).otherwise(ar > ac)
     final = (F.when(ar.isNull() | ac.isNull() | rr.isNull(), F.lit(None).cast("double"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acoflow.operators import members
 from acoflow.operators import projection as proj
-from acoflow.operators import reports, risk, settlement
+from acoflow.operators import provenance, reports, risk, settlement
 from acoflow.sources.config import typed_agreements, typed_bands
 from acoflow.sources.publish import new_run_id
 from acoflow.sources.raw import read_raw
@@ -183,7 +183,7 @@ class Frames:
 
     @cached_property
     def assigned(self) -> DataFrame:
-        return members.assigned_months(self.decoded, self.pins, self.resolved)
+        return members.assigned_months(self.decoded, self.pins, self.persons, self.claims_xref, self.exclusion_xref)
 
     @cached_property
     def spine(self) -> DataFrame:
@@ -248,7 +248,7 @@ class Frames:
 
     @cached_property
     def settled_ratios(self) -> DataFrame:
-        return settlement.settlement_cohort_ratios(self.settled_months, self.risk_table, self.history)
+        return settlement.settlement_cohort_ratios(self.population_months, self.risk_table, self.history)
 
     @cached_property
     def settled_cap(self) -> DataFrame:
@@ -290,8 +290,9 @@ class Frames:
 
     @cached_property
     def aco_quarter(self) -> DataFrame:
-        return risk.aco_quarter_fact(self.current_savings, self.serving, self.quarters, self.ratios,
-                                     self.settled_cap, self.risk_table)
+        return risk.aco_quarter_fact(self.current_savings, self.serving, self.quarters, self.ratios, self.pairings,
+                                     provenance.score_basis(self.member_risk), self.risk_settled, self.settled_cap,
+                                     self.savings_settled)
 
     @cached_property
     def rates(self) -> DataFrame:

@@ -88,8 +88,22 @@ def test_flat_rate_reconciles(spark):
 
 
 def test_conformed_sheet_identity(spark):
-    good = spark.createDataFrame([("BY1",), ("Benchmark",)], "by_label string")
-    bad = spark.createDataFrame([("Q1",)], "by_label string")
-    assert chk.check_conformed_sheet_identity({"historical_benchmark": good}).count() == 0
-    assert [r["table_name"] for r in chk.check_conformed_sheet_identity({"historical_benchmark": bad}).collect()] == [
-        "historical_benchmark"]
+    table_1 = spark.createDataFrame([("BY1", "A"), ("Benchmark", "L")], "by_label string, section_code string")
+    table_2 = spark.createDataFrame([("BY1", "E"), ("BY2", "E")], "by_label string, section_code string")
+    right = {"historical_benchmark": table_1, "trend_factors": table_2}
+    swapped = {"historical_benchmark": table_2, "trend_factors": table_1}
+    assert chk.check_conformed_sheet_identity(right).count() == 0
+    assert {r["table_name"] for r in chk.check_conformed_sheet_identity(swapped).collect()} == set(right)
+
+
+def test_facts_share_projection(spark):
+    quarters = spark.createDataFrame(
+        [(2025, "A1", "2025Q3", "S1", True), (2025, "A1", "2025Q2", "S1", False), (2026, "A1", "2026Q1", "S2", True)],
+        "performance_year int, aco_id string, period string, benchmark_submission_id string, is_serving_projection boolean")
+
+    def member(period):
+        return spark.createDataFrame([(2025, True, "A1", period, "S1"), (2024, False, None, None, None)],
+                                     "year_nbr int, has_benchmark boolean, benchmark_aco_id string, benchmark_period string,"
+                                     " benchmark_submission_id string")
+    assert chk.check_facts_share_projection(quarters, member("2025Q3")).count() == 0
+    assert [r["year_nbr"] for r in chk.check_facts_share_projection(quarters, member("2025Q2")).collect()] == [2025]

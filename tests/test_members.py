@@ -37,18 +37,21 @@ def _row(mbi, month, flag, agdu, file_name, file_date, monthly=None):
     return (mbi, month, flag, 1, 0, "V24", None, None, agdu, None, *scores, file_name, file_date)
 
 
+def _no_crosswalks(spark, spine):
+    """The people of the spine and two empty crosswalks."""
+    return (mem.known_persons(spine), spark.createDataFrame([], "prvs_num string, crnt_num string"),
+            spark.createDataFrame([], "performance_year string, report_month string, current_bene_mbi string,"
+                                      " previous_bene_mbi string, file_date string, file_path string"))
+
+
 def test_flag_wins_and_keeps_score_column_score(spark):
     # Ids and file names below are made up for the test.
     rows = [_row("MBI00000001", "202503", 2, 1.25, "P.A1.ACO.QALR.2025Q1.D259999.T1", datetime.date(2025, 4, 1))]
     a = spark.createDataFrame(rows, ASSIGN)
     spine = spark.createDataFrame([("MBI00000001", "ds", "202503")], "person_id string, data_source string, year_month string")
     decoded = mem.decode_assignments(a)
-    resolved = mem.resolve_identifiers(decoded, mem.known_persons(spine),
-                                       spark.createDataFrame([], "prvs_num string, crnt_num string"),
-                                       spark.createDataFrame([], "performance_year string, report_month string,"
-                                                                 " current_bene_mbi string, previous_bene_mbi string,"
-                                                                 " file_date string, file_path string"))
-    assigned = mem.assigned_months(decoded, mem.pin_deliveries(decoded), resolved)
+    lookups = _no_crosswalks(spark, spine)
+    assigned = mem.assigned_months(decoded, mem.pin_deliveries(decoded), *lookups)
     empty_cohorts = spark.createDataFrame([], "person_id string, data_source string, year_month string,"
                                               " is_dual boolean, eligibility_type string")
     r = mem.member_month_risk(spine, assigned, empty_cohorts).first()
@@ -67,18 +70,14 @@ def test_month_known_only_to_later_package_is_unassigned(spark):
     assert pins == {2025: 2025}
     spine = spark.createDataFrame([("MBI00000002", "ds", "202506"), ("MBI00000003", "ds", "202506")],
                                   "person_id string, data_source string, year_month string")
-    resolved = mem.resolve_identifiers(decoded, mem.known_persons(spine),
-                                       spark.createDataFrame([], "prvs_num string, crnt_num string"),
-                                       spark.createDataFrame([], "performance_year string, report_month string,"
-                                                                 " current_bene_mbi string, previous_bene_mbi string,"
-                                                                 " file_date string, file_path string"))
-    assigned = {r["person_id"]: r for r in mem.assigned_months(decoded, mem.pin_deliveries(decoded), resolved).collect()}
+    lookups = _no_crosswalks(spark, spine)
+    assigned = {r["person_id"]: r for r in mem.assigned_months(decoded, mem.pin_deliveries(decoded), *lookups).collect()}
     assert assigned["MBI00000002"]["is_assigned"] is False
     assert assigned["MBI00000003"]["is_assigned"] is True
     empty_cohorts = spark.createDataFrame([], "person_id string, data_source string, year_month string,"
                                               " is_dual boolean, eligibility_type string")
     risk = {r["person_id"]: r for r in mem.member_month_risk(spine, mem.assigned_months(
-        decoded, mem.pin_deliveries(decoded), resolved), empty_cohorts).collect()}
+        decoded, mem.pin_deliveries(decoded), *lookups), empty_cohorts).collect()}
     assert risk["MBI00000002"]["risk_score"] is None
     assert risk["MBI00000002"]["enrollment_type"] == "aged_non_dual"
     assert risk["MBI00000003"]["risk_score"] == 0.8
