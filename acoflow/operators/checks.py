@@ -483,7 +483,7 @@ def check_calculable_flag(blended: DataFrame, savings: DataFrame) -> DataFrame:
 
 
 def check_settlement_mapped(mapped: DataFrame) -> DataFrame:
-    """Values of the preferred delivery that no settlement field reads (Table 1: detail rows only)."""
+    """Values of any delivery that no settlement field reads (Table 1: detail rows only)."""
     entries = [(t, s, k, col, c) for t, s, k, col, c in _field_entries()]
     for code, _ in HISTORY_FIELDS:
         entries += [("1", code, "DETAIL", by, c) for by in ("BY1", "BY2", "BY3") for c in COHORTS]
@@ -494,7 +494,7 @@ def check_settlement_mapped(mapped: DataFrame) -> DataFrame:
     entries += [("A1", None, "DETAIL", letter, "weighted_average") for letter, _ in RISK_FIELDS if letter not in "DG"]
     read = mapped.sparkSession.createDataFrame(
         entries, "table_code string, section_key string, row_kind string, column_key string, enrollment_type string")
-    cells = mapped.filter(F.col("is_preferred_submission") & ~F.col("is_placeholder")
+    cells = mapped.filter(~F.col("is_placeholder")
                           & ((F.col("table_code") != "1") | (F.col("row_kind") == "DETAIL")))
     keys = ["table_code", "section_key", "row_kind", "column_key", "enrollment_type"]
     # The map of read cells has a fixed size, so it is broadcast.
