@@ -29,7 +29,7 @@ from acoflow.llm.texts import run_hashes, word_hashes
 
 SHINGLE = 5
 CONTAINED = 0.8
-SMALLEST = 8  # shingles of the smallest size class; each class is twice as large
+SMALLEST = 4  # shingles of the smallest size class; each class is twice as large
 BLOCK = 10_000  # items searched at once; bounds what tasks receive
 SLAB = 1 << 14  # shingles hashed at once
 

@@ -33,7 +33,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = re.compile(r"auth|bearer|credential|private|passphrase|pwd|secret|token|signature|[_ -]key",
                        re.ASCII | re.IGNORECASE)
 REACH = 40
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16  # characters of a string worth measuring
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 AROUND = 2000  # characters on each side that prime the dictionary
 NOVELTY = 0.8  # marginal bytes per character from which a string counts as random
 
@@ -63,11 +64,10 @@ def novel_strings(text: str) -> Iterator[tuple[int, int]]:
     """Strings near a sensitive word that mix kinds of characters and hardly compress."""
     done = 0
     for word in SENSITIVE.finditer(text):
-        line = text.find("\n", word.end())
-        line = len(text) if line < 0 else line
-        found = CANDIDATE.search(text, max(done, word.end()), line)
-        if not found or found.start() > word.end() + REACH:
+        near = CANDIDATE.search(text, max(done, word.end()), word.end() + REACH + SHORTEST)
+        if not near or "\n" in text[word.end():near.start()]:
             continue
+        found = CANDIDATE.match(text, near.start())
         done, string = found.end(), found[0]
         kinds = sum(bool(re.search(x, string)) for x in ("[a-z]", "[A-Z]", "[0-9]"))
         around = text[max(0, found.start() - AROUND):found.start()] + text[found.end():found.end() + AROUND]

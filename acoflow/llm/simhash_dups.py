@@ -7,7 +7,8 @@ blocks; two that differ in three bits agree in at least two blocks, so comparing
 only fingerprints with two equal blocks loses no link.
 
 Texts of fewer than three words hash as one shingle. Wordless and null texts have
-fingerprint zero and are linked like any other. Letters A-Z are lower-cased.
+fingerprint zero and are linked like any other. Letters A-Z are lower-cased. A
+group whose rows all lack a doc_id has none either.
 """
 
 from __future__ import annotations
@@ -102,22 +103,38 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     return met.select(F.explode(linked("prints")).alias("link")).select("link.*").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, print, component_id) per row of `docs`; component_id is the group's smallest doc_id."""
-    prints = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("print")), "fingerprints")
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
+def grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """Per row of `docs`: its `doc` (a struct of doc_id and text hash), its `print`, and `first`, the
+    smallest `doc` of its group. Missing ids come last."""
+    doc = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    prints = stored(docs.select(doc.alias("doc"), fingerprint(F.col("text"), shingle).alias("print")), "fingerprints")
+    firsts = prints.groupBy("print").agg(F.min("doc").alias("first"))
     roots = stored(connected_components(close_pairs(firsts, max_bits)), "fingerprint-groups")
     joined = firsts.join(roots, F.col("print") == F.col("node"), "left").select(
         "print", "first", F.coalesce("root", "print").alias("root"))
-    groups = joined.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(joined.join(groups, "root").select("print", "component_id"), "print").select(
-        "doc_id", "print", "component_id")
+    groups = joined.groupBy("root").agg(F.min("first").alias("first"))
+    return prints.join(joined.select("print", "root").join(groups, "root").select("print", "first"), "print")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """(doc_id, print, component_id) per row of `docs`; component_id is the group's smallest doc_id."""
+    return grouped(docs, shingle, max_bits).select("doc.doc_id", "print", F.col("first.doc_id").alias("component_id"))
 
 
 def keep_first(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest doc_id of each group, once if its row repeats."""
-    others = near_duplicates(docs, shingle, max_bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group: the one with the smallest doc_id. Rows are told apart by doc_id and
+    text, so different texts under one id are judged separately; of equal rows, one stays."""
+    rows = grouped(docs, shingle, max_bits)
+    others = rows.where("doc <> first").select("doc.*").distinct()
+    again = rows.where("doc = first").groupBy("doc").agg(F.count("*").alias("n")).where("n > 1").select("doc.*")
+
+    def same(found):
+        return docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
+    kept = docs.join(others, same(others), "left_anti")
+    if again.isEmpty():
+        return kept
+    return kept.join(again, same(again), "left_anti").union(
+        docs.join(again, same(again), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def group_documents(spark: SparkSession, location: str) -> DataFrame:

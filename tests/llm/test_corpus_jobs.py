@@ -55,6 +55,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert kept.columns == docs.columns and {x.doc_id for x in kept.collect()} == set(want.values())
 
 
+def test_repeated_rows_and_ids_keep_one_of_each_group(spark):
+    a, b, c = (prose(300 + i, 80, 4000) for i in range(3))
+    rows = [(1, a), (2, b), (2, b), (2, a), (3, c), (None, c), (None, b), (4, None), (None, "")]
+    lone = prose(304, 80, 4000)
+    docs = spark.createDataFrame(rows + [(None, lone), (None, lone)], "doc_id long, text string")
+    kept = simhash_dups.keep_first(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (3, c), (4, None), (None, lone)], key=str)
+
+
 def test_large_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash_dups, "CHUNK", 7)
     rng = random.Random(1)
