@@ -1,26 +1,23 @@
 -- Ranking windows without exactly one latest file, or with two files sharing a submission id.
 with files as (
-    select sheet, aco_id, performance_year, period, file_path, max(file_date) as fd, max(submission_id) as submission_id
-    from report_cells group by sheet, aco_id, performance_year, period, file_path
+    select sheet, aco_id, performance_year, file_path, max(submission_id) as submission_id, max(file_date) as fd,
+           case when sheet like 'qexpu%' then max(period) end as period,
+           case when sheet = 'aexpu_table_1' then max(benchmark_year) end as benchmark_year
+    from report_cells
+    where sheet <> 'aexpu_table_1' or coalesce(submission_id, '') not like 'STLMT.%'
+    group by sheet, aco_id, performance_year, file_path
 ),
 ranked as (
-    select *, dense_rank() over (partition by sheet, aco_id, performance_year, period
-                                 order by fd desc nulls last, submission_id desc nulls last, file_path desc nulls last) as rk
+    select *, rank() over (partition by sheet, aco_id, performance_year, period, benchmark_year
+                           order by fd desc nulls last, submission_id desc nulls last, file_path desc nulls last) as rk
     from files
 ),
-shared as (
-    select sheet, aco_id, performance_year, period, count(*) filter (where n > 1) as shared_submission_count
-    from (select sheet, aco_id, performance_year, period, submission_id, count(distinct file_path) as n
-          from ranked group by sheet, aco_id, performance_year, period, submission_id)
-    group by sheet, aco_id, performance_year, period
-),
-latest as (
-    select sheet, aco_id, performance_year, period, count(distinct case when rk = 1 then file_path end) as latest_file_count
-    from ranked group by sheet, aco_id, performance_year, period
+submissions as (
+    select sheet, aco_id, performance_year, period, benchmark_year, submission_id,
+           count(*) as files, count(*) filter (where rk = 1) as latest
+    from ranked group by all
 )
-select l.sheet, l.aco_id, l.performance_year, l.period, l.latest_file_count,
-       coalesce(s.shared_submission_count, 0) as shared_submission_count
-from latest l
-left join shared s on s.sheet is not distinct from l.sheet and s.aco_id is not distinct from l.aco_id
-                  and s.performance_year is not distinct from l.performance_year and s.period is not distinct from l.period
-where l.latest_file_count <> 1 or coalesce(s.shared_submission_count, 0) > 0
+select sheet, aco_id, performance_year, period, benchmark_year, cast(sum(latest) as bigint) as latest_file_count,
+       count(*) filter (where files > 1) as shared_submission_count
+from submissions group by all
+having sum(latest) <> 1 or count(*) filter (where files > 1) > 0

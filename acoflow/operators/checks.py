@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from acoflow.functions.cohorts import COHORTS, cohort_of_label, flag_cohort
 from acoflow.functions.maths import fixed_sum
+from acoflow.functions.ordering import delivery_order
 from acoflow.operators.projection import quarter_number
 from acoflow.operators.settlement import SAVINGS_OUTCOMES
 from acoflow.operators.settlement_fields import (HISTORY_BENCHMARK_FIELDS, HISTORY_FIELDS, RENORMALIZATION_BLOCKS,
@@ -71,15 +72,25 @@ def check_cohorts_mapped(cells: DataFrame) -> DataFrame:
             .groupBy("sheet", "row_label").agg(F.count(F.lit(1)).alias("cell_count")))
 
 
-def check_one_latest_delivery(ranked_files: DataFrame) -> DataFrame:
-    keys = ["sheet", "aco_id", "performance_year", "period"]
-    per_sub = (ranked_files.groupBy(*keys, "submission_id").agg(F.countDistinct("file_path").alias("_n"))
-               .groupBy(*keys).agg(F.count(F.when(F.col("_n") > 1, 1)).alias("shared_submission_count")))
-    latest = ranked_files.groupBy(*keys).agg(
-        F.countDistinct(F.when(F.col("is_latest_submission"), F.col("file_path"))).alias("latest_file_count"))
-    j = latest.join(per_sub, [latest[k].eqNullSafe(per_sub[k]) for k in keys], "left")
-    return (j.select(*[latest[k] for k in keys], "latest_file_count",
-                     F.coalesce("shared_submission_count", F.lit(0)).cast("bigint").alias("shared_submission_count"))
+def check_one_latest_delivery(cells: DataFrame) -> DataFrame:
+    """Ranking windows without exactly one latest file, or with two files of one submission.
+
+    Quarterly sheets have a window per period and annual workbooks one per
+    benchmark year, since one delivery ships a workbook for each.
+    """
+    annual, quarterly = F.col("sheet") == "aexpu_table_1", F.col("sheet").startswith("qexpu")
+    files = (cells.filter(~annual | ~F.coalesce(F.col("submission_id").startswith("STLMT."), F.lit(False)))
+             .groupBy("sheet", "aco_id", "performance_year", "submission_id", "file_path")
+             .agg(*[F.max(c).alias(c) for c in ("period", "benchmark_year", "file_date")])
+             .withColumn("period", F.when(quarterly, F.col("period")))
+             .withColumn("benchmark_year", F.when(annual, F.col("benchmark_year"))))
+    keys = ["sheet", "aco_id", "performance_year", "period", "benchmark_year"]
+    newest_first = Window.partitionBy(*keys).orderBy(*delivery_order())
+    of_submission = Window.partitionBy(*keys, "submission_id").orderBy("file_path")
+    ranked = (files.withColumn("_rank", F.rank().over(newest_first))
+              .withColumn("_nth", F.row_number().over(of_submission)))
+    return (ranked.groupBy(*keys).agg(F.count(F.when(F.col("_rank") == 1, 1)).alias("latest_file_count"),
+                                      F.count(F.when(F.col("_nth") == 2, 1)).alias("shared_submission_count"))
             .filter((F.col("latest_file_count") != 1) | (F.col("shared_submission_count") > 0)))
 
 

@@ -297,7 +297,7 @@ def check_cohorts_mapped(spark, location):
 
 
 def check_one_latest_delivery(spark, location):
-    return chk.check_one_latest_delivery(rep.rank_deliveries(_fr(spark, location).cells))
+    return chk.check_one_latest_delivery(_fr(spark, location).cells)
 
 
 def check_delivery_dating(spark, location):
@@ -504,7 +504,7 @@ def all_checks(fr: Frames) -> dict[str, DataFrame]:
     return {
         "check_report_cell_grain": chk.check_report_cell_grain(fr.cells),
         "check_cohorts_mapped": chk.check_cohorts_mapped(fr.cells),
-        "check_one_latest_delivery": chk.check_one_latest_delivery(ranked),
+        "check_one_latest_delivery": chk.check_one_latest_delivery(fr.cells),
         "check_delivery_dating": chk.check_delivery_dating(ranked),
         "check_one_file_per_base_year": chk.check_one_file_per_base_year(fr.annual),
         "check_base_ratio_is_one": chk.check_base_ratio_is_one(risk_scores),

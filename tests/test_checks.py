@@ -55,6 +55,22 @@ def test_weighted_average(spark):
     assert chk.check_weighted_average(spark.createDataFrame(bad, cols)).count() == 1
 
 
+def test_one_latest_delivery(spark):
+    """A submission may ship one annual workbook per benchmark year, but not two for the same one."""
+    cells = [("aexpu_table_1", "D1", "D1", year, f"D1-{year}") for year in ("2022", "2023", "2024")]
+    cells += [("aexpu_table_1", "STLMT.1", "STLMT.1", "2024", f"settled-{i}") for i in range(2)]
+    cells += [("qexpu_table_1", "D2", quarter, None, f"D2-{quarter}") for quarter in ("2025Q1", "2025Q2")]
+    schema = "sheet string, submission_id string, period string, benchmark_year string, file_path string"
+
+    def found(rows):
+        df = spark.createDataFrame(rows, schema).selectExpr(
+            "*", "'A1' aco_id", "'2025' performance_year", "cast(null as date) file_date")
+        return [tuple(r)[3:] for r in chk.check_one_latest_delivery(df).collect()]
+    assert found(cells * 2) == []
+    assert found(cells + [("aexpu_table_1", "D1", "D1", "2024", "again")]) == [(None, "2024", 1, 1)]
+    assert found(cells + [("qexpu_table_1", "D2", "2025Q2", None, "again")]) == [("2025Q2", None, 1, 1)]
+
+
 def test_report_cell_grain(spark, data_dir):
     cells = spark.read.parquet(f"{data_dir}/sf0.001/report_cells.parquet")
     assert chk.check_report_cell_grain(cells).count() == 0
