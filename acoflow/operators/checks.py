@@ -59,7 +59,7 @@ def _rel_differs(a: Column, b: Column, tol: float, floor_one: bool = True) -> Co
 # Report workbooks.
 def check_report_cell_grain(cells: DataFrame) -> DataFrame:
     keys = ["sheet", "file_path", "row_num", "column_group_label", "column_label"]
-    return cells.groupBy(*keys).agg(F.count(F.lit(1)).alias("cell_count")).filter("cell_count > 1")
+    return check_grain(cells, keys).withColumnRenamed("row_count", "cell_count")
 
 
 def check_cohorts_mapped(cells: DataFrame) -> DataFrame:
@@ -231,7 +231,7 @@ def check_flag_decides_cohort(member_risk: DataFrame) -> DataFrame:
 
 
 def check_member_month_id_unique(spend: DataFrame, col: str = "member_month_id") -> DataFrame:
-    return spend.groupBy(col).agg(F.count(F.lit(1)).alias("row_count")).filter("row_count > 1")
+    return check_unique(spend, col)
 
 
 def check_member_fact_one_to_one(spend: DataFrame, fact: DataFrame) -> DataFrame:
