@@ -10,8 +10,9 @@ document. A word stays if no removed window covers it.
 2. Equal passages are reduced to the first. All later ones are repeats throughout.
 3. The first ones are dealt into shards by anchor. A shard indexes its passages with
    an FM-index, and a backward search over its wavelet tree finds for each window all
-   places where it starts, of which the earliest counts. Passages of an anchor
-   with very many of them are cut into windows and dealt by their words instead.
+   places where it starts, of which the earliest counts.
+4. Passages of an anchor with very many of them are cut into windows instead, and an
+   aggregate keeps the first of equal ones, so a phrase may stand in every document.
 
 Null texts and texts of fewer than 20 words keep all their words. Rows with equal
 doc_id count as one document, whose windows don't repeat each other. Rows without
@@ -89,35 +90,40 @@ def new_windows(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": docs[new], "start": starts[new]})
 
 
+def with_words(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """`pieces` (doc_id, anchor, start, n) with `words`, the text of their `n` windows."""
+    def cut(texts: pd.Series, starts: pd.Series, counts: pd.Series) -> pd.Series:
+        split = map(bytes.split, texts)
+        return pd.Series([[b" ".join(words[a:end]) if (end := a + n + WINDOW - 1) <= len(words) else None
+                           for a, n in zip(s, c)] for words, s, c in zip(split, starts, counts)], dtype=object)
+    cut_out = text_udf("array<binary>")(cut)
+    wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("wanted"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(wanted, "doc_id")
+    cuts = texts.select("doc_id", "wanted", cut_out("text", "wanted.start", "wanted.n").alias("words"))
+    return cuts.select("doc_id", F.explode(F.arrays_zip("wanted", "words")).alias("x")).select(
+        "doc_id", "x.wanted.*", "x.words").where("words is not null")
+
+
 def repeats(docs: DataFrame) -> DataFrame:
-    """Per document with repeated anchors: `suspects`, its passages that have one, and `new`, the
-    windows in them that start nowhere earlier."""
+    """Per document with repeated anchors, the `marks` that `kept_words` reads: its passages that have
+    one, and the windows in them that start nowhere earlier."""
     found = passages(docs)
     shared = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     suspects = stored(found.join(shared, "anchor"), "suspect-passages")
     firsts = suspects.groupBy("anchor", "print").agg(F.min(F.struct("doc_id", "start", "n")).alias("first"))
     firsts = stored(firsts.select("anchor", "first.*"), "first-passages")
-    crowded = firsts.groupBy("anchor").agg((F.count("*") > MANY).alias("crowded")).where("crowded")
-    marked = firsts.join(crowded, "anchor", "left").withColumn("crowded", F.col("crowded").isNotNull())
-    pieces = F.when(F.col("crowded"), F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).otherwise(F.array(F.lit(0).cast("long")))
-    wanted = marked.select("doc_id", "anchor", "crowded", "start", "n", F.explode(pieces).alias("skip")).groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "crowded", (F.col("start") + F.col("skip")).alias("start"),
-                                F.when(F.col("crowded"), 1).otherwise(F.col("n")).alias("n"))).alias("wanted"))
+    crowded = firsts.groupBy("anchor").agg(F.count("*").alias("times")).where(F.col("times") > MANY).select("anchor")
 
-    def cut(texts: pd.Series, starts: pd.Series, counts: pd.Series) -> pd.Series:
-        split = map(bytes.split, texts)
-        return pd.Series([[b" ".join(words[a:a + n + WINDOW - 1]) for a, n in zip(s, c)]
-                          for words, s, c in zip(split, starts, counts)], dtype=object)
-    cut_out = text_udf("array<binary>")(cut)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(wanted, "doc_id")
-    cuts = texts.select("doc_id", "wanted", cut_out("text", "wanted.start", "wanted.n").alias("words"))
-    rows = cuts.select("doc_id", F.explode(F.arrays_zip("wanted", "words")).alias("x")).select(
-        "doc_id", "x.wanted.start", "x.words", F.when(F.col("x.wanted.crowded"), F.xxhash64("x.words"))
-        .otherwise(F.col("x.wanted.anchor")).alias("key"))
     shards = max(1, firsts.count() // SHARD)
-    new = rows.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard").applyInPandas(
-        new_windows, "doc_id long, start long")
-    both = suspects.select("doc_id", "start", "n").union(new.select("doc_id", "start", F.lit(0).cast("long")))
+    rows = with_words(docs, firsts.join(crowded, "anchor", "left_anti"))
+    new = rows.select("doc_id", "start", "words", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).groupBy(
+        "shard").applyInPandas(new_windows, "doc_id long, start long")
+
+    each = F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("start")
+    windows = with_words(docs, firsts.join(crowded, "anchor").select("doc_id", "anchor", each, F.lit(1).alias("n")))
+    oldest = windows.groupBy("words").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
+
+    both = suspects.select("doc_id", "start", "n").union(new.union(oldest).select("doc_id", "start", F.lit(0).cast("long")))
     return both.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("marks"))
 
 

@@ -104,6 +104,19 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, many):
         assert found[i].text == (text if len(kept) == n else b" ".join(kept).decode())
 
 
+def test_phrase_in_every_document_reaches_no_index_twice(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "MANY", 3)
+    search = repeated_passages.new_windows
+
+    def checked(shard):
+        assert not shard.words.duplicated().any()
+        return search(shard)
+    monkeypatch.setattr(repeated_passages, "new_windows", checked)
+    texts = [f"{prose(400 + i, 30, 4000)} {prose(7, 25)} {prose(500 + i, 30, 4000)}" for i in range(60)]
+    found, want = by_id(repeated_passages.without_repeats(documents(spark, texts))), plain_rest(texts)
+    assert all(found[i].text.encode().split() == kept for i, (_, kept) in want.items())
+
+
 def test_index_finds_every_occurrence():
     text = np.append(np.random.default_rng(0).integers(0, 5, 3000), 5)
     starts = np.arange(0, 2990, 7)
