@@ -16,7 +16,7 @@ document. A word stays if no removed window covers it.
 
 Null texts and texts of fewer than 20 words keep all their words. Rows with equal
 doc_id count as one document, whose windows don't repeat each other. Rows without
-a doc_id keep their words.
+a doc_id keep their words, and no other row loses words to them.
 """
 
 from __future__ import annotations
@@ -107,6 +107,7 @@ def with_words(docs: DataFrame, pieces: DataFrame) -> DataFrame:
 def repeats(docs: DataFrame) -> DataFrame:
     """Per document with repeated anchors, the `marks` that `kept_words` reads: its passages that have
     one, and the windows in them that start nowhere earlier."""
+    docs = docs.where("doc_id is not null")
     found = passages(docs)
     shared = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     suspects = stored(found.join(shared, "anchor"), "suspect-passages")

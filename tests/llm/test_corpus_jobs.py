@@ -117,6 +117,13 @@ def test_phrase_in_every_document_reaches_no_index_twice(spark, monkeypatch):
     assert all(found[i].text.encode().split() == kept for i, (_, kept) in want.items())
 
 
+def test_rows_without_an_id_take_no_words_from_others(spark):
+    text, other = prose(600, 50), prose(601, 50)
+    rows = [(None, text), (None, text), (1, text), (2, other), (3, other)]
+    kept = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([*rows[:4], (3, "")], key=str)
+
+
 def test_index_finds_every_occurrence():
     text = np.append(np.random.default_rng(0).integers(0, 5, 3000), 5)
     starts = np.arange(0, 2990, 7)
