@@ -5,6 +5,7 @@ access key id, and a long hexadecimal string. Credentials of no known shape are
 found by novelty: a long string close behind a sensitive word is compressed with
 a zstandard dictionary of the text around it and of common identifiers. Names,
 paths and prose reuse pieces of that dictionary and shrink; random strings don't.
+Other copies of the string are no part of the dictionary.
 
 A null text counts as empty and has no spans. Spans count code points and
 exclude their end. Overlapping spans of different kinds are all reported.
@@ -13,6 +14,7 @@ exclude their end. Overlapping spans of different kinds are all reported.
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
 
@@ -37,6 +39,8 @@ SHORTEST = 16  # characters of a string worth measuring
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 AROUND = 2000  # characters on each side that prime the dictionary
 NOVELTY = 0.8  # marginal bytes per character from which a string counts as random
+LONG = 64  # characters from which the compressor also codes single characters by frequency
+ENTROPY = 0.9  # the same for long strings, as a share of what random ones of equal alphabet take
 
 IDENTIFIERS = (
     "account address application array authorization background boolean button callback certificate class client "
@@ -60,6 +64,27 @@ def marginal_bytes(candidate: str, around: str, identifiers: bytes = IDENTIFIERS
     return len(press.compress(candidate.encode())) - len(press.compress(b""))
 
 
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text on both sides of a string, without other copies of it."""
+    string, reach = text[start:end], AROUND + end - start
+    before = text[max(0, start - reach):start].replace(string, " ")[-AROUND:]
+    return before + text[end:end + reach].replace(string, " ")[:AROUND]
+
+
+def random_bytes(string: str) -> int:
+    """Compressed size of a random string with the length and the alphabet of `string`."""
+    drawn = "".join(random.Random(0).choices(sorted(set(string)), k=len(string)))
+    return marginal_bytes(drawn, "", b"")
+
+
+def is_novel(text: str, start: int, end: int) -> bool:
+    string = text[start:end]
+    if sum(bool(re.search(x, string)) for x in ("[a-z]", "[A-Z]", "[0-9]")) < 2:
+        return False
+    size = marginal_bytes(string, surroundings(text, start, end))
+    return size >= NOVELTY * len(string) or len(string) >= LONG and size >= ENTROPY * random_bytes(string)
+
+
 def novel_strings(text: str) -> Iterator[tuple[int, int]]:
     """Strings near a sensitive word that mix kinds of characters and hardly compress."""
     done = 0
@@ -68,10 +93,8 @@ def novel_strings(text: str) -> Iterator[tuple[int, int]]:
         if not near or "\n" in text[word.end():near.start()]:
             continue
         found = CANDIDATE.match(text, near.start())
-        done, string = found.end(), found[0]
-        kinds = sum(bool(re.search(x, string)) for x in ("[a-z]", "[A-Z]", "[0-9]"))
-        around = text[max(0, found.start() - AROUND):found.start()] + text[found.end():found.end() + AROUND]
-        if kinds > 1 and marginal_bytes(string, around) >= NOVELTY * len(string):
+        done = found.end()
+        if is_novel(text, *found.span()):
             yield found.span()
 
 
