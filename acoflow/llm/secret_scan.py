@@ -2,7 +2,7 @@
 
 Three shapes are always reported: an assignment to a password-like name, an
 access key id, and a long hexadecimal string. Credentials of no known shape are
-found by novelty: a long string close behind a sensitive word is compressed with
+found by novelty: each long string close behind a sensitive word is compressed with
 a zstandard dictionary of the text around it and of common identifiers. Names,
 paths and prose reuse pieces of that dictionary and shrink; random strings don't.
 Other copies of the string are no part of the dictionary.
@@ -36,7 +36,8 @@ SENSITIVE = re.compile(r"auth|bearer|credential|private|passphrase|pwd|secret|to
                        re.ASCII | re.IGNORECASE)
 REACH = 40
 SHORTEST = 16  # characters of a string worth measuring
-CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+PART = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+CANDIDATE = re.compile(rf"{PART.pattern}(?:\.[A-Za-z0-9+/_=-]+)*")  # a signed token joins its parts by dots
 AROUND = 2000  # characters on each side that prime the dictionary
 NOVELTY = 0.8  # marginal bytes per character from which a string counts as random
 LONG = 64  # characters from which the compressor also codes single characters by frequency
@@ -86,16 +87,17 @@ def is_novel(text: str, start: int, end: int) -> bool:
 
 
 def novel_strings(text: str) -> Iterator[tuple[int, int]]:
-    """Strings near a sensitive word that mix kinds of characters and hardly compress."""
+    """Strings near a sensitive word of which a part mixes kinds of characters and hardly compresses."""
     done = 0
     for word in SENSITIVE.finditer(text):
-        near = CANDIDATE.search(text, max(done, word.end()), word.end() + REACH + SHORTEST)
-        if not near or "\n" in text[word.end():near.start()]:
-            continue
-        found = CANDIDATE.match(text, near.start())
-        done = found.end()
-        if is_novel(text, *found.span()):
-            yield found.span()
+        end = word.end() + REACH + SHORTEST
+        line = text.find("\n", word.end(), end)
+        done = max(done, word.end())
+        while near := CANDIDATE.search(text, done, end if line < 0 else line):
+            found = CANDIDATE.match(text, near.start())
+            done = found.end()
+            if any(is_novel(text, *part.span()) for part in PART.finditer(text, *found.span())):
+                yield found.span()
 
 
 def find_spans(text: str | None) -> list[tuple[int, int, int]]:
