@@ -586,6 +586,7 @@ def check_flat_rate_reconciles(fact: DataFrame, serving: DataFrame, inputs: Data
                         quarter_number(F.col("period")).alias("quarter_num"))
     # One serving projection per year: bounded by the number of years.
     months = (fact.filter(F.col("has_benchmark") & F.coalesce(F.col("is_assigned"), F.lit(False)))
+              .select("year_nbr", "year_month", "flat_rate")
               .join(F.broadcast(sv), "year_nbr")
               .filter(F.substring("year_month", 5, 2).try_cast("int") <= F.col("quarter_num") * 3))
     observed = months.groupBy("year_nbr", "aco_id", "period", "benchmark_submission_id", "quarter_num").agg(
