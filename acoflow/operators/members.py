@@ -76,8 +76,8 @@ def monthly_score(month_text: Column, prefix: str = "bene_rsk_r_scre_") -> Colum
     return out
 
 
-def decode_assignments(assignments: DataFrame) -> DataFrame:
-    """Assignment rows decoded: cohorts, scores, package year and reported year."""
+def decode_assignments(assignments: DataFrame, with_scores: bool = False) -> DataFrame:
+    """Assignment rows decoded: cohorts, scores, package year and reported year; `with_scores` keeps all score columns."""
     score_type = None
     for col, cohort in SCORE_COLUMNS:
         score_type = (F.when(F.col(col).isNotNull(), F.lit(cohort)) if score_type is None
@@ -95,7 +95,7 @@ def decode_assignments(assignments: DataFrame) -> DataFrame:
                     F.coalesce(*[F.col(c) for c, _ in SCORE_COLUMNS]).alias("type_score"),
                     monthly_score(F.col("bene_member_month")).alias("monthly_score"), "new_enrollee",
                     delivery_year.alias("delivery_year"), file_report_year.alias("file_report_year"),
-                    "enroll_flag")
+                    "enroll_flag", *(TIE_COLUMNS[1:] if with_scores else []))
             .withColumn("report_year", F.coalesce("file_report_year", "delivery_year")))
 
 
@@ -118,12 +118,18 @@ def _with_pinned(decoded: DataFrame, pins: DataFrame) -> DataFrame:
     return j.withColumn("is_pinned", F.coalesce(F.col("_ry").isNotNull() & own_year, F.lit(False))).drop("_ry", "_pdy")
 
 
+TIE_COLUMNS = ["enroll_flag", *(c for c, _ in SCORE_COLUMNS), *(f"bene_rsk_r_scre_{m}" for m in MONTHS)]
 _WINNER_PAYLOAD = ["flag_type", "score_column_type", "type_score", "monthly_score", "new_enrollee",
                    "file_name", "file_date", "report_year", "delivery_year", "enroll_flag"]
 
 
+def lowest_first(columns: list[str]) -> Column:
+    """A struct whose maximum is the row with the lowest values, column by column, missing ones last."""
+    return F.struct(*((-F.col(c)).alias(c) for c in columns))
+
+
 def assigned_months(decoded: DataFrame, pins: DataFrame, persons: DataFrame, claims_xref: DataFrame,
-                    exclusion_xref: DataFrame) -> DataFrame:
+                    exclusion_xref: DataFrame, settle_ties: bool = False) -> DataFrame:
     """One winning assignment row per (person, month).
 
     Order: pinned first, newest file date (undated last), direct match first,
@@ -131,11 +137,15 @@ def assigned_months(decoded: DataFrame, pins: DataFrame, persons: DataFrame, cla
     First reduced per (id, month), where the direct-match flag and the id are
     constant, then per (person, month) after the id is resolved; both steps
     are aggregates that Spark combines before the shuffle.
+
+    Rows of one id, month and file may tie. With `settle_ties` the lowest flag and then
+    the lowest scores win, for which `decoded` needs those columns (see TIE_COLUMNS).
     """
     pinned = _with_pinned(decoded, pins)
+    tie = [lowest_first(TIE_COLUMNS).alias("o4")] if settle_ties else []
     per_id = (pinned.groupBy("bene_mbi_id", "year_month")
               .agg(F.max(F.struct(F.col("is_pinned").alias("o1"), F.col("file_date").alias("o2"),
-                                  F.col("file_name").alias("o3"), "is_pinned",
+                                  F.col("file_name").alias("o3"), *tie, "is_pinned",
                                   *_WINNER_PAYLOAD)).alias("_w"))
               .select("bene_mbi_id", "year_month", "_w.is_pinned", *[f"_w.{c}" for c in _WINNER_PAYLOAD]))
     joined = with_person(per_id, persons, claims_xref, exclusion_xref).filter(F.col("person_id").isNotNull())

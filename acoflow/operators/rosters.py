@@ -1,4 +1,4 @@
-"""Who is on a list: changes between assignment lists, and panels for the quality measures."""
+"""Who is on a list: changes and stays on the assignment lists, participants over time, and panels for the quality measures."""
 
 from __future__ import annotations
 
@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acoflow.functions.ordering import newest_files
+from acoflow.functions.parsing import text_date
 from acoflow.operators.care_costs import person_or_id
 
 # Quality measure -> the sheet listing those eligible for it.
 MEASURE_SHEETS = {"dm": "mcqm_dm_001ssp", "bcs": "mcqm_bcs_112ssp", "dep": "mcqm_dep_134ssp", "htn": "mcqm_htn_236ssp"}
 
 
-def membership_changes(assignments: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Everyone who joined, returned to or dropped off a quarterly assignment list since the one before.
+def listed_people(assignments: DataFrame, resolved: DataFrame) -> DataFrame:
+    """One row per person and quarterly list (numbered `n`), with the quarters before and after that have one.
 
-    Only the newest delivery of a quarter counts. Lists are reduced to their
-    distinct people first, so each person has one row per list.
+    Only the newest delivery of a quarter counts.
     """
     name = F.col("file_name")
     named = assignments.withColumn("quarter", F.substring(name, F.instr(name, ".QALR.") + 6, 6))
@@ -27,9 +27,13 @@ def membership_changes(assignments: DataFrame, resolved: DataFrame) -> DataFrame
                          F.lag("quarter").over(in_order).alias("before"), F.lead("quarter").over(in_order).alias("after"))
     ids = (named.filter("current_bene_mbi_id is not null")
            .select(F.col("current_bene_mbi_id").alias("bene_mbi_id"), "quarter", "file_name").distinct())
-    people = (person_or_id(ids, resolved).join(lists, ["quarter", "file_name"])
-              .select("person_id", "quarter", "n", "before", "after").distinct())
+    return (person_or_id(ids, resolved).join(lists, ["quarter", "file_name"])
+            .select("person_id", "quarter", "n", "before", "after").distinct())
+
 
+def membership_changes(assignments: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Everyone who joined, returned to or dropped off a quarterly assignment list since the one before."""
+    people = listed_people(assignments, resolved)
     own = Window.partitionBy("person_id").orderBy("n")
     last, following = F.lag("n").over(own), F.lead("n").over(own)
     came = F.when(last.isNull(), "joined").when(last < F.col("n") - 1, "returned")
@@ -42,6 +46,53 @@ def membership_changes(assignments: DataFrame, resolved: DataFrame) -> DataFrame
             .select("quarter", "previous_quarter", "person_id", "change"))
 
 
+def attribution_retention(assignments: DataFrame, resolved: DataFrame) -> DataFrame:
+    """How many people are still on the list after each further one, counted from the list they joined on.
+
+    A survival estimate: people listed to the end count only for the lists they were
+    seen on, and those on the first list are left out, as nobody knows when they joined.
+    Each person is reduced to one row before the stays are counted.
+    """
+    people = listed_people(assignments, resolved)
+    in_order = Window.partitionBy("person_id").orderBy("n")
+    unbroken = people.select("*", F.min("n").over(in_order).alias("first"), F.row_number().over(in_order).alias("place")).where(
+        F.col("n") == F.col("first") + F.col("place") - 1)
+    stays = unbroken.where("first > 1").groupBy("person_id").agg(
+        F.count("*").cast("int").alias("lists"), F.max_by("after", "n").isNotNull().alias("dropped"))
+    # One row per length of stay, so at most as many as there are lists.
+    lengths = stays.groupBy("lists").agg(F.count("*").alias("people"), F.count_if("dropped").alias("dropped"))
+    every = F.explode(F.sequence(F.lit(1), "lists")).alias("lists_since_joining")
+    own = F.col("lists") == F.col("lists_since_joining")
+    counted = (lengths.select("*", every).groupBy("lists_since_joining")
+               .agg((F.sum("people") - F.sum(F.when(own, F.col("people") - F.col("dropped")).otherwise(0))).alias("at_risk"),
+                    F.sum(F.when(own, F.col("dropped")).otherwise(0)).alias("dropped")).where("at_risk > 0"))
+    so_far = Window.orderBy("lists_since_joining")
+    return counted.withColumn("retention", F.product(1 - F.col("dropped") / F.col("at_risk")).over(so_far))
+
+
+ENTRY_COLUMNS = {"participants": ["tin", "legal_business_name", "effective_start_date", "effective_end_date"],
+                 "providers": ["npi", "tin", "provider_last_name", "specialty_code"]}
+ENTRY = ["npi", "tin", "legal_business_name", "effective_start_date", "effective_end_date", "provider_last_name", "specialty_code"]
+
+
+def participant_history(feeds: DataFrame) -> DataFrame:
+    """From when to when each entry stood on the participant or the provider list.
+
+    Every file is a full snapshot, so an entry is valid from the first of consecutive
+    snapshots that hold it to the first that doesn't. An entry that returns has a new row.
+    """
+    own = [F.when(F.col("feed").isin([f for f, columns in ENTRY_COLUMNS.items() if c in columns]), F.col(c)).alias(c) for c in ENTRY]
+    rows = feeds.where(F.col("feed").isin(*ENTRY_COLUMNS)).select("feed", "file_path", text_date("file_date").alias("dated"), *own)
+    files = rows.groupBy("feed", "file_path").agg(F.max("dated").alias("valid_from")).where("valid_from is not null")
+    in_order = Window.partitionBy("feed").orderBy("valid_from")  # one row per snapshot
+    snapshots = files.groupBy("feed", "valid_from").agg(F.max("file_path").alias("file_path")).select(
+        "*", F.row_number().over(in_order).alias("n"), F.lead("valid_from").over(in_order).alias("next"))
+    entries = rows.join(snapshots, ["feed", "file_path"]).select("feed", *ENTRY, "n", "valid_from", "next").distinct()
+    place = F.row_number().over(Window.partitionBy("feed", *ENTRY).orderBy("n"))
+    return (entries.withColumn("run", F.col("n") - place).groupBy("feed", *ENTRY, "run")
+            .agg(F.min("valid_from").alias("valid_from"), F.max_by("next", "n").alias("valid_to")).drop("run"))
+
+
 def quality_panels(lists: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per period, measure and participant: beneficiaries eligible, excluded, listed, and eligible but unlisted.
 

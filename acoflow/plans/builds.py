@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acoflow.operators import arrivals
 from acoflow.operators import checks as chk
 from acoflow.operators import members as mem
 from acoflow.operators import projection as proj
@@ -21,7 +22,8 @@ from acoflow.operators import staging as stg
 from acoflow.plans.frames import Frames
 from acoflow.plans.queries import all_checks, extended_checks
 from acoflow.sources import config as cfg
-from acoflow.sources.publish import new_run_id, publish, publish_root, read_published
+from acoflow.sources.publish import new_run_id, publish, publish_parts, publish_root, read_published
+from acoflow.sources.scratch import stored
 
 
 class Publisher:
@@ -143,3 +145,41 @@ def full_refresh_build(spark: SparkSession, location: str, fail_on_error: bool =
     reporting_facts_build(fr, pub)
     report = pub.table("data_check_report", chk.check_report({**all_checks(fr), **extended_checks(fr)}))
     return chk.enforce(report) if fail_on_error else report
+
+
+ATTRIBUTION_TABLE = "member_month_risk_by_year"
+
+
+def publish_attribution(fr: Frames, root: str, years: list[str] | None = None) -> None:
+    """Publishes the member-month risk table in parts, one per year; `years` limits it to those."""
+    year = arrivals.year_of()
+    rows = fr.member_risk.select(*mem.MEMBER_RISK_COLUMNS)
+    publish_parts(rows if years is None else rows.where(year.isin(years)), root, ATTRIBUTION_TABLE, new_run_id(), year)
+
+
+def add_assignment_list(before: Frames, after: Frames, new_list: str | None, root: str) -> DataFrame:
+    """Brings the published table from the lists of `before` to those of `after`, which has `new_list` as well.
+
+    Only years that the new rows can reach are compared, and only those that change are
+    written, each in full. A run that stops leaves the old parts in place.
+    """
+    new_rows = after.decoded.where(F.col("file_name").eqNullSafe(new_list))
+    years = arrivals.reachable_years(new_rows, before.pins, after.pins)
+    old, new = (fr.assigned.where(arrivals.year_of().isin(years)) for fr in (before, after))
+    report = stored(arrivals.attribution_changes(after.spine, old, new), "attribution-changes")
+    if changed := [row.year for row in report.where("changed_months > 0").collect()]:  # as many as there are years
+        publish_attribution(after, root, changed)
+    return report
+
+
+def incremental_attribution(spark: SparkSession, location: str) -> DataFrame:
+    """Publishes the member-month risk table without the newest assignment list, then adds that list.
+
+    One row per year: its member months, and how many of them the list changed.
+    """
+    root, after = publish_root(spark), Frames(spark, location)
+    lists = after.raw("assignments")
+    newest = arrivals.newest_list(lists)
+    before = Frames(spark, location, {"assignments": lists.where(~F.col("file_name").eqNullSafe(newest))})
+    publish_attribution(before, root)
+    return add_assignment_list(before, after, newest, root)

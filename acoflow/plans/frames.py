@@ -185,6 +185,13 @@ class Frames:
     def assigned(self) -> DataFrame:
         return members.assigned_months(self.decoded, self.pins, self.persons, self.claims_xref, self.exclusion_xref)
 
+    def settle_ties(self) -> "Frames":
+        """Makes assignment rows that tie give the same winner on every run; costs more columns in the shuffle."""
+        decoded = members.decode_assignments(self.raw("assignments"), with_scores=True)
+        self.__dict__["assigned"] = members.assigned_months(decoded, self.pins, self.persons, self.claims_xref,
+                                                            self.exclusion_xref, settle_ties=True)
+        return self
+
     @cached_property
     def spine(self) -> DataFrame:
         return members.spine(self.member_months)

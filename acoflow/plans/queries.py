@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acoflow.operators import audit, bundles, care_costs, provenance, redeliveries, rosters
+from acoflow.operators import (audit, bundles, care_costs, confidence, coverage, drivers, identifiers, provenance,
+                               redeliveries, rosters)
 from acoflow.operators import checks as chk
 from acoflow.operators import members as mem
 from acoflow.operators import projection as proj
@@ -22,6 +23,7 @@ from acoflow.plans.frames import Frames
 from acoflow.sources import config as cfg
 from acoflow.sources import raw as src
 from acoflow.sources.publish import new_run_id, publish, publish_root
+from acoflow.sources.scratch import stored
 
 
 def _fr(spark: SparkSession, location: str) -> Frames:
@@ -77,14 +79,14 @@ def stage_settlement_cells(spark: SparkSession, location: str) -> DataFrame:
 
 def stage_feeds(spark: SparkSession, location: str) -> DataFrame:
     """The participant, provider, payment, bundle and utilization feeds, told apart by `feed`."""
-    reports = spark.read.parquet(f"{location}/utilization_reports.parquet").withColumn("feed", F.lit("utilization"))
-    feeds = [spark.read.parquet(f"{location}/{name}.parquet") for name in ("aco_feeds", "shadow_bundles")]
+    reports = src.read_raw(spark, location, "utilization_reports").withColumn("feed", F.lit("utilization"))
+    feeds = [src.read_raw(spark, location, name) for name in ("aco_feeds", "shadow_bundles")]
     return stg.stage_feed(feeds[0].unionByName(feeds[1], True).unionByName(reports, True))
 
 
 def stage_quality_measures(spark: SparkSession, location: str) -> DataFrame:
     """The quality-measure sheets with a typed file date."""
-    return stg.stage_quality_measure(spark.read.parquet(f"{location}/quality_lists.parquet"))
+    return stg.stage_quality_measure(src.read_raw(spark, location, "quality_lists"))
 
 
 # Report workbooks
@@ -544,20 +546,21 @@ def validate_build(spark, location):
 
 
 # Analyst reports and feeds
-def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
-
-
 def bundle_episode_costs(spark, location):
-    return bundles.bundle_episode_costs(_table(spark, location, "shadow_bundles"))
+    return bundles.bundle_episode_costs(src.read_raw(spark, location, "shadow_bundles"))
 
 
 def total_cost_of_care(spark, location):
     fr = _fr(spark, location)
-    payments = care_costs.final_payments(_table(spark, location, "aco_feeds"))
+    payments = care_costs.final_payments(src.read_raw(spark, location, "aco_feeds"))
     return care_costs.total_cost_of_care(fr.raw("member_spend"), payments, fr.resolve(payments))
 
 
+def spend_truncation(spark, location):
+    fr = _fr(spark, location).settle_ties()
+    return care_costs.spend_truncation(stored(care_costs.yearly_spend(fr.member_risk, fr.raw("member_spend")), "yearly-spend"))
+
+
 def exclusion_impact(spark, location):
     fr = _fr(spark, location)
     reasons = care_costs.exclusion_reasons(fr.raw("bene_exclusions"))
@@ -565,7 +568,7 @@ def exclusion_impact(spark, location):
 
 
 def utilization_reconciliation(spark, location):
-    return care_costs.utilization_reconciliation(_table(spark, location, "utilization_reports"),
+    return care_costs.utilization_reconciliation(src.read_raw(spark, location, "utilization_reports"),
                                                  _fr(spark, location).quarterly)
 
 
@@ -574,8 +577,35 @@ def membership_changes(spark, location):
     return rosters.membership_changes(fr.raw("assignments"), fr.resolved)
 
 
+def attribution_retention(spark, location):
+    fr = _fr(spark, location)
+    return rosters.attribution_retention(fr.raw("assignments"), fr.resolved)
+
+
+def participant_history(spark, location):
+    return rosters.participant_history(src.read_raw(spark, location, "aco_feeds"))
+
+
 def quality_panels(spark, location):
-    return rosters.quality_panels(_table(spark, location, "quality_lists"), _table(spark, location, "aco_feeds"))
+    return rosters.quality_panels(src.read_raw(spark, location, "quality_lists"), src.read_raw(spark, location, "aco_feeds"))
+
+
+def savings_likelihood(spark, location):
+    return confidence.savings_likelihood(_fr(spark, location).current_savings, src.read_raw(spark, location, "utilization_reports"))
+
+
+def projection_change_drivers(spark, location):
+    fr = _fr(spark, location).materialize("inputs")
+    return drivers.projection_change_drivers(fr.current_benchmark, fr.inputs)
+
+
+def continuous_coverage(spark, location):
+    return coverage.continuous_coverage(src.read_raw(spark, location, "eligibility"))
+
+
+def identifier_chains(spark, location):
+    fr = _fr(spark, location)
+    return identifiers.identifier_chains(fr.claims_xref, fr.exclusion_xref, fr.persons)
 
 
 def redelivery_changes(spark, location):

@@ -72,6 +72,22 @@ RAW_SCHEMAS: dict[str, StructType] = {
                          ("msr_at_low", RATE), ("msr_at_high", RATE)),
 }
 
+# Further feeds of one organisation, every column text. They are optional, and not part of the ingest report.
+FEED_SCHEMAS: dict[str, StructType] = {name: _schema(*((c, S) for c in columns.split())) for name, columns in {
+    "aco_feeds": """feed tin legal_business_name effective_start_date effective_end_date npi provider_last_name
+        specialty_code bene_mbi_id bene_1st_name bene_last_name bene_sex_cd bene_birth_dt bene_death_dt adi_natrank
+        bene_lis_dual_status aip_risk_factors_based_score per_bene_aip mbi hicn fname mi lname sex dob progid pymttype
+        payamt pymtstdt pymtenddt pymtdt pymtfinal file_path directory_name file_name file_date""",
+    "utilization_reports": """acoid prfmnc_yr_num rpt_yr_num rpt_qtr_num bene_mbi_id bene_1st_name bene_last_name
+        bene_sex_cd bene_brth_dt bene_death_dt tot_frac esrd_frac dsbl_frac agdu_frac agnd_frac tot_cap_ann_exp
+        esrd_cap_ann_exp dsbl_cap_ann_exp agdu_cap_ann_exp agnd_cap_ann_exp file_path directory_name file_name
+        file_date""",
+    "shadow_bundles": """feed episode_id line_id bene_mbi_id bundle_code service_date target_price paid_amount
+        file_path directory_name file_name file_date""",
+    "quality_lists": """sheet bene_mbi_id dm_exclusion dm_filter bcs_exclusion bcs_filter dep_exclusion dep_filter
+        htn_exclusion htn_filter provider_1_npi file_path directory_name file_name file_date period""",
+}.items()}
+
 REQUIRED = ("report_cells", "assignments", "member_months", "eligibility", "aco_agreements", "msr_bands")
 
 
@@ -110,7 +126,7 @@ def apply_schema(df: DataFrame, schema: StructType, name: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, location: str, name: str, required: bool | None = None) -> DataFrame:
     """One raw table with its declared schema; empty typed table when absent and optional."""
-    schema = RAW_SCHEMAS[name]
+    schema = RAW_SCHEMAS.get(name) or FEED_SCHEMAS[name]
     df = _read_any(spark, location, name)
     if df is None:
         if (name in REQUIRED) if required is None else required:
