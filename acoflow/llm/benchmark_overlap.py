@@ -7,8 +7,10 @@ windows about twice that long, one of which holds any occurrence whole. A window
 and an item that share the minimum of one of 64 permutations make a candidate;
 the shingles of every candidate are then compared exactly.
 
-Letters A-Z are lower-cased. Items of fewer than five words have no shingle and
-are never found, nor is anything in null texts. Items with equal texts are all
+Letters A-Z are lower-cased. An item of fewer than five words is one shingle of its own
+length, found where the same words follow each other. Such short phrases also stand in
+texts that owe nothing to the benchmark, so they are reported but remove no document.
+Nothing is found in null texts, nor items without words. Items with equal texts are all
 reported. Items are searched in blocks of bounded size, one pass over the
 documents each.
 """
@@ -53,11 +55,16 @@ def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[i:] for i in range(SHINGLE))))
 
 
+def short_key(words: list[bytes]) -> int:
+    return int(run_hashes(word_hashes(words), len(words))[0])
+
+
 class ItemIndex:
     """Signatures of benchmark items by size class."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items, classes = [], defaultdict(lambda: defaultdict(list))
+        self.short = defaultdict(lambda: defaultdict(list))  # by number of words, then by their hash
         for item_id, text in items:
             words = (text or "").encode().lower().split()
             if own := shingles(words):
@@ -66,11 +73,26 @@ class ItemIndex:
                 for key in ((hashes * PERMUTATIONS).min(axis=1, keepdims=True) ^ SALTS).ravel().tolist():
                     classes[size][key].append(len(self.items))
                 self.items.append((item_id, own))
+            elif words:
+                self.short[len(words)][short_key(words)].append((item_id, words))
+        self.short = {n: dict(keys) for n, keys in self.short.items()}
         self.classes = {size: (np.array(sorted(keys), np.uint64), dict(keys)) for size, keys in sorted(classes.items())}
 
+    def short_items(self, words: list[bytes], hashes: np.ndarray) -> list[dict]:
+        found = set()
+        for n, keys in self.short.items():
+            runs = run_hashes(hashes, n)
+            for at in np.flatnonzero(np.isin(runs, np.fromiter(keys, np.uint64))):
+                found.update(item_id for item_id, item in keys[int(runs[at])] if words[at:at + n] == item)
+        return [{"item_id": i, "n_shared": 1, "containment": 1.0} for i in sorted(found)]
+
     def search(self, text: bytes | None) -> list[dict]:
+        """The items in `text`, short ones included."""
         words = (text or b"").lower().split()
-        hashes = run_hashes(word_hashes(words), SHINGLE)
+        hashes = word_hashes(words)
+        return self.short_items(words, hashes) + self.long_items(words, run_hashes(hashes, SHINGLE))
+
+    def long_items(self, words: list[bytes], hashes: np.ndarray) -> list[dict]:
         if not (len(hashes) and self.classes):
             return []
         size, found = min(self.classes), set()
@@ -105,8 +127,9 @@ def contained_items(text: Column, index: ItemIndex) -> Column:
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of `docs` that contain no benchmark item."""
+    """The rows of `docs` that contain no benchmark item of five or more words."""
     for index in item_blocks(items):
+        index.short = {}
         docs = docs.where(F.size(contained_items(docs["text"], index)) == 0)
     return docs
 

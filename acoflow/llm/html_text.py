@@ -5,9 +5,10 @@ path of block elements leading to it. Elements whose tag never holds an article
 are left out. Words in a class, id or role only lower the weight of a block: such
 an element is left out unless it holds most of the page or its only title. The remaining
 paths are scored by text length per block and by punctuation per block, each
-smoothed over neighbouring paths in page order; the product of their logarithms
-decides which paths carry the content. All blocks of a chosen path are kept, and
-all others in the innermost element around them, however short.
+smoothed over neighbouring paths in page order; their product decides which paths
+carry the content. The innermost element around those is the article, and all of it
+is kept, however short a block. Of the rest only a main heading stays. Where the
+article has no element of its own, bare text at the page's edges is left out.
 
 White space inside a block becomes one space, blocks are joined by newlines. A
 null or empty page has an empty text. Unclosed elements end with their parent.
@@ -17,7 +18,6 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
-from math import log1p
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -43,7 +43,7 @@ PHRASE = frozenset("a abbr b cite em i label small span strong sub sup time u".s
 LOWERED = 0.1  # weight of a character, for each element around it that is marked
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}}
-SHARE = 0.1  # of the best path's score that a path needs
+SHARE = 0.25  # of the best path's score that a path needs
 
 
 class Element(NamedTuple):
@@ -141,17 +141,20 @@ def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
         return set()
     length = smoothed([chars / n for n, chars, _ in paths.values()])
     points = smoothed([1 + marks / n for n, _, marks in paths.values()])
-    scores = [log1p(a) * log1p(b) for a, b in zip(length, points)]
+    scores = [a * b for a, b in zip(length, points)]
     return {path for path, score in zip(paths, scores) if score >= SHARE * max(scores)}
 
 
 def content(blocks: list[Block]) -> list[str]:
-    """The texts on the chosen paths and of everything else in the innermost element around those."""
+    """The texts in the innermost element around the chosen paths, and main headings outside it."""
     paths = content_paths(blocks)
-    chosen = [block_path(elements) in paths for elements, _ in blocks]
     # A block's own element is no common one: a single paragraph may be all that was chosen.
-    around = commonprefix([elements[:-1] for (elements, _), x in zip(blocks, chosen) if x])
-    return [text for (elements, text), x in zip(blocks, chosen) if x or elements[:len(around)] == around]
+    around = commonprefix([elements[:-1] for elements, _ in blocks if block_path(elements) in paths])
+    inside = [x for x in blocks if x[0][:len(around)] == around or x[0] and x[0][-1].tag == "h1"]
+    if not around or around[-1].tag in ("html", "body"):
+        proper = [i for i, (elements, _) in enumerate(inside) if block_path(elements) in paths or block_path(elements)[-1:] != ("div",)]
+        inside = inside[proper[0]:proper[-1] + 1] if proper else inside
+    return [text for _, text in inside]
 
 
 def main_text(html: str | None) -> str:

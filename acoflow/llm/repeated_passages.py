@@ -15,8 +15,10 @@ document. A word stays if no removed window covers it.
    aggregate keeps the first of equal ones, so a phrase may stand in every document.
 
 Null texts and texts of fewer than 20 words keep all their words. Rows with equal
-doc_id count as one document, whose windows don't repeat each other. Rows without
-a doc_id keep their words, and no other row loses words to them.
+doc_id and text count as one document, whose copies don't repeat each other. Rows
+with equal doc_id and different texts are documents of their own, in an order that a
+hash of their texts fixes. Rows without a doc_id keep their words, and no other row
+loses words to them.
 """
 
 from __future__ import annotations
@@ -39,7 +41,8 @@ ANCHOR = 4  # words
 SHARD = 8_000  # passages indexed together, on average
 MANY = 8_000  # passages of one anchor that may share a shard
 
-PASSAGE = "doc_id long, anchor long, print long, start long, n long"
+ROW = ["doc_id", "digest"]
+PASSAGE = "doc_id long, digest long, anchor long, print long, start long, n long"
 _BY = WINDOW - ANCHOR + 1
 
 
@@ -62,70 +65,70 @@ def passages(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [text_passages(x) for x in part.column(1).to_pylist()]
+                texts = [text_passages(x) for x in part.column("text").to_pylist()]
                 rows = np.repeat(np.arange(len(texts)), [len(x[0]) for x in texts])
                 columns = [pa.array(np.concatenate(x)) for x in zip(*texts)]
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *columns],
-                                                 ["doc_id", "anchor", "print", "start", "n"])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(found, PASSAGE)
+                yield pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(rows)) for c in ROW), *columns],
+                                                 [*ROW, "anchor", "print", "start", "n"])
+    return docs.mapInArrow(found, PASSAGE)
 
 
 def new_windows(shard: pd.DataFrame) -> pd.DataFrame:
-    """Of the passages in `shard` (doc_id, start, words), the windows that start nowhere earlier."""
+    """Of the passages in `shard` (doc_id, digest, start, words), the windows that start nowhere earlier."""
     split = [x.split() for x in shard.words]
     sizes = np.array([len(x) for x in split])
     words, known = pd.factorize(np.array([w for x in split for w in (*x, b"")], dtype=object))
     ends = np.cumsum(sizes + 1)
     begins = ends - sizes - 1
     offsets = np.arange(len(words)) - np.repeat(begins, sizes + 1)
-    docs, starts = np.repeat(shard.doc_id.to_numpy(), sizes + 1), np.repeat(shard.start.to_numpy(), sizes + 1) + offsets
+    docs, digests, starts = (np.repeat(shard[c].to_numpy(), sizes + 1) for c in (*ROW, "start"))
+    starts = starts + offsets
     windows = np.flatnonzero(offsets <= np.repeat(sizes, sizes + 1) - WINDOW)
     index = FMIndex(words, len(known), WINDOW)
     low, high = index.search(words, windows, WINDOW)
     age = np.empty(len(words) + 1, np.int64)
-    age[np.lexsort((starts, docs))] = np.arange(len(words))
+    age[np.lexsort((starts, digests, docs))] = np.arange(len(words))
     age[-1] = len(words)
     oldest = np.minimum.reduceat(age[np.append(index.positions, -1)], np.column_stack((low, high)).ravel())[::2]
     new = windows[(high - low == 1) | (oldest == age[windows])]
-    return pd.DataFrame({"doc_id": docs[new], "start": starts[new]})
+    return pd.DataFrame({"doc_id": docs[new], "digest": digests[new], "start": starts[new]})
 
 
 def with_words(docs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """`pieces` (doc_id, anchor, start, n) with `words`, the text of their `n` windows."""
+    """`pieces` (doc_id, digest, anchor, start, n) with `words`, the text of their `n` windows."""
     def cut(texts: pd.Series, starts: pd.Series, counts: pd.Series) -> pd.Series:
         split = map(bytes.split, texts)
         return pd.Series([[b" ".join(words[a:end]) if (end := a + n + WINDOW - 1) <= len(words) else None
                            for a, n in zip(s, c)] for words, s, c in zip(split, starts, counts)], dtype=object)
     cut_out = text_udf("array<binary>")(cut)
-    wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("wanted"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(wanted, "doc_id")
-    cuts = texts.select("doc_id", "wanted", cut_out("text", "wanted.start", "wanted.n").alias("words"))
-    return cuts.select("doc_id", F.explode(F.arrays_zip("wanted", "words")).alias("x")).select(
-        "doc_id", "x.wanted.*", "x.words").where("words is not null")
+    wanted = pieces.groupBy(*ROW).agg(F.collect_list(F.struct("anchor", "start", "n")).alias("wanted"))
+    cuts = docs.join(wanted, ROW).select(*ROW, "wanted", cut_out("text", "wanted.start", "wanted.n").alias("words"))
+    return cuts.select(*ROW, F.explode(F.arrays_zip("wanted", "words")).alias("x")).select(
+        *ROW, "x.wanted.*", "x.words").where("words is not null")
 
 
 def repeats(docs: DataFrame) -> DataFrame:
-    """Per document with repeated anchors, the `marks` that `kept_words` reads: its passages that have
+    """Per row of `docs` (doc_id, digest, text) with repeated anchors, the `marks` that `kept_words` reads: its passages that have
     one, and the windows in them that start nowhere earlier."""
     docs = docs.where("doc_id is not null")
     found = passages(docs)
     shared = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     suspects = stored(found.join(shared, "anchor"), "suspect-passages")
-    firsts = suspects.groupBy("anchor", "print").agg(F.min(F.struct("doc_id", "start", "n")).alias("first"))
+    firsts = suspects.groupBy("anchor", "print").agg(F.min(F.struct(*ROW, "start", "n")).alias("first"))
     firsts = stored(firsts.select("anchor", "first.*"), "first-passages")
     crowded = firsts.groupBy("anchor").agg(F.count("*").alias("times")).where(F.col("times") > MANY).select("anchor")
 
     shards = max(1, firsts.count() // SHARD)
     rows = with_words(docs, firsts.join(crowded, "anchor", "left_anti"))
-    new = rows.select("doc_id", "start", "words", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).groupBy(
-        "shard").applyInPandas(new_windows, "doc_id long, start long")
+    new = rows.select(*ROW, "start", "words", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).groupBy(
+        "shard").applyInPandas(new_windows, "doc_id long, digest long, start long")
 
     each = F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("start")
-    windows = with_words(docs, firsts.join(crowded, "anchor").select("doc_id", "anchor", each, F.lit(1).alias("n")))
-    oldest = windows.groupBy("words").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
+    windows = with_words(docs, firsts.join(crowded, "anchor").select(*ROW, "anchor", each, F.lit(1).alias("n")))
+    oldest = windows.groupBy("words").agg(F.min(F.struct(*ROW, "start")).alias("first")).select("first.*")
 
-    both = suspects.select("doc_id", "start", "n").union(new.union(oldest).select("doc_id", "start", F.lit(0).cast("long")))
-    return both.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("marks"))
+    both = suspects.select(*ROW, "start", "n").union(new.union(oldest).select(*ROW, "start", F.lit(0).cast("long")))
+    return both.groupBy(*ROW).agg(F.collect_list(F.struct("start", "n")).alias("marks"))
 
 
 def kept_words(text: bytes | None, starts: np.ndarray | None, counts: np.ndarray | None) -> tuple[int, list[bytes]]:
@@ -146,7 +149,16 @@ def kept_words(text: bytes | None, starts: np.ndarray | None, counts: np.ndarray
 
 
 def with_marks(docs: DataFrame) -> DataFrame:
-    return docs.join(repeats(docs).withColumnRenamed("doc_id", "marked_id"), F.col("doc_id") == F.col("marked_id"), "left")
+    """(row, text, marks) for every row of `docs`: the row itself as a struct, and its text as bytes.
+
+    Where no id repeats, an id tells its row; so the digest, which every passage carries, stays zero.
+    """
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("times")).where("doc_id is not null and times > 1")
+    digest = F.lit(0).cast("long") if repeated.isEmpty() else F.xxhash64("text")
+    key = [F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest")]
+    text = F.col("text").cast("binary").alias("text")
+    rows = docs.select(*key, text, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"))
+    return rows.join(repeats(docs.select(*key, text)), ROW, "left").select("row", "text", "marks")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -157,7 +169,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                           for text, (n, kept) in zip(texts, left)], dtype=object)
     marked = with_marks(docs)
     shorter = text_udf("string")(rest)(F.col("text").cast("binary"), "marks.start", "marks.n")
-    return marked.select(*(shorter.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    return marked.select(*(shorter.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def deduplicate_documents(spark: SparkSession, location: str) -> DataFrame:
@@ -167,5 +179,5 @@ def deduplicate_documents(spark: SparkSession, location: str) -> DataFrame:
                 for n, kept in map(kept_words, texts, starts, counts)]
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256"])
     digest = text_udf("n_words long, n_removed long, kept_sha256 string")(digests)
-    docs = with_marks(read_table(spark, location, "documents").select("doc_id", F.col("text").cast("binary")))
-    return docs.select("doc_id", digest("text", "marks.start", "marks.n").alias("kept")).select("doc_id", "kept.*")
+    docs = with_marks(read_table(spark, location, "documents").select("doc_id", "text"))
+    return docs.select("row.doc_id", digest("text", "marks.start", "marks.n").alias("kept")).select("doc_id", "kept.*")

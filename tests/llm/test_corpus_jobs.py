@@ -185,3 +185,28 @@ def test_empty_tables(spark):
     assert simhash_dups.near_duplicates(docs).count() == 0
     assert repeated_passages.without_repeats(docs).count() == 0
     assert size_shards.assign_shards(docs).count() == 0
+
+
+def test_texts_that_share_an_id_keep_their_own_words(spark):
+    long, short, copied = prose(700, 90), prose(701, 25), prose(702, 60)
+    rows = [(1, copied), (2, copied), (2, long), (3, copied), (3, short), (3, short), (4, long)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, marks string")
+    kept = repeated_passages.without_repeats(docs)
+    assert kept.columns == docs.columns
+    want = [(1, copied), (2, ""), (2, long), (3, ""), (3, short), (3, short), (4, "")]
+    assert sorted(map(tuple, kept.drop("marks").collect())) == sorted(want)
+
+
+def test_items_of_one_to_four_words(spark):
+    items = ["solitary", "two Words", "the quick brown", "the quick brown fox", "brown", "", None]
+    texts = ["The QUICK brown fox", "quick the brown words two", "two\twords solitary-", "a solitary", "two", None, *(prose(i, 50) for i in range(3))]
+
+    def words(text):
+        return (text or "").lower().split()
+
+    def contains(text, item):
+        return item and any(text[i:i + len(item)] == item for i in range(len(text)))
+    want = {(i, j) for i, t in enumerate(texts) for j, x in enumerate(items) if contains(words(t), words(x))}
+    index = benchmark_overlap.ItemIndex(list(enumerate(items)))
+    found = [(i, hit["item_id"], hit["n_shared"], hit["containment"]) for i, t in enumerate(texts) for hit in index.search((t or "").encode())]
+    assert {x[:2] for x in found} == want and {x[2:] for x in found} == {(1, 1.0)}
