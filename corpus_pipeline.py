@@ -1,7 +1,7 @@
 """Turns a raw table of documents into tokenized training texts.
 
 Each stage takes (spark, docs, location) and returns the documents it keeps, with
-the columns of the input; the last one adds their token ids. `run` writes every
+the columns of the input; the last one adds their token ids and decodes them again. `run` writes every
 stage's result to the session's shared folder and reads it back for the next.
 """
 
@@ -34,8 +34,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, location: str) -> DataF
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Adds `token_ids`: little-endian 32-bit ids of the byte-level vocabulary."""
-    return docs.withColumn("token_ids", byte_bpe.token_ids("text"))
+    """Adds `token_ids`, little-endian 32-bit ids of the byte-level vocabulary, and gives the text as decoded from them."""
+    coded = docs.withColumn("token_ids", byte_bpe.token_ids("text"))
+    return coded.withColumn("text", byte_bpe.decoded_text("token_ids").cast("string"))
 
 
 STAGES = [
