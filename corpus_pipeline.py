@@ -35,8 +35,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, location: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Adds `token_ids`, little-endian 32-bit ids of the byte-level vocabulary, and gives the text as decoded from them."""
-    coded = docs.withColumn("token_ids", byte_bpe.token_ids("text"))
-    return coded.withColumn("text", byte_bpe.decoded_text("token_ids").cast("string"))
+    coded = docs.withColumn("token_ids", byte_bpe.coded_text("text"))
+    return coded.withColumns({"text": coded.token_ids.text.cast("string"), "token_ids": coded.token_ids.ids})
 
 
 STAGES = [
