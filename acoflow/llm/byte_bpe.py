@@ -146,6 +146,16 @@ def decoded_text(ids: Column | str, folder: str | None = None) -> Column:
     return decoded(ids)
 
 
+def coded_text(text: Column | str, folder: str | None = None) -> Column:
+    """A struct of the `ids` of each text and the `text` decoded from them, in one pass."""
+    @text_udf("ids binary, text binary")
+    def coded(texts: pd.Series) -> pd.DataFrame:
+        known = vocabulary(folder)
+        ids = [x for part in steps(texts) for x in known.encode(part)]
+        return pd.DataFrame({"ids": ids, "text": [known.decode(x) for x in ids]}, dtype=object)
+    return coded(text)
+
+
 def encode_documents(spark: SparkSession, location: str) -> DataFrame:
     """One row per document: its number of tokens, a digest of the ids, and one of the text decoded from them."""
     @text_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -41,8 +41,7 @@ ANCHOR = 4  # words
 SHARD = 8_000  # passages indexed together, on average
 MANY = 8_000  # passages of one anchor that may share a shard
 
-ROW = ["doc_id", "digest"]
-PASSAGE = "doc_id long, digest long, anchor long, print long, start long, n long"
+PASSAGE = "anchor long, print long, start long, n long"
 _BY = WINDOW - ANCHOR + 1
 
 
@@ -60,7 +59,18 @@ def text_passages(text: bytes | None) -> tuple[np.ndarray, ...]:
     return anchors[at[start]].view(np.int64), prints.view(np.int64), start, n
 
 
+def row_key(docs: DataFrame | pd.DataFrame) -> list[str]:
+    """The columns that tell rows apart: doc_id, and a digest of the text in tables that need it."""
+    return [c for c in ("doc_id", "digest") if c in docs.columns]
+
+
+def key_schema(docs: DataFrame) -> str:
+    return "".join(f"{c} long, " for c in row_key(docs))
+
+
 def passages(docs: DataFrame) -> DataFrame:
+    key = row_key(docs)
+
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -68,67 +78,69 @@ def passages(docs: DataFrame) -> DataFrame:
                 texts = [text_passages(x) for x in part.column("text").to_pylist()]
                 rows = np.repeat(np.arange(len(texts)), [len(x[0]) for x in texts])
                 columns = [pa.array(np.concatenate(x)) for x in zip(*texts)]
-                yield pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(rows)) for c in ROW), *columns],
-                                                 [*ROW, "anchor", "print", "start", "n"])
-    return docs.mapInArrow(found, PASSAGE)
+                yield pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(rows)) for c in key), *columns],
+                                                 [*key, "anchor", "print", "start", "n"])
+    return docs.mapInArrow(found, key_schema(docs) + PASSAGE)
 
 
 def new_windows(shard: pd.DataFrame) -> pd.DataFrame:
-    """Of the passages in `shard` (doc_id, digest, start, words), the windows that start nowhere earlier."""
+    """Of the passages in `shard` (row key, start, words), the windows that start nowhere earlier."""
     split = [x.split() for x in shard.words]
     sizes = np.array([len(x) for x in split])
     words, known = pd.factorize(np.array([w for x in split for w in (*x, b"")], dtype=object))
     ends = np.cumsum(sizes + 1)
     begins = ends - sizes - 1
     offsets = np.arange(len(words)) - np.repeat(begins, sizes + 1)
-    docs, digests, starts = (np.repeat(shard[c].to_numpy(), sizes + 1) for c in (*ROW, "start"))
-    starts = starts + offsets
+    rows = {c: np.repeat(shard[c].to_numpy(), sizes + 1) for c in (*row_key(shard), "start")}
+    rows["start"] = rows["start"] + offsets
     windows = np.flatnonzero(offsets <= np.repeat(sizes, sizes + 1) - WINDOW)
     index = FMIndex(words, len(known), WINDOW)
     low, high = index.search(words, windows, WINDOW)
     age = np.empty(len(words) + 1, np.int64)
-    age[np.lexsort((starts, digests, docs))] = np.arange(len(words))
+    age[np.lexsort(list(rows.values())[::-1])] = np.arange(len(words))
     age[-1] = len(words)
     oldest = np.minimum.reduceat(age[np.append(index.positions, -1)], np.column_stack((low, high)).ravel())[::2]
     new = windows[(high - low == 1) | (oldest == age[windows])]
-    return pd.DataFrame({"doc_id": docs[new], "digest": digests[new], "start": starts[new]})
+    return pd.DataFrame({c: values[new] for c, values in rows.items()})
 
 
 def with_words(docs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """`pieces` (doc_id, digest, anchor, start, n) with `words`, the text of their `n` windows."""
+    """`pieces` (row key, anchor, start, n) with `words`, the text of their `n` windows."""
     def cut(texts: pd.Series, starts: pd.Series, counts: pd.Series) -> pd.Series:
         split = map(bytes.split, texts)
         return pd.Series([[b" ".join(words[a:end]) if (end := a + n + WINDOW - 1) <= len(words) else None
                            for a, n in zip(s, c)] for words, s, c in zip(split, starts, counts)], dtype=object)
     cut_out = text_udf("array<binary>")(cut)
-    wanted = pieces.groupBy(*ROW).agg(F.collect_list(F.struct("anchor", "start", "n")).alias("wanted"))
-    cuts = docs.join(wanted, ROW).select(*ROW, "wanted", cut_out("text", "wanted.start", "wanted.n").alias("words"))
-    return cuts.select(*ROW, F.explode(F.arrays_zip("wanted", "words")).alias("x")).select(
-        *ROW, "x.wanted.*", "x.words").where("words is not null")
+    key = row_key(docs)
+    wanted = pieces.groupBy(*key).agg(F.collect_list(F.struct("anchor", "start", "n")).alias("wanted"))
+    cuts = docs.join(wanted, key).select(*key, "wanted", cut_out("text", "wanted.start", "wanted.n").alias("words"))
+    return cuts.select(*key, F.explode(F.arrays_zip("wanted", "words")).alias("x")).select(
+        *key, "x.wanted.*", "x.words").where("words is not null")
 
 
 def repeats(docs: DataFrame) -> DataFrame:
-    """Per row of `docs` (doc_id, digest, text) with repeated anchors, the `marks` that `kept_words` reads: its passages that have
+    """Per row of `docs` (row key, text) with repeated anchors, the `marks` that `kept_words` reads: its passages that have
     one, and the windows in them that start nowhere earlier."""
+    key = row_key(docs)
     docs = docs.where("doc_id is not null")
     found = passages(docs)
     shared = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     suspects = stored(found.join(shared, "anchor"), "suspect-passages")
-    firsts = suspects.groupBy("anchor", "print").agg(F.min(F.struct(*ROW, "start", "n")).alias("first"))
+    firsts = suspects.groupBy("anchor", "print").agg(F.min(F.struct(*key, "start", "n")).alias("first"))
     firsts = stored(firsts.select("anchor", "first.*"), "first-passages")
     crowded = firsts.groupBy("anchor").agg(F.count("*").alias("times")).where(F.col("times") > MANY).select("anchor")
 
     shards = max(1, firsts.count() // SHARD)
     rows = with_words(docs, firsts.join(crowded, "anchor", "left_anti"))
-    new = rows.select(*ROW, "start", "words", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).groupBy(
-        "shard").applyInPandas(new_windows, "doc_id long, digest long, start long")
+    new = rows.select(*key, "start", "words", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).groupBy(
+        "shard").applyInPandas(new_windows, key_schema(docs) + "start long")
 
     each = F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("start")
-    windows = with_words(docs, firsts.join(crowded, "anchor").select(*ROW, "anchor", each, F.lit(1).alias("n")))
-    oldest = windows.groupBy("words").agg(F.min(F.struct(*ROW, "start")).alias("first")).select("first.*")
+    windows = with_words(docs, firsts.join(crowded, "anchor").select(*key, "anchor", each, F.lit(1).alias("n")))
+    oldest = windows.groupBy("words").agg(F.min(F.struct(*key, "start")).alias("first")).select("first.*")
 
-    both = suspects.select(*ROW, "start", "n").union(new.union(oldest).select(*ROW, "start", F.lit(0).cast("long")))
-    return both.groupBy(*ROW).agg(F.collect_list(F.struct("start", "n")).alias("marks"))
+    both = suspects.select(*key, "start", "n").union(new.union(oldest).select(*key, "start", F.lit(0).cast("long")))
+    return both.groupBy(*key).agg(F.collect_list(F.struct("start", "n")).alias("marks"))
 
 
 def kept_words(text: bytes | None, starts: np.ndarray | None, counts: np.ndarray | None) -> tuple[int, list[bytes]]:
@@ -151,14 +163,14 @@ def kept_words(text: bytes | None, starts: np.ndarray | None, counts: np.ndarray
 def with_marks(docs: DataFrame) -> DataFrame:
     """(row, text, marks) for every row of `docs`: the row itself as a struct, and its text as bytes.
 
-    Where no id repeats, an id tells its row; so the digest, which every passage carries, stays zero.
+    Where no id repeats, an id tells its row, and passages need not carry a digest as well.
     """
     repeated = docs.groupBy("doc_id").agg(F.count("*").alias("times")).where("doc_id is not null and times > 1")
-    digest = F.lit(0).cast("long") if repeated.isEmpty() else F.xxhash64("text")
-    key = [F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest")]
+    digest = [] if repeated.isEmpty() else [F.xxhash64("text").alias("digest")]
+    key = [F.col("doc_id").cast("long").alias("doc_id"), *digest]
     text = F.col("text").cast("binary").alias("text")
     rows = docs.select(*key, text, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"))
-    return rows.join(repeats(docs.select(*key, text)), ROW, "left").select("row", "text", "marks")
+    return rows.join(repeats(docs.select(*key, text)), row_key(rows), "left").select("row", "text", "marks")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
