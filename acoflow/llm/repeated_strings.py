@@ -14,7 +14,7 @@ same bytes also start elsewhere, in the same text or another, they are removed.
 
 A null text counts as empty. Rows are told apart by id and text, so ids may repeat or
 be missing; rows that are equal in both repeat each other. Removal may cut a character of
-several bytes; texts made from the rest have a replacement character there.
+several bytes, so the rest is bytes and not always valid UTF-8.
 """
 
 from __future__ import annotations
