@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acoflow.functions.cohorts import COHORTS
-from acoflow.operators.members import scored_months
+from acoflow.functions.parsing import four_digit_year
+from acoflow.operators.members import SOURCE_DIRECT, scored_months
 from acoflow.operators.projection import PAIR_KEYS, quarter_number
 
 YEAR = ["aco_id", "performance_year"]
@@ -62,3 +63,30 @@ def risk_projection_accuracy(ratios: DataFrame, risk_table: DataFrame, basis: Da
             .join(settled.unionByName(total), [*YEAR, "enrollment_type"], "left").join(basis, "performance_year", "left")
             .select(*key, "projected_risk_ratio", "settled_risk_ratio",
                     (F.col("settled_risk_ratio") - F.col("projected_risk_ratio")).alias("difference"), "risk_score_basis"))
+
+
+def attribution_accuracy(assigned: DataFrame, settled_months: DataFrame) -> DataFrame:
+    """How well the assignment lists foresaw the settled population, per year and pair of cohorts.
+
+    Covers the performance years with a settled population. A person's month that only
+    one side has counts under cohort 'none' of the other. Settled months that resolve to
+    the same person count once: a direct match before others, then the lowest values.
+    """
+    month = ["performance_year", "person_id", "year_month"]
+    indirect = F.col("mbi_crosswalk_source") != SOURCE_DIRECT
+    settled = (settled_months.dropna(subset=["performance_year", "person_id"]).groupBy(*month)
+               .agg(F.min(F.struct(indirect, "aco_id", "bene_mbi_id", "enrollment_type", F.col("risk_score").isNull(),
+                                   "risk_score")).alias("first"))
+               .select(*month, F.col("first.enrollment_type").alias("settled_type"),
+                       F.col("first.risk_score").alias("settled_score")))
+    listed = assigned.where("is_assigned").select(
+        four_digit_year(F.substring("year_month", 1, 4)).alias("performance_year"), "person_id", "year_month",
+        F.coalesce("flag_type", "score_column_type", F.lit("untyped")).alias("assigned_type"),
+        F.coalesce("type_score", "monthly_score").alias("list_score"))
+    years = settled_months.where("person_id is not null").select("performance_year").distinct()
+    both = listed.join(F.broadcast(years), "performance_year", "left_semi").join(settled, month, "full")
+    scored = F.col("list_score").isNotNull() & F.col("settled_score").isNotNull()
+    return (both.groupBy("performance_year", *(F.coalesce(c, F.lit("none")).alias(c) for c in ("assigned_type", "settled_type")))
+            .agg(F.count("*").alias("person_months"), F.count_if(scored).alias("scored_months"),
+                 F.avg(F.when(scored, F.col("list_score"))).alias("mean_list_score"),
+                 F.avg(F.when(scored, F.col("settled_score"))).alias("mean_settled_score")))

@@ -93,15 +93,19 @@ def participant_history(feeds: DataFrame) -> DataFrame:
             .agg(F.min("valid_from").alias("valid_from"), F.max_by("next", "n").alias("valid_to")).drop("run"))
 
 
+def billed_participants(feeds: DataFrame) -> DataFrame:
+    """The participants that each provider bills for, by the newest provider list."""
+    providers = feeds.filter("feed = 'providers'")
+    return (providers.join(newest_files(providers), "file_path", "left_semi").filter("tin is not null")
+            .select(F.col("npi").alias("provider_1_npi"), "tin").distinct())
+
+
 def quality_panels(lists: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per period, measure and participant: beneficiaries eligible, excluded, listed, and eligible but unlisted.
 
     A beneficiary belongs to every participant that their first provider bills
     for, or to participant NULL when the provider list names none.
     """
-    providers = feeds.filter("feed = 'providers'")
-    billed = (providers.join(newest_files(providers), "file_path", "left_semi").filter("tin is not null")
-              .select(F.col("npi").alias("provider_1_npi"), "tin").distinct())
     everyone = F.col("sheet") == "mcqm_beneficiaries"
 
     def yes(column):
@@ -112,7 +116,7 @@ def quality_panels(lists: DataFrame, feeds: DataFrame) -> DataFrame:
     rows = (lists.join(newest_files(lists, ["period"]), ["period", "file_path"], "left_semi")
             .filter("bene_mbi_id is not null").select("period", "bene_mbi_id", "provider_1_npi", F.inline(standing))
             .filter("eligible or excluded or listed").distinct())
-    each = (rows.join(billed, "provider_1_npi", "left").groupBy("period", "measure", "tin", "bene_mbi_id")
+    each = (rows.join(billed_participants(feeds), "provider_1_npi", "left").groupBy("period", "measure", "tin", "bene_mbi_id")
             .agg(*(F.max(c).alias(c) for c in ("eligible", "excluded", "listed"))))
     return each.groupBy("period", "measure", "tin").agg(
         F.count_if("eligible").alias("eligible_beneficiaries"), F.count_if("excluded").alias("excluded_beneficiaries"),

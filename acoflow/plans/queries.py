@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acoflow.operators import (audit, bundles, care_costs, confidence, coverage, drivers, identifiers, provenance,
-                               redeliveries, rosters)
+from acoflow.operators import (audit, bundles, care_costs, confidence, coverage, drivers, identifiers, participants,
+                               provenance, redeliveries, rosters)
 from acoflow.operators import checks as chk
 from acoflow.operators import members as mem
 from acoflow.operators import projection as proj
@@ -39,8 +39,9 @@ SMALL_FACT_INPUTS = ["member_risk", "current_benchmark", "current_savings", "ser
 SMALL_SETTLEMENT_INPUTS = ["settlement_result", "risk_table", "settled_ratios", "settled_cap"]
 
 
-def _facts(spark: SparkSession, location: str, settled: bool = False) -> Frames:
-    fr = Frames(spark, location).materialize(*SMALL_FACT_INPUTS)
+def _facts(spark: SparkSession, location: str, settled: bool = False, settle_ties: bool = False) -> Frames:
+    fr = Frames(spark, location)
+    fr = (fr.settle_ties() if settle_ties else fr).materialize(*SMALL_FACT_INPUTS)
     return fr.materialize(*SMALL_SETTLEMENT_INPUTS) if settled else fr
 
 
@@ -590,6 +591,18 @@ def quality_panels(spark, location):
     return rosters.quality_panels(src.read_raw(spark, location, "quality_lists"), src.read_raw(spark, location, "aco_feeds"))
 
 
+def participant_performance(spark, location):
+    fr = _facts(spark, location, settle_ties=True)
+    listed = participants.listed_providers(src.read_raw(spark, location, "quality_lists"))
+    providers = participants.yearly_provider(listed, fr.resolve(listed))
+    return participants.participant_performance(fr.member_fact, providers, src.read_raw(spark, location, "aco_feeds"))
+
+
+def attribution_accuracy(spark, location):
+    fr = _fr(spark, location).settle_ties()
+    return provenance.attribution_accuracy(fr.assigned, fr.settled_months)
+
+
 def savings_likelihood(spark, location):
     return confidence.savings_likelihood(_fr(spark, location).current_savings, src.read_raw(spark, location, "utilization_reports"))
 
