@@ -27,7 +27,7 @@ WINDOW = 5
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 # Rate -> how far above the usual range a text may lie whatever the spread.
-SLACK = {"symbol_rate": 0.2, "dup_line_rate": 0.4, "repeat_rate": 0.2}
+SLACK = {"symbol_rate": 0.2, "dup_line_rate": 0.4, "repeat_rate": 0.15}
 SPREADS = 3.0  # further allowance, in distances between lower quartile and median
 FEWEST = 100  # texts that a source needs for limits of its own
 
