@@ -16,7 +16,7 @@ from acoflow.functions.ordering import delivery_order
 from acoflow.operators.projection import quarter_number
 from acoflow.operators.settlement import SAVINGS_OUTCOMES
 from acoflow.operators.settlement_fields import (HISTORY_BENCHMARK_FIELDS, HISTORY_FIELDS, RENORMALIZATION_BLOCKS,
-                                                 RISK_FIELDS, TEXT_SECTIONS, result_places)
+                                                 RISK_FIELDS, TEXT_SECTIONS, UNREAD_TOTALS, result_places)
 
 ERROR, WARN = "error", "warn"
 
@@ -494,8 +494,8 @@ def check_calculable_flag(blended: DataFrame, savings: DataFrame) -> DataFrame:
 
 
 def check_settlement_mapped(mapped: DataFrame) -> DataFrame:
-    """Values of any delivery that no settlement field reads (Table 1: detail rows only)."""
-    entries = [(t, s, k, col, c) for t, s, k, col, c in _field_entries()]
+    """Values of any delivery that no settlement field reads (Table 1: detail rows only), known totals aside."""
+    entries = [*_field_entries(), *UNREAD_TOTALS]
     for code, _ in HISTORY_FIELDS:
         entries += [("1", code, "DETAIL", by, c) for by in ("BY1", "BY2", "BY3") for c in COHORTS]
     for code, _ in HISTORY_BENCHMARK_FIELDS:

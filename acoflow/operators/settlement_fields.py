@@ -33,6 +33,9 @@ def result_places() -> list[tuple[str, str, str, str, str, str]]:
     return places
 
 
+# Figures that every workbook prints and nothing reads: the totals of Table 3 C and D, whose cohort rows are read.
+UNREAD_TOTALS = [("3", section, "CODE", "PY", "total") for section in "CD"]
+
 # Table A1 (risk ratios): one column per letter, per cohort and the weighted-average row.
 RISK_FIELDS = [
     ("A", "risk_score_weight"),

@@ -90,7 +90,8 @@ def test_settlement_cells(table):
     assert values(chk.check_settlement_present(table(MAPPED, *book[1:])), "section_key", "enrollment_type") == [
         (book[0][1], book[0][4])]
     extra = ("3", "ZZZ", "CODE", "PY", "total", "A1", 2025, "book", 999, "n.a", None, False, True)
-    assert values(chk.check_settlement_mapped(table(MAPPED, *book, extra)), "row_num") == [(999,)]
+    totals = [("3", section, "CODE", "PY", "total", *extra[5:8], row, "1", 1.0, False, True) for section, row in (("C", 997), ("E1", 998))]
+    assert values(chk.check_settlement_mapped(table(MAPPED, *book, *totals, extra)), "row_num") == [(998,), (999,)]
     assert values(chk.check_settlement_numeric(table(MAPPED, *book, extra)), "row_num") == [(999,)]
 
 
