@@ -165,8 +165,9 @@ def add_assignment_list(before: Frames, after: Frames, new_list: str | None, roo
     """
     new_rows = after.decoded.where(F.col("file_name").eqNullSafe(new_list))
     years = arrivals.reachable_years(new_rows, before.pins, after.pins)
-    old, new = (fr.assigned.where(arrivals.year_of().isin(years)) for fr in (before, after))
-    report = stored(arrivals.attribution_changes(after.spine, old, new), "attribution-changes")
+    reachable = arrivals.year_of().isin(years)
+    after.__dict__["assigned"] = stored(after.assigned.where(reachable), "assigned-after")  # compared, then published
+    report = stored(arrivals.attribution_changes(after.spine, before.assigned.where(reachable), after.assigned), "attribution-changes")
     if changed := [row.year for row in report.where("changed_months > 0").collect()]:  # as many as there are years
         publish_attribution(after, root, changed)
     return report
@@ -181,5 +182,6 @@ def incremental_attribution(spark: SparkSession, location: str) -> DataFrame:
     lists = after.raw("assignments")
     newest = arrivals.newest_list(lists)
     before = Frames(spark, location, {"assignments": lists.where(~F.col("file_name").eqNullSafe(newest))})
+    before.__dict__["assigned"] = stored(before.assigned, "assigned-before")  # published, then compared
     publish_attribution(before, root)
     return add_assignment_list(before, after, newest, root)

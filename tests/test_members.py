@@ -1,6 +1,7 @@
 """Member attribution rules on small hand-built rows."""
 
 import datetime
+import re
 
 from acoflow.operators import members as mem
 
@@ -90,3 +91,27 @@ def test_winner_is_independent_of_partitioning(spark, data_dir):
     fr = Frames(spark, folder, overrides={"assignments": Frames(spark, folder).raw("assignments").repartition(7)})
     b = fr.assigned
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_rows_are_dealt_out_by_person_and_not_again_by_month(spark):
+    # Made-up id and file name.
+    a = spark.createDataFrame([_row("MBI00000004", "202503", 2, 1.25, "P.A1.ACO.QALR.2025Q1.D259999.T1", None)], ASSIGN)
+    months = mem.spine(spark.createDataFrame([("MBI00000004", "ds", "202503")], "person_id string, data_source string, year_month string"))
+    decoded = mem.decode_assignments(a)
+    assigned = mem.assigned_months(decoded, mem.pin_deliveries(decoded), *_no_crosswalks(spark, months))
+    plan = assigned._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(person_id" in plan
+    assert not re.search(r"hashpartitioning\([^)]*year_month", plan)
+    assert [tuple(r) for r in assigned.select("person_id", "is_assigned", "file_name", "file_date", "report_year").collect()] == [
+        ("MBI00000004", True, "P.A1.ACO.QALR.2025Q1.D259999.T1", None, 2025)]
+
+
+def test_tied_rows_without_a_cohort_score_take_the_lowest_score_of_a_month(spark):
+    # Made-up ids and file name; rows of one id, month and file tie.
+    name = "P.A1.ACO.QALR.2025Q1.D259999.T1"
+    rows = [_row("a", "202503", 4, None, name, None, score) for score in (0.9, 0.4, None, 0.7)]
+    rows += [_row("b", "202503", flag, score, name, None, 0.1) for flag, score in ((3, 0.5), (2, 0.8), (2, 0.6), (None, 0.1))]
+    decoded = mem.decode_assignments(spark.createDataFrame(rows, ASSIGN), with_scores=True)
+    months = spark.createDataFrame([("a", "ds", "202503"), ("b", "ds", "202503")], "person_id string, data_source string, year_month string")
+    best = mem.assigned_months(decoded, mem.pin_deliveries(decoded), *_no_crosswalks(spark, months), settle_ties=True)
+    assert {r.person_id: (r.enroll_flag, r.type_score or r.monthly_score) for r in best.collect()} == {"a": (4, 0.4), "b": (2, 0.6)}
