@@ -93,8 +93,10 @@ def reporting_facts_build(fr: Frames, pub: Publisher) -> DataFrame:
     """Organisation-quarter fact and member-month fact with settled figures, by year."""
     pub.layer("int_quarter_risk", "quarters")
     pub.layer("fact_benchmark_aco_quarter", "aco_quarter")
+    columns = fr.member_fact.columns
     fact = fr.member_fact.join(fr.settled_lookup, ["person_id", "year_month"], "left")
     out = pub.table("fact_member_month_benchmark", fact.withColumn("year", F.col("year_nbr")), ["year"]).drop("year")
+    fr.__dict__["member_fact"] = out.select(*columns)
     return out
 
 
