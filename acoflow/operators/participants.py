@@ -35,10 +35,11 @@ def participant_performance(fact: DataFrame, providers: DataFrame, feeds: DataFr
     year. People count under every participant that their provider bills for, and under
     tin NULL without one. Only months with both a benchmark and spend enter the sums.
     Months are added up per person first, so that a large practice isn't one large group.
+    Rows with the same member_month_id are copies and belong to one person.
     """
     priced = F.col("capped_rate").isNotNull() & F.col("medical_paid").isNotNull()
     months = fact.where("is_assigned").select("member_month_id", "person_id", F.col("year_nbr").alias("performance_year"),
-                                              "capped_rate", "medical_paid").dropDuplicates(["member_month_id"])
+                                              "capped_rate", "medical_paid").dropDuplicates(["person_id", "member_month_id"])
     people = months.groupBy(*PERSON_YEAR).agg(
         F.count("*").alias("member_months"), F.count_if(priced).alias("benchmarked_months"),
         F.sum(F.when(priced, F.col("capped_rate"))).alias("benchmark"),

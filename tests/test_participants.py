@@ -55,3 +55,10 @@ def test_the_latest_period_that_names_a_provider_counts(spark):
     resolved = spark.createDataFrame([("p", "p"), ("retired", "p"), ("unknown", None)], "bene_mbi_id string, person_id string")
     rows = participants.yearly_provider(participants.listed_providers(lists), resolved).collect()
     assert sorted(tuple(r) for r in rows) == [(2025, "p", "n2"), (2026, "unknown", "n3")]
+
+
+def test_copies_are_dropped_where_the_rows_of_their_person_are(spark):
+    fact = spark.createDataFrame([("m1", "p", 2025, True, 1.0, 7.0)], FACT)
+    none = spark.createDataFrame([], "performance_year int, person_id string, provider_1_npi string")
+    result = participants.participant_performance(fact.repartition("person_id"), none, spark.createDataFrame([], FEEDS))
+    assert "hashpartitioning(member_month_id" not in result._jdf.queryExecution().executedPlan().toString()
