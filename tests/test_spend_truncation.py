@@ -42,3 +42,12 @@ def test_tied_rows_give_the_lowest_flag_then_the_lowest_score(spark):
     table = spark.createDataFrame([(a, b, c, *([None] * (len(TIE_COLUMNS) - 4)), d) for a, b, c, d in rows],
                                   ", ".join(f"{c} double" if i else f"{c} int" for i, c in enumerate(TIE_COLUMNS)))
     assert table.agg(F.max_by(TIE_COLUMNS[-1], lowest_first(TIE_COLUMNS))).first()[0] == 0.3
+
+
+def test_spend_is_dealt_out_once_by_person(spark):
+    risk = spark.createDataFrame([("p", "s", "202501", True, "esrd")],
+                                 "person_id string, data_source string, year_month string, is_assigned boolean, enrollment_type string")
+    spend = spark.createDataFrame([("m1", "p", "s", "202501", 50.0)],
+                                  "member_month_id string, person_id string, data_source string, year_month string, medical_paid double")
+    plan = care_costs.yearly_spend(risk, spend)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(person_id" in plan and "hashpartitioning(member_month_id" not in plan
