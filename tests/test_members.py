@@ -3,6 +3,8 @@
 import datetime
 import re
 
+from pyspark.sql import functions as F
+
 from acoflow.operators import members as mem
 
 ELIG = ("person_id string, data_source string, year_month string, enrollment_start_date date,"
@@ -115,3 +117,22 @@ def test_tied_rows_without_a_cohort_score_take_the_lowest_score_of_a_month(spark
     months = spark.createDataFrame([("a", "ds", "202503"), ("b", "ds", "202503")], "person_id string, data_source string, year_month string")
     best = mem.assigned_months(decoded, mem.pin_deliveries(decoded), *_no_crosswalks(spark, months), settle_ties=True)
     assert {r.person_id: (r.enroll_flag, r.type_score or r.monthly_score) for r in best.collect()} == {"a": (4, 0.4), "b": (2, 0.6)}
+
+
+def test_months_of_a_frequent_id_are_dealt_out_apart(spark):
+    # Ids are made up for the test: one holds half of all rows, as a placeholder id does.
+    rows = spark.range(6000).select(
+        F.when(F.col("id") % 2 == 0, "PLACEHOLDER").otherwise(F.concat(F.lit("MBI"), F.col("id") % 500)).alias("bene_mbi_id"),
+        F.concat(F.lit("2025"), F.lpad((F.col("id") / 500 % 12 + 1).cast("int").cast("string"), 2, "0")).alias("year_month"))
+    merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        dealt = mem.dealt_by_id(rows, rows).withColumn("place", F.spark_partition_id())
+        counts = dealt.groupBy("bene_mbi_id").agg(F.countDistinct("place").alias("partitions"), F.countDistinct("year_month").alias("months"))
+        places = {r.bene_mbi_id: (r.partitions, r.months) for r in counts.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merging)
+    partitions, months = places.pop("PLACEHOLDER")
+    assert partitions > 1 and months == 12
+    assert len(places) == 250
+    assert sum(partitions == 1 for partitions, _ in places.values()) > 125  # the rest are not needed as frequent
