@@ -136,3 +136,18 @@ def test_months_of_a_frequent_id_are_dealt_out_apart(spark):
     assert partitions > 1 and months == 12
     assert len(places) == 250
     assert sum(partitions == 1 for partitions, _ in places.values()) > 125  # the rest are not needed as frequent
+
+
+def test_each_month_takes_the_first_covering_span(spark):
+    day = datetime.date
+    spine = spark.createDataFrame([("p", "ds", m) for m in ("202501", "202503", "202506", "2025-1", None)],
+                                  "person_id string, data_source string, year_month string")
+    spans = [("p", "ds", day(2025, 1, 20), None, "10", None, "00"), ("p", "ds", day(2025, 1, 20), day(2025, 4, 1), "20", None, None),
+             ("p", "ds", day(2025, 1, 20), day(2025, 4, 1), "20", "1", "02"), ("p", "other", day(2025, 6, 1), None, "11", None, None),
+             ("p", "ds", None, None, "31", None, None)]
+    eligibility = spark.createDataFrame(spans, "person_id string, data_source string, enrollment_start_date date, enrollment_end_date date,"
+                                               " medicare_status_code string, original_reason_entitlement_code string, dual_status_code string")
+    got = {r.year_month: r.span and (r.span.medicare_status_code, r.span.dual_status_code, r.span.eligibility_type)
+           for r in mem.with_span(spine, eligibility).collect()}
+    assert got == {"202501": ("20", "02", "disabled"), "202503": ("20", "02", "disabled"),
+                   "202506": ("10", "00", "aged_non_dual"), "2025-1": None, None: None}
