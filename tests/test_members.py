@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from acoflow.operators import members as mem
+from acoflow.plans.frames import TASK_BYTES, Frames
 
 ELIG = ("person_id string, data_source string, year_month string, enrollment_start_date date,"
         " enrollment_end_date date, medicare_status_code string, original_reason_entitlement_code string,"
@@ -87,7 +88,6 @@ def test_month_known_only_to_later_package_is_unassigned(spark):
 
 
 def test_winner_is_independent_of_partitioning(spark, data_dir):
-    from acoflow.plans.frames import Frames
     folder = f"{data_dir}/sf0.001"
     a = Frames(spark, folder).assigned
     fr = Frames(spark, folder, overrides={"assignments": Frames(spark, folder).raw("assignments").repartition(7)})
@@ -151,3 +151,14 @@ def test_each_month_takes_the_first_covering_span(spark):
            for r in mem.with_span(spine, eligibility).collect()}
     assert got == {"202501": ("20", "02", "disabled"), "202503": ("20", "02", "disabled"),
                    "202506": ("10", "00", "aged_non_dual"), "2025-1": None, None: None}
+
+
+def test_large_tasks_are_made_smaller_and_small_ones_stay(spark, tmp_path):
+    session = spark.newSession()  # has settings of its own
+    for key, size in TASK_BYTES.items():
+        session.conf.set(key, "1g")
+        Frames(session, str(tmp_path))
+        assert session.conf.get(key) == f"{size}b"
+        session.conf.set(key, "1m")
+        Frames(session, str(tmp_path))
+        assert session.conf.get(key) == "1m"
