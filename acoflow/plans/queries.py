@@ -34,8 +34,10 @@ def _fr(spark: SparkSession, location: str) -> Frames:
 # table (joined to spend and averaged into cohort means) and the small
 # report-side and settlement tables (bounded by organisations, years and
 # cohorts). They are computed once and stored under the checkpoint folder, so
-# the final plan is one shuffle join plus broadcasts.
-SMALL_FACT_INPUTS = ["member_risk", "current_benchmark", "current_savings", "serving", "ratios", "quarters", "rates"]
+# the final plan is one shuffle join plus broadcasts. Facts per organisation need
+# only the sums of the members' scores (QUARTER_FACT_INPUTS), not their rows.
+QUARTER_FACT_INPUTS = ["cohort_scores", "current_benchmark", "current_savings", "serving", "ratios", "quarters", "rates"]
+SMALL_FACT_INPUTS = ["member_risk", *QUARTER_FACT_INPUTS]
 SMALL_SETTLEMENT_INPUTS = ["settlement_result", "risk_table", "settled_ratios", "settled_cap"]
 
 
@@ -279,7 +281,7 @@ def risk_vs_settlement(spark, location):
 
 
 def aco_quarter_fact(spark, location):
-    return _facts(spark, location, settled=True).aco_quarter
+    return _fr(spark, location).materialize(*QUARTER_FACT_INPUTS, *SMALL_SETTLEMENT_INPUTS).aco_quarter
 
 
 def member_month_benchmark(spark, location):
@@ -626,8 +628,8 @@ def redelivery_changes(spark, location):
 
 
 def risk_projection_accuracy(spark, location):
-    fr = _fr(spark, location).materialize("member_risk")
-    return provenance.risk_projection_accuracy(fr.aggregate_ratio, fr.risk_table, provenance.score_basis(fr.member_risk))
+    fr = _fr(spark, location).materialize("cohort_scores")
+    return provenance.risk_projection_accuracy(fr.aggregate_ratio, fr.risk_table, provenance.basis_of_scores(fr.cohort_scores))
 
 
 def member_month_provenance(spark, location):

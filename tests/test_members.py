@@ -162,3 +162,12 @@ def test_large_tasks_are_made_smaller_and_small_ones_stay(spark, tmp_path):
         session.conf.set(key, "1m")
         Frames(session, str(tmp_path))
         assert session.conf.get(key) == "1m"
+
+
+def test_means_follow_from_few_sums(spark):
+    rows = [(True, "esrd", score, month, source) for score, month, source in
+            [(1.0, "202501", "a"), (2.0, "202501", "a"), (6.0, "202502", "b")] * 50] + [(True, "esrd", None, "202501", "a")]
+    scores = mem.cohort_scores(spark.createDataFrame(rows, "is_assigned boolean, enrollment_type string, risk_score double,"
+                                                           " year_month string, risk_score_source string"))
+    assert scores.count() == 2
+    assert [tuple(r) for r in mem.mean_scores(scores).collect()] == [(2025, "esrd", 150, 3.0, "202501", "202502")]
