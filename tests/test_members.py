@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from acoflow.operators import members as mem
-from acoflow.plans.frames import TASK_BYTES, Frames
+from acoflow.plans.frames import TASK_BYTES, YEARS_AT_ONCE, Frames
 
 ELIG = ("person_id string, data_source string, year_month string, enrollment_start_date date,"
         " enrollment_end_date date, medicare_status_code string, original_reason_entitlement_code string,"
@@ -164,6 +164,12 @@ def test_large_tasks_are_made_smaller_and_small_ones_stay(spark, tmp_path):
         assert session.conf.get(key) == "1m"
 
 
+def test_years_are_written_side_by_side(spark, tmp_path):
+    session = spark.newSession()
+    Frames(session, str(tmp_path))
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == str(YEARS_AT_ONCE)
+
+
 def test_means_follow_from_few_sums(spark):
     rows = [(True, "esrd", score, month, source) for score, month, source in
             [(1.0, "202501", "a"), (2.0, "202501", "a"), (6.0, "202502", "b")] * 50] + [(True, "esrd", None, "202501", "a")]
